@@ -159,3 +159,32 @@ def enrich_marketplace_status(spark: SparkSession, tables_dir: str) -> DataFrame
     j = cur.join(mp, cur["channel_ref"] == mp["mp_ref"], "left")
     return j.select("order_id", "mp_status", F.coalesce("fulfilled", F.lit(False)).alias("fulfilled"), "shipping_id",
                     "shipment_status", F.coalesce("tracking_number", F.lit("")).alias("tracking"))
+
+
+def _import(t: Tables):
+    from parcelwise.plans.assembly import import_orders as imp
+    return imp(t.notifications, t.marketplace_orders, t.shipments, t.products, t.sales_orders)
+
+
+def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales orders assembled from the pending notification queue (rejects, notes and reservations beside)."""
+    return _import(Tables(spark, tables_dir))["orders"]
+
+
+def assemble_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 24-field sales order with nested lines, one per cart chunk."""
+    return _import(Tables(spark, tables_dir))["orders"]
+
+
+def write_import(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write assembled orders, rejects, upserts, reservations and notes of one import run."""
+    out = _import(Tables(spark, tables_dir))
+    base = out_dir.rstrip("/")
+    for name in ("orders", "rejects", "upserts", "reservations", "notes"):
+        out[name].write.mode("overwrite").parquet(f"{base}/{name}")
+
+
+def extract_line_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes in brackets at the start of the sales-order line names built by the import."""
+    from parcelwise.plans.assembly import extract_line_skus as els
+    return els(_import(Tables(spark, tables_dir))["lines"])

@@ -122,3 +122,67 @@ def write_print_jobs(spark: SparkSession, tables_dir: str, out_dir: str, station
 def format_label_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.functions.clock import label_date
     return _current(Tables(spark, tables_dir)).select("order_id", label_date("create_date").alias("label_date"))
+
+
+def gate_printing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each current order may be printed now, with a reason code when not."""
+    from parcelwise.plans.gating import gate_printing as gate
+    t = Tables(spark, tables_dir)
+    routed = RT.route_labels(_current(t), t.label_rules)
+    return gate(routed, t.pickings, t.attachments, t.marketplace_orders, t.shipments).select(
+        "order_id", "route", "printable", "reason", "picking_id", "shipping_id")
+
+
+def _manifest(spark: SparkSession, tables_dir: str, station: str, as_of: datetime):
+    from parcelwise.plans.gating import label_manifest as lm
+    t = Tables(spark, tables_dir)
+    return lm(_current(t), t.label_rules, t.pickings, t.attachments, t.marketplace_orders, t.shipments,
+              t.label_responses, station, as_of)
+
+
+def label_manifest(spark: SparkSession, tables_dir: str, station: str = "estacion1",
+                   as_of: datetime = datetime(2024, 5, 15, 21)) -> DataFrame:
+    """Route, print decision and label count for every current order."""
+    return _manifest(spark, tables_dir, station, as_of)["manifest"]
+
+
+def write_label_manifest(spark: SparkSession, tables_dir: str, out_dir: str, station: str = "estacion1",
+                         as_of: datetime = datetime(2024, 5, 15, 21)) -> None:
+    """Write the manifest, the print jobs (JSON) and the printed flags."""
+    out = _manifest(spark, tables_dir, station, as_of)
+    base = out_dir.rstrip("/")
+    out["manifest"].write.mode("overwrite").parquet(f"{base}/manifest")
+    out["jobs"].write.mode("overwrite").json(f"{base}/print_jobs")
+    out["printed"].write.mode("overwrite").parquet(f"{base}/printed")
+
+
+def mark_printed(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 5, 15, 21)) -> DataFrame:
+    """Printed flags for orders whose outbound marketplace label the print service confirmed."""
+    from parcelwise.plans.gating import mark_printed as mp
+    t = Tables(spark, tables_dir)
+    confirmed = t.pickings.where(F.col("name").contains("OUT") & F.coalesce("marketplace_label_printed", F.lit(False)))
+    cur = _current(t).select("order_id", "so_name")
+    accepted = confirmed.join(cur, confirmed["origin"] == cur["so_name"]).select("order_id", "picking_id")
+    return mp(accepted, as_of)
+
+
+def render_outbound_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Outbound label pages for current orders, one per guide, listing the SKUs of their marketplace order."""
+    from parcelwise.functions.clock import label_date
+    from parcelwise.functions.text import count_labels as cl
+    from parcelwise.plans.printing import render_outbound_labels as render
+    from parcelwise.sources.marketplace import latest_fetch, order_lines
+    t = Tables(spark, tables_dir)
+    cur = _current(t)
+    orders = cur.select("order_id", "so_name", cl("tracking_ref").alias("n_labels"), label_date("create_date").alias("label_date"))
+    lines = order_lines(latest_fetch(t.marketplace_orders)).select(F.col("order_id").cast("string").alias("_ref"), "position", "sku")
+    skus = cur.select("order_id", "channel_ref").join(lines, F.col("channel_ref") == F.col("_ref")).select("order_id", "position", "sku")
+    return render(orders, skus)
+
+
+def repair_by_names(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Carrier updates for orders whose ledger carrier disagrees with their tracking."""
+    from parcelwise.plans.repair import carrier_mismatches, repair_by_names as repair
+    t = Tables(spark, tables_dir)
+    cur = _current(t)
+    return repair(t.ledger, cur, carrier_mismatches(t.ledger, cur, t.label_rules), t.label_rules)
