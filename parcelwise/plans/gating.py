@@ -91,7 +91,9 @@ def label_manifest(current: DataFrame, label_rules: DataFrame, pickings: DataFra
     carrier_files = attachments.where(F.col("owner_type") == "stock.picking").select(
         F.col("owner_id").alias("picking_id"), F.col("id").alias("source_id"), F.base64("content").alias("_b64"),
         "name")
-    carrier_files = carrier_files.where(~F.coalesce(F.lower("name").contains("empty"), F.lit(False)))
+    # placeholder files and files without content never become print jobs
+    carrier_files = carrier_files.where(~F.coalesce(F.lower("name").contains("empty"), F.lit(False))
+                                        & F.col("_b64").isNotNull())
     carrier_jobs = (ok.where(F.col("route") == "carrier").join(carrier_files, "picking_id", "inner")
                     .select("order_id", "so_name", "route", "source_id",
                             F.regexp_replace("_b64", r"[\r\n]", "").alias("content")))
