@@ -42,8 +42,12 @@ def fallback_match(left: DataFrame, right: DataFrame, right_key: str,
 
 
 def anti_join_any(left: DataFrame, keys: DataFrame, key_col: str, left_cols: Sequence[str]) -> DataFrame:
-    """Left rows none of whose ``left_cols`` equals a value of ``keys[key_col]``. NULLs never match."""
-    k = keys.select(F.col(key_col).alias("_key")).where(F.col("_key").isNotNull())
+    """Left rows none of whose ``left_cols`` equals a value of ``keys[key_col]``. NULLs never match.
+
+    Keys are de-duplicated first (a map-side partial aggregate), so a key
+    repeated in a large share of the key rows costs one row per task.
+    """
+    k = keys.select(F.col(key_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     out = left
     for c in left_cols:
         out = out.join(k, out[c] == k["_key"], "left_anti")
@@ -56,8 +60,10 @@ def semi_join_any(left: DataFrame, keys: DataFrame, key_col: str, left_cols: Seq
 
     The key columns are exploded into (id, value) pairs, semi-joined, and the
     surviving ids semi-joined back, so a row matching on both keys is kept once.
+    Keys are de-duplicated first: a semi-join cannot split a skewed key side,
+    and a hot key (a busy cart id) then shrinks to one row per map task.
     """
-    k = keys.select(F.col(key_col).alias("_key")).where(F.col("_key").isNotNull())
+    k = keys.select(F.col(key_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     pairs = left.select(F.col(id_col).alias("_id"),
                         F.explode(F.array(*[F.col(c) for c in left_cols])).alias("_val")).where(F.col("_val").isNotNull())
     hit = pairs.join(k, pairs["_val"] == k["_key"], "left_semi").select("_id")

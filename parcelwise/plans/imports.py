@@ -10,12 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
 from parcelwise import config as C
 from parcelwise.functions.common import col
 from parcelwise.functions.payments import map_payment_method
 from parcelwise.functions.text import format_tracking, member_ids
+from parcelwise.operators import prefix
 from parcelwise.operators.latest import first_per_key
 from parcelwise.sources.marketplace import latest_fetch, load_marketplace_orders
 from parcelwise.sources.sales_orders import current_orders
@@ -29,16 +29,20 @@ def pending_notifications(notifications: DataFrame) -> DataFrame:
     return notifications.where(s.isNull() | (s == ""))
 
 
+# Positions of one request are handled in blocks of 2**12, so a very large request spreads over many tasks.
+POSITION_BLOCK_BITS = 12
+
+
 def consecutive_cart_runs(notifications: DataFrame) -> DataFrame:
     """Number runs of consecutive rows sharing (seller, cart) within each request (NULL equals NULL)."""
-    w = Window.partitionBy("request_id").orderBy("position", "notification_id")
-    prev_seller = F.lag("seller_id").over(w)
-    prev_cart = F.lag("cart_id").over(w)
-    first = F.row_number().over(w) == 1
-    starts = first | ~(prev_seller.eqNullSafe(F.col("seller_id")) & prev_cart.eqNullSafe(F.col("cart_id")))
-    flagged = notifications.withColumn("_start", starts.cast("int"))
-    return flagged.select("notification_id", "request_id", "position",
-                          F.sum("_start").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int").alias("run"))
+    order = ["position", "notification_id"]
+    block = F.shiftright("position", POSITION_BLOCK_BITS)
+    rows = notifications.select("notification_id", "request_id", "position", "seller_id", "cart_id")
+    prev = prefix.previous_row(rows, ["request_id"], order, block, ["seller_id", "cart_id"])
+    same = F.col("prev_seller_id").eqNullSafe(F.col("seller_id")) & F.col("prev_cart_id").eqNullSafe(F.col("cart_id"))
+    flagged = prev.withColumn("_start", (~F.col("prev_exists") | ~same).cast("long"))
+    runs = prefix.running_sum(flagged, ["request_id"], order, "_start", block, "run", inclusive=True)
+    return runs.select("notification_id", "request_id", "position", F.col("run").cast("int").alias("run"))
 
 
 def is_cart(cart_id: Column) -> Column:
@@ -78,11 +82,16 @@ def group_carts(members: DataFrame) -> DataFrame:
                     F.when(pack, "CARRITO").otherwise("NORMAL").alias("cart_type"))
 
 
+# Member ids of a cart are numbered in blocks of 2**16 consecutive ids, so a huge cart spreads over many tasks.
+MEMBER_BLOCK_BITS = 16
+
+
 def chunk_carts(members: DataFrame, size: int = C.CART_CHUNK) -> DataFrame:
     """Member i (from 0, ascending) of a cart goes to chunk floor(i / size); chunks are disjoint."""
-    w = Window.partitionBy("seller_id", "cart").orderBy("member_order")
-    return members.select("seller_id", "cart", "member_order",
-                          F.floor((F.row_number().over(w) - 1) / size).cast("int").alias("chunk"))
+    ranked = prefix.row_number(members.select("seller_id", "cart", "member_order"), ["seller_id", "cart"],
+                               ["member_order"], F.shiftright("member_order", MEMBER_BLOCK_BITS), "_rn")
+    return ranked.select("seller_id", "cart", "member_order",
+                         F.floor((F.col("_rn") - 1) / size).cast("int").alias("chunk"))
 
 
 # ---------------------------------------------------------------- catalogue
@@ -265,9 +274,10 @@ def running_reservations(latest: DataFrame, products: DataFrame) -> DataFrame:
     reserves its quantity, confirmed or not, so the reserve is a prefix sum.
     """
     q = qualifying_reservations(latest, products)
-    w = Window.partitionBy("product_id").orderBy("date_created", "order_id").rowsBetween(Window.unboundedPreceding, -1)
-    before = F.col("stock_reserved") + F.coalesce(F.sum("quantity").over(w), F.lit(0))
-    r = q.withColumn("reserved_before", before.cast("long"))
+    # orders of one product are summed per minute of creation first, so a best-selling product is not one task
+    minute = F.substring("date_created", 1, 16)
+    r = prefix.running_sum(q, ["product_id"], ["date_created", "order_id"], "quantity", minute, "_earlier")
+    r = r.withColumn("reserved_before", (F.col("stock_reserved") + F.col("_earlier")).cast("long"))
     avail = net_stock_expr(F.col("sku"), F.col("category"), F.col("stock_real"), F.col("reserved_before"),
                            F.col("stock_supplier"))
     return r.select("order_id", "product_id", "quantity", "reserved_before", avail.cast("long").alias("available"))

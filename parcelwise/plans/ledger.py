@@ -66,7 +66,7 @@ def latest_snapshot_per_txn(snapshots: DataFrame) -> DataFrame:
 
 def latest_status_for_keys(snapshots: DataFrame, keys: DataFrame, key_col: str = "ref") -> DataFrame:
     """Newest snapshot of all history for each key; keys are semi-joined first so only they are ranked."""
-    k = keys.select(F.col(key_col).alias("_k")).where(F.col("_k").isNotNull())
+    k = keys.select(F.col(key_col).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     pruned = snapshots.join(k, F.trim(snapshots["txn_id"]) == k["_k"], "left_semi")
     return latest_snapshot_per_txn(pruned).select("txn_id", "snapshot_id", "status_name", "card_name", "inserted_at")
 
