@@ -21,17 +21,20 @@ from parcelwise.functions.common import col
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str | Column,
-                block: Column, name: str, inclusive: bool = False) -> DataFrame:
+                block: Column, name: str, inclusive: bool = False, block_desc: bool = False) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows of the same key before this one in ``order``.
 
     With ``inclusive`` the row itself is counted too. ``block`` must be
-    monotone (never decreasing) along ``order`` within a key; ``order`` must be
-    a total order within a key. NULL keys form their own group.
+    monotone along ``order`` within a key: never decreasing, or never
+    increasing with ``block_desc``. ``order`` must be a total order within a
+    key. NULL keys form their own group; with no keys the whole frame is one
+    group, and only the one-row-per-block totals share a task.
     """
     blk = df.withColumn("_blk", block).withColumn("_val", col(value))
     totals = blk.groupBy(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_blk").alias("_t_blk")).agg(
         F.sum("_val").alias("_blk_total"))
-    earlier = Window.partitionBy(*[f"_t_{k}" for k in keys]).orderBy("_t_blk").rowsBetween(Window.unboundedPreceding, -1)
+    blk_order = F.col("_t_blk").desc() if block_desc else F.col("_t_blk")
+    earlier = Window.partitionBy(*[f"_t_{k}" for k in keys]).orderBy(blk_order).rowsBetween(Window.unboundedPreceding, -1)
     totals = totals.select(*[f"_t_{k}" for k in keys], "_t_blk",
                            F.coalesce(F.sum("_blk_total").over(earlier), F.lit(0)).alias("_before_blk"))
     cond = [blk[k].eqNullSafe(totals[f"_t_{k}"]) for k in keys] + [blk["_blk"].eqNullSafe(totals["_t_blk"])]
@@ -43,9 +46,9 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
 
 
 def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
-               name: str) -> DataFrame:
+               name: str, block_desc: bool = False) -> DataFrame:
     """Adds ``name``: 1, 2, ... along ``order`` within each key, computed block-wise as in ``running_sum``."""
-    return running_sum(df, keys, order, F.lit(1).cast("long"), block, name, inclusive=True)
+    return running_sum(df, keys, order, F.lit(1).cast("long"), block, name, inclusive=True, block_desc=block_desc)
 
 
 def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,

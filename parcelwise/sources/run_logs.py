@@ -31,13 +31,20 @@ def scan_run_logs(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     return parsed, rejects
 
 
+# Lines of one run file are ranked in blocks of 2**16 consecutive line ids.
+LINE_BLOCK_BITS = 16
+
+
 def newest_first_log(parsed: DataFrame) -> DataFrame:
     """Rank lines with the latest run (file) first and each run's lines newest first.
 
-    A global order is inherently one sorted output; ``orderBy`` range-partitions
-    it, and the rank is derived per partition without a single-task window.
+    The rank is global, yet no task sees more than one block of one file:
+    blocks of (file, line-id range) are counted, the counts of all earlier
+    blocks are added up over one row per block, and each block ranks its own
+    lines.
     """
-    from pyspark.sql.window import Window
+    from parcelwise.operators.prefix import row_number
     ordered = parsed.select("line_id", "file_name")
-    w = Window.orderBy(F.desc("file_name"), F.desc("line_id"))
-    return ordered.select("line_id", "file_name", F.row_number().over(w).cast("long").alias("rank"))
+    block = F.struct("file_name", F.shiftright("line_id", LINE_BLOCK_BITS))
+    ranked = row_number(ordered, [], [F.desc("file_name"), F.desc("line_id")], block, "rank", block_desc=True)
+    return ranked.select("line_id", "file_name", F.col("rank").cast("long").alias("rank"))

@@ -48,3 +48,14 @@ def test_block_wise_matches_loop(spark):
     got = {r.id: (r.before, r.upto, r.rn, r.prev_exists, r.prev_tag) for r in prev.collect()}
     assert got == python_expected(rows)
     assert set(prev.columns) == {"id", "k", "t", "v", "tag", "before", "upto", "rn", "prev_tag", "prev_exists"}
+
+
+def test_global_descending_rank(spark):
+    rows = made_up_rows(300, seed=11)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(4)
+    block = F.struct(F.coalesce("tag", F.lit("")), F.shiftright("id", 3))
+    ranked = prefix.row_number(df, [], [F.desc(F.coalesce("tag", F.lit(""))), F.desc("id")], block, "rank",
+                               block_desc=True)
+    want = sorted(rows, key=lambda r: (r[4] or "", r[0]), reverse=True)
+    got = {r.id: r.rank for r in ranked.collect()}
+    assert got == {r[0]: i for i, r in enumerate(want, start=1)}
