@@ -77,11 +77,11 @@ def assign_state_warehouse(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summarize_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.summarize_payments(M.latest_fetch(Tables(spark, tables_dir).marketplace_orders))
+    return I.summarize_payments(M.latest_fetch(Tables(spark, tables_dir).marketplace_orders, ["pack_id", "payments"]))
 
 
 def map_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.payment_methods(M.latest_fetch(Tables(spark, tables_dir).marketplace_orders))
+    return I.payment_methods(M.latest_fetch(Tables(spark, tables_dir).marketplace_orders, ["payments"]))
 
 
 def running_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,7 +124,7 @@ def shipment_members(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _upserts(t: Tables) -> DataFrame:
-    return I.upsert_sales_orders(M.latest_fetch(t.marketplace_orders), t.shipments, t.sales_orders)
+    return I.upsert_sales_orders(M.latest_fetch(t.marketplace_orders, ["shipping"]), t.shipments, t.sales_orders)
 
 
 def upsert_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -147,7 +147,7 @@ def build_order_notes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ack_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.ack_notifications(t.notifications, M.latest_fetch(t.marketplace_orders), t.shipments)
+    return I.ack_notifications(t.notifications, M.latest_fetch(t.marketplace_orders, ["status", "shipping"]), t.shipments)
 
 
 def enrich_marketplace_status(spark: SparkSession, tables_dir: str) -> DataFrame:

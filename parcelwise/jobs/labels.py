@@ -175,7 +175,7 @@ def render_outbound_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     cur = _current(t)
     orders = cur.select("order_id", "so_name", cl("tracking_ref").alias("n_labels"), label_date("create_date").alias("label_date"))
-    lines = order_lines(latest_fetch(t.marketplace_orders)).select(F.col("order_id").cast("string").alias("_ref"), "position", "sku")
+    lines = order_lines(latest_fetch(t.marketplace_orders, ["order_items"])).select(F.col("order_id").cast("string").alias("_ref"), "position", "sku")
     skus = cur.select("order_id", "channel_ref").join(lines, F.col("channel_ref") == F.col("_ref")).select("order_id", "position", "sku")
     return render(orders, skus)
 

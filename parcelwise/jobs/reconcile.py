@@ -243,7 +243,11 @@ def run_reconcile_cycle(spark: SparkSession, tables_dir: str, out_dir: str, as_o
 
 
 def decide_new_orders(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> DataFrame:
-    out = _cycle(spark, tables_dir, as_of, since, None)["new_decisions"]
+    """The new-order decision of each worklist order (reject, defer, skip, mark, obtained or failed)."""
+    from parcelwise.plans.cycle import new_order_decisions
+    t = Tables(spark, tables_dir)
+    _, out = new_order_decisions(t.sales_orders, t.status_snapshots, t.ledger, t.pickings, t.marketplace_orders,
+                                 t.shipments, t.label_responses, as_of, since)
     return out.select("order_id", "so_name", "matched_by", "due", "decision", "reason", "new_status", "processed",
                       "already_printed", "message", "picking_id")
 

@@ -1,10 +1,17 @@
 """One full label run: refresh, retry, act on new orders, and emit every output table.
 
 Stages run in the order the back office needs: the retry queue reads the
-ledger version the refresh just produced, and new orders are checked against
-the ledger after retries. Each ledger version that feeds several stages is
-materialised in the session's checkpoint folder, so a lost executor re-reads
-it instead of replaying the whole chain.
+ledger version the refresh just produced, and new rows are appended to the
+ledger after retries. Refresh and retries only rewrite mutable columns of
+existing rows, never their references, so the check that drops orders already
+in the ledger reads the ledger as it was and the new-order branch does not wait
+for the retry stages.
+
+The small outputs that several stages read (refreshed entries, retry decisions,
+new-order decisions) are materialised in the session's checkpoint folder, so a
+lost executor re-reads them instead of replaying the snapshot and label-answer
+scans. The full ledger is never copied between stages: each version is the
+landed ledger merged with those small deltas.
 """
 
 from __future__ import annotations
@@ -24,6 +31,18 @@ from parcelwise.session import durable
 from parcelwise.sources.sales_orders import current_orders
 
 
+def new_order_decisions(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame, pickings: DataFrame,
+                        marketplace_orders: DataFrame, shipments: DataFrame, label_responses: DataFrame,
+                        as_of: datetime, since: datetime, cutoff_hour: int = C.CUTOFF_HOUR):
+    """The dispatch stages of a run and the (materialised) decision for each worklist order."""
+    stages = D.dispatch_stages(sales_orders, snapshots, ledger, as_of, since, cutoff_hour)
+    worklist = stages["worklist"]
+    wl_orders = current_orders(sales_orders).join(worklist.select("order_id"), "order_id", "left_semi")
+    picks = WH.resolve_picking(wl_orders, pickings)
+    decided = durable(DC.decide_new_orders(worklist, marketplace_orders, shipments, label_responses, picks))
+    return stages, decided
+
+
 def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame, pickings: DataFrame,
                     attachments: DataFrame, label_responses: DataFrame, shipments: DataFrame,
                     marketplace_orders: DataFrame, as_of: datetime, since: datetime,
@@ -32,20 +51,18 @@ def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataF
     _, _, hour = python_local_bounds(as_of)
     cutoff_passed = hour >= cutoff_hour
 
-    refreshed = LG.refresh_deferred(LG.deferred_entries(ledger, as_of), snapshots)
-    ledger1 = durable(LG.merge_ledger(ledger, refreshed, as_of))
+    refreshed = durable(LG.refresh_deferred(LG.deferred_entries(ledger, as_of), snapshots))
+    ledger1 = LG.merge_ledger(ledger, refreshed, as_of)
 
     today = D.latest_status_in_day(snapshots, as_of)
     queue = LG.retry_queue(ledger1)
     retried = durable(DC.decide_retries(queue, marketplace_orders, shipments, label_responses, today, cutoff_passed))
-    ledger2 = durable(LG.merge_ledger(ledger1, DC.retry_updates(retried), as_of))
+    ledger2 = LG.merge_ledger(ledger1, DC.retry_updates(retried), as_of)
 
-    stages = D.dispatch_stages(sales_orders, snapshots, ledger2, as_of, since, cutoff_hour)
+    stages, decided = new_order_decisions(sales_orders, snapshots, ledger, pickings, marketplace_orders, shipments,
+                                          label_responses, as_of, since, cutoff_hour)
     worklist = stages["worklist"]
     current = current_orders(sales_orders)
-    wl_orders = current.join(worklist.select("order_id"), "order_id", "left_semi")
-    picks = WH.resolve_picking(wl_orders, pickings)
-    decided = durable(DC.decide_new_orders(worklist, marketplace_orders, shipments, label_responses, picks))
     ledger3 = LG.append_ledger(ledger2, DC.new_order_rows(decided, as_of))
 
     obtained_new = decided.where(F.col("decision") == "obtained").select(

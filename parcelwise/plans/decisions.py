@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from parcelwise import config as C
 from parcelwise.functions.common import null_if_sentinel, ts_lit
-from parcelwise.functions.labels import classify_message, failure_list, failure_reason
+from parcelwise.functions.labels import classify_message, failure_reason
 from parcelwise.operators.latest import latest_per_key
-from parcelwise.sources.archives import extract_label_archives
+from parcelwise.sources.archives import label_answers
 from parcelwise.sources.marketplace import latest_fetch
 
 
@@ -40,7 +40,7 @@ def resolve_sellers(orders: DataFrame, marketplace_orders: DataFrame, default_ac
 
 def marketplace_facts(marketplace_orders: DataFrame, shipments: DataFrame | None = None) -> DataFrame:
     """Latest fetch of each marketplace order keyed by its id as text, with its shipment when given."""
-    lf = latest_fetch(marketplace_orders).select(
+    lf = latest_fetch(marketplace_orders, ["status", "shipping", "feedback"]).select(
         F.col("id").cast("string").alias("mp_ref"), F.col("status").alias("mp_status"),
         F.col("shipping.id").alias("shipping_id"),
         F.coalesce(F.col("feedback.sale.fulfilled"), F.lit(False)).alias("fulfilled"))
@@ -64,10 +64,9 @@ def reject_reasons(orders: DataFrame, marketplace_orders: DataFrame, ref_col: st
 
 def label_outcomes(label_responses: DataFrame) -> DataFrame:
     """Newest answer per shipment turned into (message, zpl, status, success)."""
-    newest = latest_per_key(label_responses, ["shipping_id"], ["requested_at", "response_id"])
-    arch = extract_label_archives(newest).select("response_id", "label", "error")
-    fails = newest.select("response_id", failure_list("body").alias("_f"))
-    j = newest.select("response_id", "shipping_id").join(arch, "response_id", "left").join(fails, "response_id", "left")
+    newest = latest_per_key(label_responses.select("response_id", "shipping_id", "requested_at", "body"),
+                            ["shipping_id"], ["requested_at", "response_id"])
+    j = label_answers(newest).withColumnRenamed("failures", "_f")
     message = (F.when(F.col("label").isNotNull(), F.lit("Guía obtenida con éxito"))
                .when(F.col("_f").isNotNull(), F.concat(F.lit(C.WARNING_PREFIX + ": "), failure_reason(F.col("_f"))))
                .otherwise(F.concat(F.lit("Error: "), F.col("error"))))

@@ -57,7 +57,7 @@ def expand_packs(notifications: DataFrame, marketplace_orders: DataFrame, shipme
     (latest fetch); without a shipment, or outside a cart, the order is alone.
     """
     pend = pending_notifications(notifications).select("seller_id", "cart_id", "order_id")
-    latest = latest_fetch(marketplace_orders).select(F.col("id").cast("string").alias("_mp"),
+    latest = latest_fetch(marketplace_orders, ["shipping"]).select(F.col("id").cast("string").alias("_mp"),
                                                      F.col("shipping.id").alias("_ship"))
     ships = shipments.select(F.col("shipping_id").alias("_ship"), F.col("order_ids").alias("_members"))
     carts = pend.where(is_cart(F.col("cart_id")))

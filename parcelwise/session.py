@@ -7,6 +7,8 @@ writing to the shared checkpoint folder the session names in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -39,16 +41,19 @@ def checkpoint_dir_of(spark: SparkSession) -> str | None:
 
 
 def durable(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the session's checkpoint folder and cut its lineage.
-
-    Used where one intermediate result feeds several later stages, so a lost
-    executor re-reads it instead of recomputing the whole upstream plan. Without
-    a configured folder the frame is returned unchanged.
+    """Write ``df`` as Parquet under the session's checkpoint folder and return it read back.
+
+    Used where one intermediate result feeds several later stages: the read-back
+    frame has no lineage behind it, so a lost executor re-reads the files
+    instead of recomputing the upstream plan, and the optimizer sees the real
+    file size when it plans later joins. One job computes and writes the data
+    (an RDD checkpoint would compute it twice). Without a configured folder the
+    frame is returned unchanged.
     """
     spark = df.sparkSession
     folder = checkpoint_dir_of(spark)
     if not folder:
         return df
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return df.checkpoint(eager=True)
+    path = f"{folder.rstrip('/')}/parcelwise-stages/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

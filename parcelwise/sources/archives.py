@@ -42,17 +42,29 @@ def _extract(member: str):
     return run
 
 
-def extract_label_archives(responses: DataFrame, member: str = C.LABEL_MEMBER) -> DataFrame:
-    """One row per response: the label text, or an error class (missing_label, bad_archive, not_archive, no_body)."""
+def label_answers(responses: DataFrame, member: str = C.LABEL_MEMBER) -> DataFrame:
+    """One row per response: label text or error class, plus the JSON failure list of non-archive bodies.
+
+    Columns: response_id, shipping_id, label, error, failures. Archives go to
+    Python; every other body is classified, and its failure list parsed, by
+    JVM expressions in the same pass.
+    """
     r = responses.select("response_id", "shipping_id", "body")
     looks_zip = F.coalesce(F.substring("body", 1, 2) == F.lit(ZIP_MAGIC), F.lit(False))
-    zips = r.where(looks_zip).mapInPandas(_extract(member), OUT_SCHEMA)
+    zips = r.where(looks_zip).mapInPandas(_extract(member), OUT_SCHEMA).withColumn(
+        "failures", F.lit(None).cast("array<struct<message: string>>"))
     others = r.where(~looks_zip).select(
         "response_id", "shipping_id", F.lit(None).cast("string").alias("label"),
-        F.when(F.col("body").isNull(), "no_body").otherwise("not_archive").alias("error"))
+        F.when(F.col("body").isNull(), "no_body").otherwise("not_archive").alias("error"),
+        failure_list("body").alias("failures"))
     return zips.unionByName(others)
 
 
+def extract_label_archives(responses: DataFrame, member: str = C.LABEL_MEMBER) -> DataFrame:
+    """One row per response: the label text, or an error class (missing_label, bad_archive, not_archive, no_body)."""
+    return label_answers(responses, member).drop("failures")
+
+
 def label_failure_messages(responses: DataFrame) -> DataFrame:
     """Readable reason for answers whose body is a JSON object with a failure list."""
     f = responses.select("response_id", "shipping_id", failure_list("body").alias("_f")).where(F.col("_f").isNotNull())

@@ -10,8 +10,16 @@ from parcelwise.functions.text import resolve_sku
 from parcelwise.operators.latest import latest_per_key
 
 
-def latest_fetch(marketplace_orders: DataFrame) -> DataFrame:
-    """The most recent fetch of each marketplace order (fetches tied on time are copies)."""
+def latest_fetch(marketplace_orders: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """The most recent fetch of each marketplace order (fetches tied on time are copies).
+
+    With ``columns`` only those (plus id and fetched_at) travel through the
+    aggregate, so item and payment lists are not shuffled when they are not
+    needed.
+    """
+    if columns:
+        keep = ["id", *[c for c in columns if c not in ("id", "fetched_at")], "fetched_at"]
+        marketplace_orders = marketplace_orders.select(*keep)
     return latest_per_key(marketplace_orders, ["id"], ["fetched_at"])
 
 
