@@ -45,7 +45,7 @@ def start_admit_once(stream: DataFrame, ledger: DataFrame, out_path: str, checkp
         spark = batch.sparkSession
         admitted = spark.read.parquet(out_path) if path_exists(spark, out_path) else None
         new = durable(admit_batch(batch, admitted, ledger).withColumn("bucket", bucket_of("order_id", BUCKETS)))
-        new.write.mode("append").partitionBy("bucket").parquet(out_path)
+        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(out_path)
 
     return stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
 

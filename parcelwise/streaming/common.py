@@ -64,19 +64,23 @@ def upsert_latest(batch: DataFrame, out_path: str, keys: Sequence[str], order: S
     """Merge a micro-batch into a table partitioned by ``part_col``, keeping the newest row per key.
 
     Only partitions present in the batch are read (the semi-join lets dynamic
-    partition pruning skip the rest) and only they are rewritten. The merged
+    partition pruning skip the rest) and only they are rewritten. A rebalance
+    before the write lets adaptive execution size the files: a large partition
+    is split over several tasks, small ones are written by one. The merged
     rows are staged in the checkpoint folder first, so the overwrite never
     reads the files it replaces. Replaying a batch yields the same table.
     """
     spark = batch.sparkSession
     ensure_checkpoint_dir(spark)
-    rows = batch
-    if path_exists(spark, out_path):
-        touched = batch.select(part_col).distinct()
-        old = spark.read.parquet(out_path).join(touched, part_col, "left_semi").select(*batch.columns)
-        rows = old.unionByName(batch)
-    merged = durable(latest_per_key(rows, [*keys, part_col], order).select(*batch.columns))
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    if not path_exists(spark, out_path):
+        # first batch: nothing to merge with, so nothing is read from the target
+        first = latest_per_key(batch, [*keys, part_col], order).select(*batch.columns)
+        first.hint("rebalance", part_col).write.partitionBy(part_col).parquet(out_path)
+        return
+    touched = batch.select(part_col).distinct()
+    old = spark.read.parquet(out_path).join(touched, part_col, "left_semi").select(*batch.columns)
+    merged = durable(latest_per_key(old.unionByName(batch), [*keys, part_col], order).select(*batch.columns))
+    (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(part_col).parquet(out_path))
 
 

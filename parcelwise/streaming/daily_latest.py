@@ -33,8 +33,8 @@ def start_daily_latest(stream: DataFrame, out_path: str, checkpoint: str, waterm
     rows = daily_rows(stream.withWatermark("inserted_at", watermark))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        pre = latest_per_key(batch, ["txn_id", "local_day"], ["inserted_at", "snapshot_id"])
-        upsert_latest(pre, out_path, ["txn_id"], ["inserted_at", "snapshot_id"], "local_day")
+        # the upsert keeps the newest row per (transaction, day); its partial aggregate shrinks the batch
+        upsert_latest(batch, out_path, ["txn_id"], ["inserted_at", "snapshot_id"], "local_day")
 
     return rows.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint)
 
