@@ -15,7 +15,8 @@ from parcelwise.functions.payments import map_payment_method
 from parcelwise.functions.text import format_tracking
 from parcelwise.plans import imports as I
 from parcelwise.plans.decisions import seller_accounts
-from parcelwise.sources.marketplace import latest_fetch, load_marketplace_orders
+from parcelwise.session import durable
+from parcelwise.sources.marketplace import flatten_order_lines, latest_fetch
 
 SALES_ORDER_FIELDS = [
     "seller_id", "cart", "chunk", "reference", "cart_type", "members", "buyer", "seller_account",
@@ -58,10 +59,10 @@ def kit_details(resolved: DataFrame) -> DataFrame:
 def import_orders(notifications: DataFrame, marketplace_orders: DataFrame, shipments: DataFrame,
                   products: DataFrame, sales_orders: DataFrame) -> dict[str, DataFrame]:
     """Notifications to assembled sales orders, rejects, reservations, notes and tracking updates."""
-    members = I.expand_packs(notifications, marketplace_orders, shipments)
-    chunks = I.chunk_carts(members)
-    latest = latest_fetch(marketplace_orders)
-    resolved = I.resolve_products(load_marketplace_orders(marketplace_orders), products)
+    # the latest fetches, cart chunks and resolved lines feed several branches: each is computed once
+    latest = durable(latest_fetch(marketplace_orders))
+    chunks = durable(I.chunk_carts(I.cart_members(notifications, latest, shipments)))
+    resolved = durable(I.resolve_products(flatten_order_lines(latest), products))
     kit_lines = I.expand_kits(resolved, products)
     lines = sales_order_lines(resolved, kit_lines)
     flags = I.rollup_line_flags(I.line_flags(resolved, shipments))

@@ -56,9 +56,13 @@ def expand_packs(notifications: DataFrame, marketplace_orders: DataFrame, shipme
     A cart notification expands to every order of the shipment of its order
     (latest fetch); without a shipment, or outside a cart, the order is alone.
     """
+    return cart_members(notifications, latest_fetch(marketplace_orders, ["shipping"]), shipments)
+
+
+def cart_members(notifications: DataFrame, latest: DataFrame, shipments: DataFrame) -> DataFrame:
+    """``expand_packs`` over orders already reduced to their latest fetch."""
     pend = pending_notifications(notifications).select("seller_id", "cart_id", "order_id")
-    latest = latest_fetch(marketplace_orders, ["shipping"]).select(F.col("id").cast("string").alias("_mp"),
-                                                     F.col("shipping.id").alias("_ship"))
+    latest = latest.select(F.col("id").cast("string").alias("_mp"), F.col("shipping.id").alias("_ship"))
     ships = shipments.select(F.col("shipping_id").alias("_ship"), F.col("order_ids").alias("_members"))
     carts = pend.where(is_cart(F.col("cart_id")))
     with_members = (carts.join(latest, carts["order_id"] == latest["_mp"], "left")

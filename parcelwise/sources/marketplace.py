@@ -56,7 +56,11 @@ LINE_COLUMNS = ["order_id", "position", "pack_id", "seller_id", "order_status",
 
 def load_marketplace_orders(marketplace_orders: DataFrame) -> DataFrame:
     """Latest fetch of each order, flattened to one row per order line with its header fields."""
-    latest = latest_fetch(marketplace_orders)
+    return flatten_order_lines(latest_fetch(marketplace_orders))
+
+
+def flatten_order_lines(latest: DataFrame) -> DataFrame:
+    """One row per order line of already de-duplicated orders, with the order's header fields."""
     exploded = latest.select(
         F.col("id").alias("order_id"), "pack_id", F.col("seller.id").alias("seller_id"),
         F.col("status").alias("order_status"), F.col("shipping.id").alias("shipping_id"),
