@@ -133,11 +133,11 @@ def gate_printing(spark: SparkSession, tables_dir: str) -> DataFrame:
         "order_id", "route", "printable", "reason", "picking_id", "shipping_id")
 
 
-def _manifest(spark: SparkSession, tables_dir: str, station: str, as_of: datetime):
+def _manifest(spark: SparkSession, tables_dir: str, station: str, as_of: datetime, materialize: bool = False):
     from parcelwise.plans.gating import label_manifest as lm
     t = Tables(spark, tables_dir)
     return lm(_current(t), t.label_rules, t.pickings, t.attachments, t.marketplace_orders, t.shipments,
-              t.label_responses, station, as_of)
+              t.label_responses, station, as_of, materialize)
 
 
 def label_manifest(spark: SparkSession, tables_dir: str, station: str = "estacion1",
@@ -149,7 +149,7 @@ def label_manifest(spark: SparkSession, tables_dir: str, station: str = "estacio
 def write_label_manifest(spark: SparkSession, tables_dir: str, out_dir: str, station: str = "estacion1",
                          as_of: datetime = datetime(2024, 5, 15, 21)) -> None:
     """Write the manifest, the print jobs (JSON) and the printed flags."""
-    out = _manifest(spark, tables_dir, station, as_of)
+    out = _manifest(spark, tables_dir, station, as_of, materialize=True)
     base = out_dir.rstrip("/")
     out["manifest"].write.mode("overwrite").parquet(f"{base}/manifest")
     out["jobs"].write.mode("overwrite").json(f"{base}/print_jobs")

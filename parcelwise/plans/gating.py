@@ -20,6 +20,7 @@ from parcelwise.plans.decisions import marketplace_facts, resolve_sellers
 from parcelwise.plans.printing import stamp_labels
 from parcelwise.plans.routing import route_labels
 from parcelwise.plans.warehouse import resolve_picking
+from parcelwise.session import durable
 from parcelwise.sources.archives import extract_label_archives
 
 SHIPMENT_GONE = ("delivered", "picked_up")
@@ -76,10 +77,16 @@ def first_request_per_picking(gated: DataFrame) -> DataFrame:
 
 def label_manifest(current: DataFrame, label_rules: DataFrame, pickings: DataFrame, attachments: DataFrame,
                    marketplace_orders: DataFrame, shipments: DataFrame, label_responses: DataFrame,
-                   station: str, as_of: datetime) -> dict[str, DataFrame]:
-    """Print requests (current orders) to route, outcome, print jobs and printed flags."""
+                   station: str, as_of: datetime, materialize: bool = False) -> dict[str, DataFrame]:
+    """Print requests (current orders) to route, outcome, print jobs and printed flags.
+
+    With ``materialize`` the gated requests, which all three outputs read, are
+    written once to the checkpoint folder instead of being recomputed per output.
+    """
     routed = route_labels(current, label_rules)
     gated = first_request_per_picking(gate_printing(routed, pickings, attachments, marketplace_orders, shipments))
+    if materialize:
+        gated = durable(gated)
     printer_id = (label_rules.where((F.col("kind") == "printer") & (F.col("station") == station))
                   .agg(F.min("ref_id")).scalar())
     ok = gated.where("printable")

@@ -101,3 +101,16 @@ def test_cancellable_states_are_non_empty(spark, sf_dir):
     assert sorted(r.job_id for r in cancellable_print_jobs(jobs).collect()) == [1, 4, 5]
     assert [r.job_id for r in cancellable_print_jobs(jobs, ["sent_to_client"]).collect()] == [4]
     assert cancellable_print_jobs(jobs).where(F.col("state") == "").count() == 0
+
+
+def test_write_label_manifest_round_trip(spark, sf_dir, scratch):
+    import os
+    from parcelwise.jobs.labels import _manifest
+    out_dir = os.path.join(scratch, "print")
+    labels.write_label_manifest(spark, sf_dir, out_dir)
+    want = _manifest(spark, sf_dir, "estacion1", labels.datetime(2024, 5, 15, 21))
+    for name, folder, read in (("manifest", "manifest", spark.read.parquet), ("printed", "printed", spark.read.parquet)):
+        back = read(os.path.join(out_dir, folder)).select(*want[name].columns)
+        assert sorted(map(repr, back.collect())) == sorted(map(repr, want[name].collect())), name
+    jobs = spark.read.schema(want["jobs"].schema).json(os.path.join(out_dir, "print_jobs"))
+    assert sorted(map(repr, jobs.collect())) == sorted(map(repr, want["jobs"].collect()))
