@@ -188,3 +188,9 @@ def extract_line_skus(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Codes in brackets at the start of the sales-order line names built by the import."""
     from parcelwise.plans.assembly import extract_line_skus as els
     return els(_import(Tables(spark, tables_dir))["lines"])
+
+
+def first_match_per_key(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each marketplace reference, the first current sales order (smallest id) that carries it."""
+    return I.existing_by_reference(Tables(spark, tables_dir).sales_orders).select(
+        "channel_ref", "order_id", "so_name", "state")

@@ -263,3 +263,18 @@ def decide_retries(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
                             today, hour >= 14)
     return out.select("id", "order_id", "due", "decision", "reason", "new_status", "new_processed", "new_printed",
                       "message")
+
+
+def quarantine_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Ledger rows a run cannot act on, each with the first rule it fails; the rest of the batch goes on."""
+    from parcelwise.sources.ledger import quarantine_ledger
+    _, rejects = quarantine_ledger(Tables(spark, tables_dir).ledger)
+    return rejects.select("id", "order_id", "reason")
+
+
+def normalize_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every exported order version with sentinel text ('', 'False', 'NULL', 'None') as NULL."""
+    from parcelwise.sources.sales_orders import normalize_records as norm
+    out = norm(Tables(spark, tables_dir).sales_orders)
+    return out.select("order_id", "so_name", "channel_ref", "pack_id", "seller_id", "team", "tracking_ref", "carrier",
+                      "channel", "warehouse", "state", "write_date")

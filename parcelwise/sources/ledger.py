@@ -22,3 +22,19 @@ def normalize_ledger(ledger: DataFrame) -> DataFrame:
         else:
             cols.append(F.col(f.name))
     return ledger.select(*cols)
+
+
+def _missing(c: str) -> F.Column:
+    return null_if_sentinel(c, LEDGER_SENTINELS).isNull()
+
+
+def ledger_rules() -> list[tuple[str, F.Column]]:
+    """Ledger rows a label run cannot act on, in the order they are reported."""
+    return [("missing_reference", _missing("marketplace_reference")), ("missing_seller", _missing("seller_id")),
+            ("missing_tracking", _missing("tracking_ref")), ("missing_status", _missing("status"))]
+
+
+def quarantine_ledger(ledger: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(usable, rejects)`` of the ledger: rejects carry the first rule they fail as ``reason``."""
+    from parcelwise.operators.quarantine import split_by_rules
+    return split_by_rules(ledger, ledger_rules())

@@ -27,6 +27,19 @@ def normalize_text(df: DataFrame, sentinels=SENTINELS, skip: tuple[str, ...] = (
     return df.select(*cols)
 
 
+def normalize_records(df: DataFrame, names: dict[str, str] | None = None, sentinels=SENTINELS,
+                      keep_text: tuple[str, ...] = ()) -> DataFrame:
+    """Rename an export's own field names to ours, then turn sentinel text into NULL in every text column.
+
+    ``names`` maps export names to ours (fields absent from it keep their
+    names), so exports of different ERP versions land in one shape.
+    ``keep_text`` lists text columns stored as they are (for example label markup).
+    """
+    if names:
+        df = df.select(*[F.col(c).alias(names.get(c, c)) for c in df.columns])
+    return normalize_text(df, sentinels, skip=keep_text)
+
+
 def load_sales_orders(sales_orders: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Ingest the export: returns ``(current, quarantine)``.
 
