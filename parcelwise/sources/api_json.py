@@ -110,3 +110,22 @@ def read_rule_files(spark: SparkSession, cases: str | None = None, types: str |
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def read_erp_records(spark: SparkSession, path: str, fields: T.StructType, pairs: tuple[str, ...] = (),
+                     where: F.Column | None = None) -> DataFrame:
+    """ERP export records (one JSON object per line), filtered and projected, with link fields unpacked.
+
+    ``fields`` declares the plain fields to read; each name in ``pairs`` is a
+    link field stored as ``[id, "name"]`` (or ``false`` when empty) and becomes
+    ``<field>`` (the id) and ``<field>_name``. ``where`` filters on the output
+    columns. Only the declared fields are parsed.
+    """
+    schema = T.StructType(list(fields.fields) + [T.StructField(p, T.StringType()) for p in pairs])
+    raw = spark.read.schema(schema).json(path)
+    cols = [F.col(f.name) for f in fields.fields]
+    for p in pairs:
+        cols.append(F.get_json_object(p, "$[0]").try_cast("long").alias(p))
+        cols.append(F.get_json_object(p, "$[1]").alias(f"{p}_name"))
+    out = raw.select(*cols)
+    return out.where(where) if where is not None else out
