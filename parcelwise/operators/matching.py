@@ -27,8 +27,8 @@ def fallback_match(left: DataFrame, right: DataFrame, right_key: str,
     out = left
     found = []
     for i, (label, lcol) in enumerate(attempts):
-        side = packed.select(F.col("_key").alias(f"_key{i}"), F.col("_row").alias(f"_row{i}"))
-        out = out.join(side, out[lcol] == side[f"_key{i}"], "left").drop(f"_key{i}")
+        # the same lookup frame on every attempt, renamed after the join, so Spark reuses one exchange
+        out = out.join(packed, F.col(lcol) == F.col("_key"), "left").drop("_key").withColumnRenamed("_row", f"_row{i}")
         found.append((label, f"_row{i}"))
     label = F.lit(None).cast("string")
     row = F.lit(None).cast(packed.schema["_row"].dataType)

@@ -36,13 +36,18 @@ def eligible_filter(since: datetime, team: str = C.MARKETPLACE_TEAM, modes: Sequ
     )
 
 
+# Order columns the label run reads; the rest of the export never enters the newest-version aggregate.
+RUN_COLUMNS = ["order_id", "so_name", "channel_ref", "pack_id", "seller_id", "team", "tracking_ref", "carrier",
+               "state", "date_order", "write_date", "effective_date"]
+
+
 def eligible_orders(sales_orders: DataFrame, since: datetime, **rules) -> DataFrame:
     """Current versions of the orders the label run may act on.
 
     The newest version is taken first, then filtered, so an order whose latest
     version left the domain is not revived by an older one.
     """
-    cur = current_orders(sales_orders)
+    cur = current_orders(sales_orders.select(*RUN_COLUMNS))
     return (cur.where(eligible_filter(since, **rules))
             .withColumn("pack_id", null_if_sentinel("pack_id")))
 
