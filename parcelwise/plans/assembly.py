@@ -58,11 +58,22 @@ def kit_details(resolved: DataFrame) -> DataFrame:
 
 def import_orders(notifications: DataFrame, marketplace_orders: DataFrame, shipments: DataFrame,
                   products: DataFrame, sales_orders: DataFrame) -> dict[str, DataFrame]:
-    """Notifications to assembled sales orders, rejects, reservations, notes and tracking updates."""
-    # the latest fetches, cart chunks and resolved lines feed several branches: each is computed once
-    latest = durable(latest_fetch(marketplace_orders))
-    chunks = durable(I.chunk_carts(I.cart_members(notifications, latest, shipments)))
-    resolved = durable(I.resolve_products(flatten_order_lines(latest), products))
+    """Notifications to assembled sales orders, rejects, reservations, notes and tracking updates.
+
+    Reservations and upserts cover this run's orders only: earlier orders'
+    reservations are already in the catalogue's reserved stock.
+    """
+    # Only orders behind pending notifications are read: first the notified orders (to find their carts),
+    # then every member of those carts. The work grows with the queue, not with the order history.
+    pend = I.pending_notifications(notifications).select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    notified = marketplace_orders.join(pend, marketplace_orders["id"].cast("string") == pend["order_id"], "left_semi")
+    members = durable(I.cart_members(notifications, latest_fetch(notified, ["shipping"]), shipments))
+    wanted = members.select(F.col("member_order").alias("_id")).distinct()
+    # The members and their latest fetches are materialised: they are the only steps that scan the whole
+    # order table, and every branch below reads them. What follows is small and recomputes cheaply.
+    latest = durable(latest_fetch(marketplace_orders.join(wanted, marketplace_orders["id"] == wanted["_id"], "left_semi")))
+    chunks = I.chunk_carts(members)
+    resolved = I.resolve_products(flatten_order_lines(latest), products)
     kit_lines = I.expand_kits(resolved, products)
     lines = sales_order_lines(resolved, kit_lines)
     flags = I.rollup_line_flags(I.line_flags(resolved, shipments))
