@@ -19,7 +19,7 @@ from parcelwise.functions.clock import python_local_bounds
 from parcelwise.functions.common import contains_any, first_contained, null_if_sentinel, ts_lit
 from parcelwise.operators.latest import latest_per_key
 from parcelwise.operators.matching import anti_join_any, fallback_match, semi_join_any
-from parcelwise.sources.sales_orders import current_orders
+from parcelwise.sources.sales_orders import changed_since, current_orders
 
 
 def eligible_filter(since: datetime, team: str = C.MARKETPLACE_TEAM, modes: Sequence[str] = C.PICKUP_MODES,
@@ -47,7 +47,7 @@ def eligible_orders(sales_orders: DataFrame, since: datetime, **rules) -> DataFr
     The newest version is taken first, then filtered, so an order whose latest
     version left the domain is not revived by an older one.
     """
-    cur = current_orders(sales_orders.select(*RUN_COLUMNS))
+    cur = current_orders(changed_since(sales_orders.select(*RUN_COLUMNS), ts_lit(since)))
     return (cur.where(eligible_filter(since, **rules))
             .withColumn("pack_id", null_if_sentinel("pack_id")))
 

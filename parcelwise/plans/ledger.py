@@ -180,9 +180,9 @@ def distinct_snapshots(snapshots: DataFrame, lo: datetime, hi: datetime, status:
 def changed_since_mark(sales_orders: DataFrame, mark: datetime | None, lookback_days: int = C.LOOKBACK_DAYS,
                        start: datetime = datetime(2024, 3, 1)) -> DataFrame:
     """Current versions changed since ``mark - lookback`` (or since ``start`` without a mark)."""
-    from parcelwise.sources.sales_orders import current_orders
+    from parcelwise.sources.sales_orders import changed_since, current_orders
     bound = (mark - timedelta(days=lookback_days)) if mark is not None else start
-    return current_orders(sales_orders).where(F.col("write_date") >= ts_lit(bound))
+    return current_orders(changed_since(sales_orders, ts_lit(bound))).where(F.col("write_date") >= ts_lit(bound))
 
 
 def orders_in_range(sales_orders: DataFrame, start: datetime, end: datetime) -> DataFrame:

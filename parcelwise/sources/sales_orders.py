@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -16,6 +16,18 @@ def current_orders(sales_orders: DataFrame) -> DataFrame:
     return latest_per_key(sales_orders, ["order_id"], ["write_date"])
 
 
+def changed_since(sales_orders: DataFrame, since: Column) -> DataFrame:
+    """All versions of the orders having some version written at or after ``since``.
+
+    The newest version of an order is at or after ``since`` exactly when some
+    version is, so taking the newest version of these orders and filtering
+    gives the same result as doing it over the whole export, while the time
+    filter reaches the scan and only recent orders are aggregated.
+    """
+    recent = sales_orders.where(F.col("write_date") >= since).select("order_id").distinct()
+    return sales_orders.join(recent, "order_id", "left_semi")
+
+
 def normalize_text(df: DataFrame, sentinels=SENTINELS, skip: tuple[str, ...] = ()) -> DataFrame:
     """Every text column: trimmed sentinel text becomes NULL, other text is kept as stored."""
     cols = []
