@@ -178,10 +178,12 @@ def assemble_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_import(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write assembled orders, rejects, upserts, reservations and notes of one import run."""
-    out = _import(Tables(spark, tables_dir))
-    base = out_dir.rstrip("/")
-    for name in ("orders", "rejects", "upserts", "reservations", "notes"):
-        out[name].write.mode("overwrite").parquet(f"{base}/{name}")
+    from parcelwise.session import staged_run
+    with staged_run(spark):
+        out = _import(Tables(spark, tables_dir))
+        base = out_dir.rstrip("/")
+        for name in ("orders", "rejects", "upserts", "reservations", "notes"):
+            out[name].write.mode("overwrite").parquet(f"{base}/{name}")
 
 
 def extract_line_skus(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -149,11 +149,13 @@ def label_manifest(spark: SparkSession, tables_dir: str, station: str = "estacio
 def write_label_manifest(spark: SparkSession, tables_dir: str, out_dir: str, station: str = "estacion1",
                          as_of: datetime = datetime(2024, 5, 15, 21)) -> None:
     """Write the manifest, the print jobs (JSON) and the printed flags."""
-    out = _manifest(spark, tables_dir, station, as_of, materialize=True)
-    base = out_dir.rstrip("/")
-    out["manifest"].write.mode("overwrite").parquet(f"{base}/manifest")
-    out["jobs"].write.mode("overwrite").json(f"{base}/print_jobs")
-    out["printed"].write.mode("overwrite").parquet(f"{base}/printed")
+    from parcelwise.session import staged_run
+    with staged_run(spark):
+        out = _manifest(spark, tables_dir, station, as_of, materialize=True)
+        base = out_dir.rstrip("/")
+        out["manifest"].write.mode("overwrite").parquet(f"{base}/manifest")
+        out["jobs"].write.mode("overwrite").json(f"{base}/print_jobs")
+        out["printed"].write.mode("overwrite").parquet(f"{base}/printed")
 
 
 def mark_printed(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 5, 15, 21)) -> DataFrame:

@@ -239,7 +239,9 @@ def run_reconcile_cycle(spark: SparkSession, tables_dir: str, out_dir: str, as_o
                         since: datetime = SINCE, old_mark: datetime | None = datetime(2024, 5, 10)) -> None:
     """Run one cycle and write its tables (ledger, attachments, purge list, updates, messages, rejects, mark)."""
     from parcelwise.plans.cycle import write_cycle
-    write_cycle(_cycle(spark, tables_dir, as_of, since, old_mark), out_dir)
+    from parcelwise.session import staged_run
+    with staged_run(spark):
+        write_cycle(_cycle(spark, tables_dir, as_of, since, old_mark), out_dir)
 
 
 def decide_new_orders(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> DataFrame:

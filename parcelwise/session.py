@@ -7,10 +7,14 @@ writing to the shared checkpoint folder the session names in
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+_runs = threading.local()
+
 
 def local_session(app: str = "parcelwise", cores: str = "*", checkpoint_dir: str | None = None) -> SparkSession:
     """A local session with the settings the jobs assume (UTC, AQE, no UI)."""
@@ -56,4 +60,28 @@ def durable(df: DataFrame) -> DataFrame:
         return df
     path = f"{folder.rstrip('/')}/parcelwise-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
+    for made in getattr(_runs, "open", []):
+        made.append(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+@contextlib.contextmanager
+def staged_run(spark: SparkSession):
+    """Remove, when the block ends, the stage folders ``durable`` wrote inside it.
+
+    Wrap code that writes its final outputs inside the block; frames read from
+    those stages are not usable afterwards. Only folders made inside the block
+    are removed.
+    """
+    made: list[str] = []
+    stack = getattr(_runs, "open", [])
+    _runs.open = [*stack, made]
+    try:
+        yield
+    finally:
+        _runs.open = stack
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        for path in made:
+            p = jvm.org.apache.hadoop.fs.Path(path)
+            p.getFileSystem(conf).delete(p, True)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelwise.config import LEDGER_SENTINELS
 from parcelwise.functions.common import null_if_sentinel
 from parcelwise.operators.latest import first_per_key
-from parcelwise.session import durable
+from parcelwise.session import durable, staged_run
 from parcelwise.streaming.common import bucket_of, path_exists, run_available
 
 COLUMNS = ["order_id", "so_name", "channel_ref", "write_date"]
@@ -44,8 +44,9 @@ def start_admit_once(stream: DataFrame, ledger: DataFrame, out_path: str, checkp
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         admitted = spark.read.parquet(out_path) if path_exists(spark, out_path) else None
-        new = durable(admit_batch(batch, admitted, ledger).withColumn("bucket", bucket_of("order_id", BUCKETS)))
-        new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(out_path)
+        with staged_run(spark):
+            new = durable(admit_batch(batch, admitted, ledger).withColumn("bucket", bucket_of("order_id", BUCKETS)))
+            new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(out_path)
 
     return stream.writeStream.foreachBatch(step).option("checkpointLocation", checkpoint)
 

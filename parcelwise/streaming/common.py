@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.operators.latest import latest_per_key
-from parcelwise.session import checkpoint_dir_of, durable
+from parcelwise.session import checkpoint_dir_of, durable, staged_run
 from parcelwise.sources.tables import SCHEMAS, table_path
 
 
@@ -79,9 +79,10 @@ def upsert_latest(batch: DataFrame, out_path: str, keys: Sequence[str], order: S
         return
     touched = batch.select(part_col).distinct()
     old = spark.read.parquet(out_path).join(touched, part_col, "left_semi").select(*batch.columns)
-    merged = durable(latest_per_key(old.unionByName(batch), [*keys, part_col], order).select(*batch.columns))
-    (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(part_col).parquet(out_path))
+    with staged_run(spark):
+        merged = durable(latest_per_key(old.unionByName(batch), [*keys, part_col], order).select(*batch.columns))
+        (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(part_col).parquet(out_path))
 
 
 def bucket_of(c: str, buckets: int) -> F.Column:

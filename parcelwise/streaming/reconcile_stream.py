@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.plans.cycle import reconcile_cycle, write_cycle
+from parcelwise.session import staged_run
 from parcelwise.sources.tables import Tables
 from parcelwise.streaming.common import bucket_of, path_exists, run_available, upsert_latest
 
@@ -46,9 +47,11 @@ def start_stream_reconcile(stream: DataFrame, tables: Tables, state_dir: str, as
                       ["write_date"], "bucket")
         orders = spark.read.parquet(orders_path).drop("bucket")
         ledger = latest_ledger(spark, state_dir, tables.ledger)
-        out = reconcile_cycle(orders, tables.status_snapshots, ledger, tables.pickings, tables.attachments,
-                              tables.label_responses, tables.shipments, tables.marketplace_orders, as_of, since, old_mark)
-        write_cycle(out, f"{state_dir}/runs/batch={batch_id}")
+        with staged_run(spark):
+            out = reconcile_cycle(orders, tables.status_snapshots, ledger, tables.pickings, tables.attachments,
+                                  tables.label_responses, tables.shipments, tables.marketplace_orders, as_of, since,
+                                  old_mark)
+            write_cycle(out, f"{state_dir}/runs/batch={batch_id}")
         spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
             _done(state_dir, batch_id))
 

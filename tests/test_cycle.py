@@ -96,3 +96,31 @@ def test_cycle_outputs_are_consistent(spark, sf_dir, scratch):
     assert mark >= MARK
     rejects = spark.read.parquet(f"{base}/rejects")
     assert rejects.where(F.col("reason").isNull()).count() == 0
+
+
+def stage_folders(spark):
+    from parcelwise.session import checkpoint_dir_of
+    root = os.path.join(checkpoint_dir_of(spark).replace("file:", ""), "parcelwise-stages")
+    return set(os.listdir(root)) if os.path.isdir(root) else set()
+
+
+def test_cycle_run_removes_only_its_own_stages(spark, sf_dir, scratch):
+    before = stage_folders(spark)
+    out = os.path.join(scratch, "run")
+    reconcile.run_reconcile_cycle(spark, sf_dir, out)
+    assert stage_folders(spark) == before
+    ledger = spark.read.parquet(f"{out}/ledger")
+    assert ledger.count() >= Tables(spark, sf_dir).ledger.count()
+
+
+def test_snapshot_history_append_is_idempotent(spark, sf_dir, scratch):
+    from parcelwise.sources.snapshots import append_snapshot_history
+    snaps = Tables(spark, sf_dir).status_snapshots
+    history = os.path.join(scratch, "history")
+    before = stage_folders(spark)
+    append_snapshot_history(snaps.where(F.col("snapshot_id") % 2 == 0), history)
+    append_snapshot_history(snaps, history)
+    append_snapshot_history(snaps, history)
+    stored = spark.read.parquet(history)
+    assert stored.count() == snaps.count() == stored.select("snapshot_id").distinct().count()
+    assert stage_folders(spark) == before
