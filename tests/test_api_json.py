@@ -22,11 +22,11 @@ def test_orders_round_trip_through_both_envelopes(spark, request, folder, scratc
     tables = request.getfixturevalue(folder)
     orders = Tables(spark, tables).marketplace_orders
     order = F.struct(*[F.col(f.name) for f in MARKETPLACE_ORDERS.fields])
-    bucket = F.pmod(F.col("id"), F.lit(7))
-    # even ids land as search answers grouped per bucket, odd ids as multiget arrays
-    search = (orders.where(F.col("id") % 2 == 0).groupBy(bucket.alias("b"))
+    # single orders land as search answers per seller, cart orders as one multiget array per cart
+    in_cart = F.col("pack_id").isNotNull()
+    search = (orders.where(~in_cart).groupBy(F.col("seller.id"))
               .agg(F.to_json(F.struct(F.collect_list(order).alias("results")), MICROS).alias("value")))
-    multiget = (orders.where(F.col("id") % 2 == 1).groupBy(bucket.alias("b"))
+    multiget = (orders.where(in_cart).groupBy("pack_id")
                 .agg(F.to_json(F.collect_list(F.struct(F.lit(200).alias("code"), order.alias("body"))), MICROS).alias("value")))
     path = os.path.join(scratch, "orders_json")
     search.select("value").unionByName(multiget.select("value")).write.text(path)

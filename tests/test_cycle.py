@@ -118,7 +118,7 @@ def test_snapshot_history_append_is_idempotent(spark, sf_dir, scratch):
     snaps = Tables(spark, sf_dir).status_snapshots
     history = os.path.join(scratch, "history")
     before = stage_folders(spark)
-    append_snapshot_history(snaps.where(F.col("snapshot_id") % 2 == 0), history)
+    append_snapshot_history(snaps.where(F.col("inserted_at") < F.lit(datetime(2024, 4, 15))), history)
     append_snapshot_history(snaps, history)
     append_snapshot_history(snaps, history)
     stored = spark.read.parquet(history)
