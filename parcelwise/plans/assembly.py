@@ -11,10 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise import config as C
-from parcelwise.functions.payments import map_payment_method
 from parcelwise.functions.text import format_tracking
 from parcelwise.plans import imports as I
-from parcelwise.plans.decisions import seller_accounts
 from parcelwise.session import durable
 from parcelwise.sources.marketplace import flatten_order_lines, latest_fetch
 

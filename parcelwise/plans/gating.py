@@ -66,7 +66,6 @@ def gate_printing(routed: DataFrame, pickings: DataFrame, attachments: DataFrame
 
 def first_request_per_picking(gated: DataFrame) -> DataFrame:
     """Only the first printable request (smallest order id) of each picking prints in one run."""
-    from pyspark.sql.window import Window
     carrier = gated.where(F.col("printable") & F.col("picking_id").isNotNull())
     firsts = carrier.groupBy("picking_id").agg(F.min("order_id").alias("_first"))
     j = gated.join(firsts, "picking_id", "left")
