@@ -23,10 +23,14 @@ def ledger_refs(ledger: DataFrame) -> DataFrame:
 def admit_batch(batch: DataFrame, admitted: DataFrame | None, ledger: DataFrame) -> DataFrame:
     """Orders of a batch not admitted before and unknown to the ledger, each with its earliest version."""
     first = first_per_key(batch.select(*COLUMNS), ["order_id"], ["write_date"])
+    # The admitted table and the ledger grow without end; each is first cut down to the keys of this batch
+    # (a semi-join whose small batch side Spark can broadcast), so no batch shuffles the whole history.
     if admitted is not None:
-        first = first.join(admitted.select("order_id"), "order_id", "left_anti")
-    refs = ledger_refs(ledger)
-    return first.join(refs, first["channel_ref"] == refs["ref"], "left_anti")
+        seen = admitted.select("order_id").join(first.select("order_id"), "order_id", "left_semi")
+        first = first.join(seen, "order_id", "left_anti")
+    batch_refs = first.select(F.col("channel_ref").alias("ref")).where(F.col("ref").isNotNull())
+    logged = ledger_refs(ledger).join(batch_refs, "ref", "left_semi")
+    return first.join(logged, first["channel_ref"] == logged["ref"], "left_anti")
 
 
 def admit_once(sales_orders: DataFrame, ledger: DataFrame) -> DataFrame:
