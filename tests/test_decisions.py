@@ -1,4 +1,4 @@
-"""Hand-built cases for every row of the new-order and retry decision tables.
+"""Hand-built cases for every row of the new-order, retry and label-route decision tables.
 
 Each case is one made-up order whose facts (seller account, marketplace order,
 shipment, newest label-service answer, outbound picking) trigger exactly one
@@ -181,3 +181,29 @@ def test_new_order_rows_cover_insert_decisions_only(spark):
     rows = DC.new_order_rows(decided, T0)
     assert sorted(r.order_id for r in rows.collect()) == [4, 8, 9, 10, 11, 12]
     assert rows.where(F.col("updated_at") != F.lit(T0)).count() == 0
+
+
+# label route cases, one or two per row of the ordered route rules:
+# (team, stored guide, carrier, label type, label case) -> route
+ROUTE_CASES = [
+    (("Team_Amazon", None, None, None, None), "no_guide"),
+    (("Team_Amazon", "dhl::123", "dhl", "DHL", 5), "carrier"),
+    (("Team_Amazon", None, "dhl", None, None), "incomplete"),
+    (("team_mercadolibre", "Colecta / SO1", None, None, None), "carrier"),
+    (("team_mercadolibre", "estafeta", None, "PaquetExpress", None), "marketplace"),
+    (("Team_Walmart", "walmart::fedex 123", "fedex", None, 7), "carrier"),
+    (("Team_Coppel", "coppel::x", "dhl", None, 13), "carrier"),
+    (("TEAM_MERCADOLIBRE", "Colecta", None, None, None), "marketplace"),
+    (("team_mercadolibre", None, None, None, None), "marketplace"),
+    (("Team_Amazon", "amazon::123", "colecta", None, 4), "unroutable"),
+]
+
+
+def test_label_route_table(spark):
+    from parcelwise.plans.routing import route_expr
+    rows = [(i, *case) for i, (case, _) in enumerate(ROUTE_CASES)]
+    df = spark.createDataFrame(rows, "i int, team string, guide string, carrier string, label_type string, "
+                                     "label_case int")
+    r = route_expr(F.col("team"), F.col("guide"), F.col("carrier"), F.col("label_type"), F.col("label_case"))
+    got = {row.i: row.route for row in df.select("i", r.alias("route")).collect()}
+    assert got == {i: want for i, (_, want) in enumerate(ROUTE_CASES)}
