@@ -207,3 +207,46 @@ def test_label_route_table(spark):
     r = route_expr(F.col("team"), F.col("guide"), F.col("carrier"), F.col("label_type"), F.col("label_case"))
     got = {row.i: row.route for row in df.select("i", r.alias("route")).collect()}
     assert got == {i: want for i, (_, want) in enumerate(ROUTE_CASES)}
+
+
+def test_print_gate_reasons(spark):
+    from parcelwise.plans.gating import gate_printing
+    from parcelwise.sources.tables import ATTACHMENTS, PICKINGS
+    # made-up print requests: (order id, route, seller, marketplace reference) -> expected reason
+    cases = {
+        31: ("carrier", SELLER, None, "no_picking"),
+        32: ("carrier", SELLER, None, "no_attachment"),
+        33: ("carrier", SELLER, None, "already_printed"),
+        34: ("carrier", SELLER, None, None),
+        41: ("marketplace", 999, "41", "unknown_seller"),
+        42: ("marketplace", SELLER, "4242", "order_not_found"),
+        43: ("marketplace", SELLER, "43", "order_closed"),
+        44: ("marketplace", SELLER, "44", "no_shipment"),
+        45: ("marketplace", SELLER, "45", "shipment_gone"),
+        46: ("marketplace", SELLER, "46", "shipment_gone"),
+        47: ("marketplace", SELLER, "47", None),
+        51: ("no_guide", SELLER, None, "no_guide"),
+    }
+    routed = spark.createDataFrame([(oid, f"SO{oid}", str(c[1]), c[2], c[0]) for oid, c in cases.items()],
+                                   "order_id long, so_name string, seller_id string, channel_ref string, route string")
+    pickings = spark.createDataFrame([
+        (320, "SO32", "WH/OUT/320", "assigned", 0, False, None, None, None),
+        (330, "SO33", "WH/OUT/330", "assigned", 1, True, None, None, None),
+        (340, "SO34", "WH/OUT/340", "confirmed", 0, None, None, None, None),
+        (341, "SO34", "WH/PICK/341", "assigned", 5, False, None, None, None),
+    ], PICKINGS)
+    attachments = spark.createDataFrame([(1, "stock.picking", 340, "SO34.txt", b"x", T0)], ATTACHMENTS)
+    orders = [market_order(43, status="cancelled"), market_order(45), market_order(46), market_order(47),
+              market_order(41)]
+    no_ship = list(market_order(44))
+    no_ship[5] = (None,)
+    marketplace = spark.createDataFrame([*orders, tuple(no_ship)], MARKETPLACE_ORDERS)
+    shipments = spark.createDataFrame([
+        (450, "delivered", None, "T45", "m", None, [45]),
+        (460, "ready_to_ship", "picked_up", "T46", "m", None, [46]),
+        (470, "ready_to_ship", "ready_to_print", "T47", "m", None, [47]),
+        (410, "ready_to_ship", None, "T41", "m", None, [41]),
+    ], SHIPMENTS)
+    out = gate_printing(routed, pickings, attachments, marketplace, shipments).collect()
+    assert {r.order_id: r.reason for r in out} == {oid: c[3] for oid, c in cases.items()}
+    assert all(r.printable == (r.reason is None) for r in out)
