@@ -104,3 +104,20 @@ def test_stream_reconcile_restart_applies_each_batch_once(spark, sf_dir, scratch
     assert {r.id for r in t.ledger.select("id").collect()} <= set(ids)
     again = RS.run_stream_reconcile(t, stream_of(spark, "sales_orders", landing), state, AS_OF, SINCE, MARK)
     assert sorted(r.id for r in again.select("id").collect()) == sorted(ids)
+
+
+def test_lookback_stream_survives_restart(spark, sf_dir, scratch):
+    from parcelwise.plans.ledger import changed_since_mark
+    from parcelwise.streaming import incremental as INC
+    versions = Tables(spark, sf_dir).sales_orders
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    out, ck = f"{state}/orders", f"{state}/checkpoint"
+    cut = F.lit(datetime(2024, 5, 1))
+    land(spark, versions.where(F.col("write_date") < cut), landing, 1)
+    run_available(INC.start_incremental(stream_of(spark, "sales_orders", landing), MARK, out, ck))
+    # the later arrival carries newer versions of orders already stored, and repeats old ones
+    land(spark, versions, landing, 2)
+    run_available(INC.start_incremental(stream_of(spark, "sales_orders", landing), MARK, out, ck))
+    got = spark.read.parquet(out).select(*INC.COLUMNS)
+    want = changed_since_mark(versions, MARK).select(*INC.COLUMNS)
+    assert rows(got, INC.COLUMNS) == rows(want, INC.COLUMNS)
