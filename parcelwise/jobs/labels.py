@@ -105,7 +105,7 @@ def label_failure_message(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stamp_and_encode_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.plans.printing import stamp_labels
-    return stamp_labels(_extract(Tables(spark, tables_dir).label_responses))
+    return stamp_labels(_extract(Tables(spark, tables_dir).label_responses)).select("response_id", "stamped", "encoded")
 
 
 def build_print_jobs(spark: SparkSession, tables_dir: str, station: str = "estacion1") -> DataFrame:
