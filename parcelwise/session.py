@@ -8,6 +8,8 @@ writing to the shared checkpoint folder the session names in
 from __future__ import annotations
 
 import contextlib
+import re
+import tempfile
 import threading
 import uuid
 
@@ -44,6 +46,22 @@ def checkpoint_dir_of(spark: SparkSession) -> str | None:
     return spark.sparkContext.getCheckpointDir()
 
 
+def shared_dir(spark: SparkSession) -> str:
+    """The folder that stages and stream state are written to.
+
+    It is the one named by ``spark.checkpoint.dir``. A local session without one gets a new temporary folder,
+    because all its tasks share the machine; on a cluster such a folder would be out of the executors' reach, so
+    a missing setting is an error there.
+    """
+    folder = checkpoint_dir_of(spark)
+    if not folder:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("Set spark.checkpoint.dir to a folder that the driver and all executors share.")
+        folder = tempfile.mkdtemp(prefix="parcelwise-shared-")
+        spark.conf.set("spark.checkpoint.dir", folder)
+    return folder.rstrip("/")
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and return it read back.
 
@@ -51,14 +69,10 @@ def durable(df: DataFrame) -> DataFrame:
     frame has no lineage behind it, so a lost executor re-reads the files
     instead of recomputing the upstream plan, and the optimizer sees the real
     file size when it plans later joins. One job computes and writes the data
-    (an RDD checkpoint would compute it twice). Without a configured folder the
-    frame is returned unchanged.
+    (an RDD checkpoint would compute it twice).
     """
     spark = df.sparkSession
-    folder = checkpoint_dir_of(spark)
-    if not folder:
-        return df
-    path = f"{folder.rstrip('/')}/parcelwise-stages/{uuid.uuid4().hex}"
+    path = f"{shared_dir(spark)}/parcelwise-stages/{uuid.uuid4().hex}"
     df.write.parquet(path)
     for made in getattr(_runs, "open", []):
         made.append(path)
