@@ -157,7 +157,7 @@ def _verifier(threshold: float):
     return verify
 
 
-def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, trees: int = 20,
+def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, trees: int = 12,
                            recall: float = 0.9995, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, text_node, class_id, n_copies, n_links.
 
