@@ -1,7 +1,7 @@
 """Vectorised word and shingle hashes over Arrow string columns.
 
-A word is a run of bytes other than the blank and the control characters 9 to 13. Texts are hashed a few
-megabytes at a time with array operations, so neither a long text nor a batch of many texts makes a Python
+A word is a run of bytes other than the blank and the control characters 9 to 13. Texts are hashed a
+megabyte at a time with array operations, so neither a long text nor a batch of many texts makes a Python
 object per word. All hashes are 64 bits and depend only on the bytes, never on the process.
 """
 
@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 _BYTE, _WORD = 0x9E3779B97F4A7C55, 0xD1342543DE82EF95
 _powers: dict[int, tuple[np.ndarray, np.ndarray]] = {}
 
@@ -70,7 +70,7 @@ class Words:
 
 
 def split_words(column: pa.Array) -> Iterator[tuple[int, int, Words]]:
-    """Cut a string column into slices of about 4 MB (one row at least): (first row, row after, words)."""
+    """Cut a string column into slices of about 1 MB (one row at least): (first row, row after, words)."""
     if pa.types.is_large_string(column.type):
         offsets = np.frombuffer(column.buffers()[1], dtype=np.int64)
     else:
