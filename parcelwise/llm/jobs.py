@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import decontamination, mixing, near_duplicates, sharding, toxicity
+from parcelwise.llm import decontamination, mixing, near_duplicates, repeated_passages, secrets, sharding, toxicity
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -51,3 +51,13 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity_lexicon(spark, tables_dir), score_column="score")
     return scored.select("doc_id", toxicity.held_out("doc_id").alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words every document keeps once passages that occur earlier are removed, and their hash."""
+    return repeated_passages.remove_repeats(table(spark, tables_dir, "documents"))
+
+
+def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where every document holds credentials, keys or passwords."""
+    return secrets.scan_secrets(table(spark, tables_dir, "documents"))
