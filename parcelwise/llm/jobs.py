@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import decontamination, mixing, near_duplicates, repeated_passages, secrets, sharding, toxicity
+from parcelwise.llm import (decontamination, mixing, near_duplicates, nearest, repeated_passages, secrets, sharding,
+                            toxicity, url_filter)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -61,3 +62,21 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds credentials, keys or passwords."""
     return secrets.scan_secrets(table(spark, tables_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five vectors with the largest inner product with each fiftieth vector."""
+    vectors = nearest.quantized(table(spark, tables_dir, "embeddings"))
+    return nearest.top_k(vectors, vectors.where("id % 50 = 0"), k=5)
+
+
+#: Sections of the web that are known to be wanted or not.
+URL_RULES = [
+    url_filter.Rule("allow", "org"), url_filter.Rule("block", "example.org", "/es/"), url_filter.Rule("block", "example.org", "/en/1"),
+    url_filter.Rule("allow", "com", "/fr/"), url_filter.Rule("block", "com", "/de/"),
+]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rule or by the trees that learn from the rules."""
+    return url_filter.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
