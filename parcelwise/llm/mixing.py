@@ -77,7 +77,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0), m
     keyed = rows.withColumn("key", -F.log(uniform) / weight)
     block = F.floor((1 - F.exp(-F.col("key"))) * KEY_BLOCKS)
     summed = running_sum(keyed, ["source"], ["key", "draw", "id", "size"], "size", block, "earlier")
-    epochs = F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size"))).otherwise(0)
+    epochs = F.coalesce(F.floor(F.try_divide("target", "source_size")), F.lit(0))
     rest = F.floor(F.col("target") - epochs * F.col("source_size"))
     sampled = F.greatest(F.lit(0), F.least(F.col("size"), rest - F.col("earlier")))
     return summed.select(F.col("id").alias(id_column), "size", "source_size", F.col("target").cast("double").alias("target"),
@@ -90,6 +90,6 @@ def repeat_by_mix(docs: DataFrame, id_column: str = "doc_id", **options) -> Data
     A document that the mix takes by less than half is left out. Rows with equal ids are repeated by their mean.
     """
     mixed = mix_sources(docs, id_column=id_column, **options).groupBy(F.col(id_column).alias("_id")).agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_times"))
+        F.round(F.try_divide(F.sum("taken"), F.sum("size"))).cast("int").alias("_times"))
     joined = docs.join(mixed.where("_times > 0"), docs[id_column].eqNullSafe(F.col("_id")))
     return joined.withColumn("_time", F.explode(F.sequence(F.lit(1), F.col("_times")))).select(*[docs[c] for c in docs.columns])

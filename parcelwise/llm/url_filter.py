@@ -49,10 +49,10 @@ def matching_rule(rules: list[Rule], field: str) -> Column:
 
 #: What URLs are grouped by for the shares of blocked URLs.
 GROUPS = {
-    "suffix": F.substring_index("host", ".", -1),
-    "domain": F.substring_index("host", ".", -2),
-    "section": F.regexp_extract("path", "^/[^/]*", 0),
-    "name": F.element_at(F.split(F.substring_index("host", ".", -3), "[.]"), 1),
+    "suffix": "substring_index(host, '.', -1)",
+    "domain": "substring_index(host, '.', -2)",
+    "section": "regexp_extract(path, '^/[^/]*', 0)",
+    "name": "substring_index(substring_index(host, '.', -3), '.', 1)",
 }
 NUMBERS = ("host_length", "path_length", "depth", "labels", "digits", "signs", "parameters", "entropy", "fragment")
 
@@ -71,7 +71,7 @@ def lexical_features(urls: DataFrame, url: str = "url") -> DataFrame:
         "signs": F.length(F.regexp_replace(text, "[a-zA-Z0-9]", "")) / length,
         "parameters": F.coalesce(F.size(F.split(query, "&")), F.lit(0)), "entropy": entropy, "fragment": (F.instr(text, "#") > 0).cast("int"),
     }
-    return urls.withColumns({k: v.cast("double") for k, v in counted.items()} | GROUPS)
+    return urls.withColumns({k: v.cast("double") for k, v in counted.items()} | {k: F.expr(v) for k, v in GROUPS.items()})
 
 
 def judge_urls(pages: DataFrame, rules: list[Rule], sample: int = 20_000, trees: int = 10, depth: int = 3, prior: float = 5.0,
