@@ -154,7 +154,7 @@ def enrich_marketplace_status(spark: SparkSession, tables_dir: str) -> DataFrame
     from parcelwise.plans.decisions import marketplace_facts
     from parcelwise.sources.sales_orders import current_orders
     t = Tables(spark, tables_dir)
-    cur = current_orders(t.sales_orders).select("order_id", "channel_ref")
+    cur = current_orders(t.sales_orders, ["channel_ref"])
     mp = marketplace_facts(t.marketplace_orders, t.shipments)
     j = cur.join(mp, cur["channel_ref"] == mp["mp_ref"], "left")
     return j.select("order_id", "mp_status", F.coalesce("fulfilled", F.lit(False)).alias("fulfilled"), "shipping_id",
@@ -177,12 +177,12 @@ def assemble_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_import(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write assembled orders, rejects, upserts, reservations and notes of one import run."""
+    """Write new orders, rejects, updates of known orders, upserts, reservations, reserved stock and notes of one run."""
     from parcelwise.session import staged_run
     with staged_run(spark):
         out = _import(Tables(spark, tables_dir))
         base = out_dir.rstrip("/")
-        for name in ("orders", "rejects", "upserts", "reservations", "notes"):
+        for name in ("orders", "rejects", "updates", "upserts", "reservations", "reserves", "notes"):
             out[name].write.mode("overwrite").parquet(f"{base}/{name}")
 
 

@@ -15,52 +15,56 @@ from parcelwise.sources.sales_orders import current_orders
 from parcelwise.sources.tables import Tables
 
 
-def _current(t: Tables) -> DataFrame:
-    return current_orders(t.sales_orders)
+#: What routing and carrier rules read of an order.
+ROUTING_COLUMNS = ("team", "carrier", "tracking_ref")
+
+
+def _current(t: Tables, *columns: str) -> DataFrame:
+    return current_orders(t.sales_orders, columns)
 
 
 def marketplace_from_team(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.functions.text import marketplace_from_team as mft
-    return _current(Tables(spark, tables_dir)).select("order_id", mft("team").alias("marketplace"))
+    return _current(Tables(spark, tables_dir), "team").select("order_id", mft("team").alias("marketplace"))
 
 
 def infer_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RT.with_inferred_carrier(_current(Tables(spark, tables_dir))).select(
+    return RT.with_inferred_carrier(_current(Tables(spark, tables_dir), *ROUTING_COLUMNS)).select(
         "order_id", "carrier", "marketplace", "guide", "cleared")
 
 
 def count_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.functions.text import count_labels as cl
-    return _current(Tables(spark, tables_dir)).select("order_id", cl("tracking_ref").alias("n_labels"))
+    return _current(Tables(spark, tables_dir), "tracking_ref").select("order_id", cl("tracking_ref").alias("n_labels"))
 
 
 def parse_tracking_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.functions.text import parse_tracking_carrier as ptc
-    cur = _current(Tables(spark, tables_dir)).where(F.col("tracking_ref").isNotNull())
+    cur = _current(Tables(spark, tables_dir), "tracking_ref").where(F.col("tracking_ref").isNotNull())
     p = ptc("tracking_ref")
     return cur.select("order_id", p.getField("tracking").alias("tracking"), p.getField("carrier_code").alias("carrier_code"))
 
 
 def lookup_label_case(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    inf = RT.with_inferred_carrier(_current(t)).where(~F.col("cleared"))
+    inf = RT.with_inferred_carrier(_current(t, *ROUTING_COLUMNS)).where(~F.col("cleared"))
     return RT.lookup_label_case(inf, t.label_rules).select(
         "order_id", "marketplace", "carrier", "label_case", "label_type", "display")
 
 
 def route_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return RT.route_labels(_current(t), t.label_rules).select("order_id", "route")
+    return RT.route_labels(_current(t, *ROUTING_COLUMNS), t.label_rules).select("order_id", "route")
 
 
 def assign_carrier(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return RT.assign_carrier(_current(t), t.label_rules)
+    return RT.assign_carrier(_current(t, *ROUTING_COLUMNS), t.label_rules)
 
 
 def resolve_picking(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return WH.resolve_picking(_current(t), t.pickings)
+    return WH.resolve_picking(_current(t, "so_name"), t.pickings)
 
 
 def count_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -71,7 +75,7 @@ def count_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
 def purge_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.plans.ledger import retry_queue
     t = Tables(spark, tables_dir)
-    orders = _current(t).join(retry_queue(t.ledger).select("order_id"), "order_id", "left_semi")
+    orders = _current(t, "so_name").join(retry_queue(t.ledger).select("order_id"), "order_id", "left_semi")
     return WH.purge_placeholders(t.attachments, WH.resolve_picking(orders, t.pickings))
 
 

@@ -2,7 +2,9 @@
 
 One sales order per chunk of at most ten marketplace orders of a cart. Its
 lines are the chunk's matched plain lines (net of VAT) and kit components; a
-line whose SKU is unknown rejects the whole sales order.
+line whose SKU is unknown rejects the whole sales order, and so does a member
+that the marketplace never returned. Chunks with a member that the ERP already
+has create nothing; they update that order's tracking or leave it.
 """
 
 from __future__ import annotations
@@ -78,12 +80,14 @@ def import_orders(notifications: DataFrame, marketplace_orders: DataFrame, shipm
     pays = I.summarize_payments(latest)
     methods = I.payment_methods(latest).select("order_id", "tax_code", "method_id")
     head = latest.select(F.col("id").alias("member_order"), F.col("buyer.nickname").alias("buyer"),
-                         F.col("seller.id").alias("seller_account"), "date_created", F.col("shipping.id").alias("_sid"))
+                         F.col("seller.id").alias("seller_account"), "date_created", F.col("shipping.id").alias("_sid"), F.lit(True).alias("_fetched"))
+    known = (I.order_members(sales_orders).join(wanted, F.col("member") == F.col("_id"), "left_semi")
+             .groupBy(F.col("member").alias("member_order")).agg(F.min(F.struct("order_id", "so_name", "state")).alias("_known")))
     ship = shipments.select(F.col("shipping_id").alias("_sid"),
                             format_tracking("tracking_method", "tracking_number").alias("tracking"))
     unknown = resolved.where(~F.col("matched")).select(F.col("order_id").alias("member_order")).distinct()
 
-    m = (chunks.join(head, "member_order", "left").join(ship, "_sid", "left")
+    m = (chunks.join(head, "member_order", "left").join(ship, "_sid", "left").join(known, "member_order", "left")
          .join(flags.withColumnRenamed("order_id", "member_order"), "member_order", "left")
          .join(pays.withColumnRenamed("order_id", "member_order"), "member_order", "left")
          .join(methods.withColumnRenamed("order_id", "member_order"), "member_order", "left")
@@ -105,7 +109,9 @@ def import_orders(notifications: DataFrame, marketplace_orders: DataFrame, shipm
         F.max_by("method_id", last).alias("method_id"),
         F.sum("shipping_cost").alias("shipping_cost"), F.sum("total_paid").alias("total_paid"),
         F.sum("fee").alias("fee"), F.max_by("tracking", last).alias("tracking"),
-        F.bool_or(F.coalesce("_unknown", F.lit(False))).alias("_reject"))
+        F.min("_known").alias("_known"),
+        F.when(F.bool_or(F.col("_fetched").isNull()), "order_not_found")
+        .when(F.bool_or(F.coalesce("_unknown", F.lit(False))), "unknown_sku").alias("_reason"))
     n = F.size("members")
     pack = I.is_cart(F.col("cart")) & (n > 1)
     state_rows = I.assign_state_warehouse(per_chunk.select(
@@ -124,16 +130,21 @@ def import_orders(notifications: DataFrame, marketplace_orders: DataFrame, shipm
         "date_order", "warehouse", "state", "comment", "label_link", "logistic_type", "auto_confirm", "is_kit",
         "kit_detail", "payment_type", "tax_code", "method_id", "shipping_cost", "total_paid",
         F.when(pack, F.lit(0)).otherwise(F.col("fee")).cast("decimal(18,2)").alias("fee"), "tracking",
-        F.coalesce("lines", F.array()).alias("lines"), "_reject")
-    rejects = orders.where("_reject").select(*key, "reference", F.lit("unknown_sku").alias("reason"))
-    good = orders.where(~F.col("_reject")).drop("_reject")
+        F.coalesce("lines", F.array()).alias("lines"), "_known", "_reason")
+    new = orders.where(F.col("_known").isNull())
+    rejects = new.where(F.col("_reason").isNotNull()).select(*key, "reference", F.col("_reason").alias("reason"))
+    good = new.where(F.col("_reason").isNull())
+    update = (F.col("_known.state") != "cancel") & F.col("tracking").isNotNull()
+    updates = orders.where(F.col("_known").isNotNull()).select(
+        *key, "reference", "_known.order_id", "_known.so_name", F.when(update, "update_tracking").otherwise("none").alias("action"),
+        F.when(update, F.col("tracking")).alias("new_tracking"))
     upserts = I.upsert_sales_orders(latest, shipments, sales_orders)
     reservations = I.running_reservations(latest, products)
     notes = good.select("reference", "state", F.explode("members").alias("member")).select(
         "member", F.concat(F.col("reference"), F.when(F.col("state") == "sale", F.lit(" " + C.AUTO_CONFIRM_COMMENT))
                            .otherwise(F.lit(""))).alias("note"))
-    return {"orders": good.select(*SALES_ORDER_FIELDS), "rejects": rejects, "upserts": upserts,
-            "reservations": reservations, "notes": notes, "lines": lines}
+    return {"orders": good.select(*SALES_ORDER_FIELDS), "rejects": rejects, "updates": updates, "upserts": upserts,
+            "reservations": reservations, "reserves": I.closing_reserves(latest, products), "notes": notes, "lines": lines}
 
 
 def resolve_dimensions(df: DataFrame, dims: DataFrame, columns: dict[str, str], default_user: int = 1) -> DataFrame:

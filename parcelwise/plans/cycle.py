@@ -37,8 +37,7 @@ def new_order_decisions(sales_orders: DataFrame, snapshots: DataFrame, ledger: D
     """The dispatch stages of a run and the (materialised) decision for each worklist order."""
     stages = D.dispatch_stages(sales_orders, snapshots, ledger, as_of, since, cutoff_hour)
     worklist = stages["worklist"]
-    wl_orders = current_orders(sales_orders).join(worklist.select("order_id"), "order_id", "left_semi")
-    picks = WH.resolve_picking(wl_orders, pickings)
+    picks = WH.resolve_picking(worklist.select("order_id", "so_name"), pickings)
     decided = durable(DC.decide_new_orders(worklist, marketplace_orders, shipments, label_responses, picks))
     return stages, decided
 
@@ -62,7 +61,7 @@ def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataF
     stages, decided = new_order_decisions(sales_orders, snapshots, ledger, pickings, marketplace_orders, shipments,
                                           label_responses, as_of, since, cutoff_hour)
     worklist = stages["worklist"]
-    current = current_orders(sales_orders)
+    current = current_orders(sales_orders, ["so_name", "tracking_ref"])
     ledger3 = LG.append_ledger(ledger2, DC.new_order_rows(decided, as_of))
 
     obtained_new = decided.where(F.col("decision") == "obtained").select(
@@ -83,7 +82,8 @@ def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataF
     from parcelwise.functions.labels import base64_line
     new_attachments = files.select("order_id", "owner_type", "owner_id", "name", base64_line("zpl").alias("content"))
 
-    marked = decided.where(F.col("decision").isin("mark", "obtained")).select("order_id", "so_name", "tracking_ref")
+    marked = decided.where(F.col("decision").isin("mark", "obtained")).select("order_id", "so_name", "tracking_ref").unionByName(
+        retry_orders.select("order_id", "so_name", "tracking_ref")).dropDuplicates(["order_id"])
     from parcelwise.functions.text import mark_tracking
     order_updates = marked.select("order_id", mark_tracking("tracking_ref", "so_name").alias("tracking_ref"))
 

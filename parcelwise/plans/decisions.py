@@ -17,6 +17,7 @@ from parcelwise import config as C
 from parcelwise.functions.common import null_if_sentinel, ts_lit
 from parcelwise.functions.labels import classify_message, failure_reason
 from parcelwise.operators.latest import latest_per_key
+from parcelwise.session import durable
 from parcelwise.sources.archives import label_answers
 from parcelwise.sources.marketplace import latest_fetch
 
@@ -62,10 +63,14 @@ def reject_reasons(orders: DataFrame, marketplace_orders: DataFrame, ref_col: st
     return j.withColumn("reason", reason)
 
 
-def label_outcomes(label_responses: DataFrame) -> DataFrame:
-    """Newest answer per shipment turned into (message, zpl, status, success)."""
-    newest = latest_per_key(label_responses.select("response_id", "shipping_id", "requested_at", "body"),
-                            ["shipping_id"], ["requested_at", "response_id"])
+def label_outcomes(label_responses: DataFrame, orders: DataFrame) -> DataFrame:
+    """Newest answer per shipment of ``orders`` turned into (message, zpl, status, success).
+
+    Answers about other shipments are dropped before the newest is taken and opened.
+    """
+    wanted = orders.select("shipping_id").where(F.col("shipping_id").isNotNull()).distinct()
+    answers = label_responses.select("response_id", "shipping_id", "requested_at", "body").join(wanted, "shipping_id", "left_semi")
+    newest = latest_per_key(answers, ["shipping_id"], ["requested_at", "response_id"])
     j = label_answers(newest).withColumnRenamed("failures", "_f")
     message = (F.when(F.col("label").isNotNull(), F.lit("Guía obtenida con éxito"))
                .when(F.col("_f").isNotNull(), F.concat(F.lit(C.WARNING_PREFIX + ": "), failure_reason(F.col("_f"))))
@@ -87,9 +92,9 @@ def decide_new_orders(worklist: DataFrame, marketplace_orders: DataFrame, shipme
     message, zpl, picking_id. ``new_status`` NULL with decision 'failed'
     records an unclassified failure, as the ledger does.
     """
-    r = reject_reasons(worklist, marketplace_orders)
+    r = durable(reject_reasons(worklist, marketplace_orders))
     pk = resolved_pickings.select(F.col("order_id").alias("_pk_oid"), "picking_id", F.col("class").alias("pick_class"))
-    lo = label_outcomes(label_responses)
+    lo = label_outcomes(label_responses, r.where(F.col("reason").isNull() & F.col("due")))
     j = (r.join(pk, r["order_id"] == pk["_pk_oid"], "left").drop("_pk_oid")
          .join(lo, "shipping_id", "left"))
     pick = F.coalesce(F.col("pick_class"), F.lit("missing"))
@@ -130,8 +135,8 @@ def decide_retries(queue: DataFrame, marketplace_orders: DataFrame, shipments: D
     card = F.when(F.col("matched_by").isNotNull(), F.col("t_card_name")).otherwise(F.col("card_name"))
     due, _ = due_flag(status, card, cutoff_passed, keywords)
     m = m.withColumn("due", due).withColumn("panel_status", status).withColumn("panel_card", card)
-    r = reject_reasons(m, marketplace_orders, ref_col="marketplace_reference")
-    lo = label_outcomes(label_responses)
+    r = durable(reject_reasons(m, marketplace_orders, ref_col="marketplace_reference"))
+    lo = label_outcomes(label_responses, r.where(F.col("reason").isNull() & F.col("due")))
     j = r.join(lo, "shipping_id", "left")
     obtained = F.coalesce(F.col("obtained"), F.lit(False))
     lstatus = F.col("label_status")

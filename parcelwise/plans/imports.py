@@ -298,7 +298,7 @@ def closing_reserves(latest: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def existing_by_reference(sales_orders: DataFrame) -> DataFrame:
-    cur = current_orders(sales_orders)
+    cur = current_orders(sales_orders, ["so_name", "channel_ref", "state"])
     return first_per_key(cur.select("order_id", "so_name", "channel_ref", "state").where(F.col("channel_ref").isNotNull()),
                          ["channel_ref"], ["order_id"])
 
@@ -328,7 +328,7 @@ def propagate_tracking(upserts: DataFrame, pickings: DataFrame) -> DataFrame:
 
 def order_members(sales_orders: DataFrame) -> DataFrame:
     """(order_id, so_name, state, member): marketplace order ids named by each current order's reference."""
-    cur = current_orders(sales_orders).select("order_id", "so_name", "state", "channel_ref")
+    cur = current_orders(sales_orders, ["so_name", "state", "channel_ref"])
     return (cur.select("order_id", "so_name", "state", F.explode(member_ids("channel_ref")).alias("_m"))
             .select("order_id", "so_name", "state", F.col("_m").try_cast("long").alias("member"))
             .where(F.col("member").isNotNull()).distinct())

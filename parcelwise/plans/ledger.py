@@ -137,14 +137,14 @@ def append_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     """Old rows unchanged plus new attempt rows under fresh ids.
 
     A new row whose (order_id, marketplace_reference) is already logged is
-    skipped, so a repeated run appends nothing twice. New ids are
+    skipped (a missing reference equals a missing one), so a repeated run appends nothing twice. New ids are
     ``max(old id) + 1 + order_id``: distinct (one new row per order), larger
     than every old id for the non-negative ERP order ids, and the same on every
     run. The maximum is a scalar subquery, so no row order or single-partition
     window is involved.
     """
-    logged = ledger.select("order_id", "marketplace_reference").where(F.col("marketplace_reference").isNotNull())
-    fresh = new_rows.join(logged, ["order_id", "marketplace_reference"], "left_anti")
+    logged = ledger.select(F.col("order_id").alias("_oid"), F.col("marketplace_reference").alias("_ref"))
+    fresh = new_rows.join(logged, (F.col("order_id") == F.col("_oid")) & F.col("marketplace_reference").eqNullSafe(F.col("_ref")), "left_anti")
     base = ledger.agg(F.coalesce(F.max("id"), F.lit(-1)).alias("m")).scalar()
     fresh = fresh.withColumn("id", base + F.lit(1) + F.col("order_id"))
     for f in ledger.schema.fields:

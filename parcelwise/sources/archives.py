@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import io
 import zipfile
+import zlib
 from collections.abc import Iterator
 
 import pandas as pd
@@ -27,8 +28,8 @@ def _open_label(body: bytes | None, member: str) -> tuple[str | None, str | None
             if member not in z.namelist():
                 return None, "missing_label"
             return z.read(member).decode("utf-8"), None
-    except (zipfile.BadZipFile, zipfile.LargeZipFile, UnicodeDecodeError, OSError, EOFError, ValueError,
-            NotImplementedError, KeyError):
+    except (zipfile.BadZipFile, zipfile.LargeZipFile, zlib.error, UnicodeDecodeError, OSError, EOFError, ValueError,
+            RuntimeError, KeyError):
         return None, "bad_archive"
 
 

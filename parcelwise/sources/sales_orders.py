@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -11,8 +13,14 @@ from parcelwise.functions.common import null_if_sentinel
 from parcelwise.operators.latest import latest_per_key
 
 
-def current_orders(sales_orders: DataFrame) -> DataFrame:
-    """The newest ``write_date`` version of each order (versions tied on it are exact copies)."""
+def current_orders(sales_orders: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The newest ``write_date`` version of each order (versions tied on it are exact copies).
+
+    ``columns`` names the columns needed besides ``order_id`` and ``write_date``. Spark can't prune columns inside the
+    aggregate, so only those named are read and shuffled.
+    """
+    if columns is not None:
+        sales_orders = sales_orders.select("order_id", "write_date", *columns)
     return latest_per_key(sales_orders, ["order_id"], ["write_date"])
 
 

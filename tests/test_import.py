@@ -1,4 +1,4 @@
-"""Properties of the import run: every cart chunk becomes exactly one sales order or one reject,
+"""Properties of the import run: every cart chunk becomes exactly one new sales order, one update or one reject,
 nested lines belong to their chunk, and line codes match a plain-Python parse."""
 
 import os
@@ -26,11 +26,14 @@ def test_each_chunk_is_one_order_or_one_reject(spark, request, folder):
     for r in imports.chunk_carts(spark, tables).collect():
         chunks.setdefault((r.seller_id, r.cart, r.chunk), []).append(r.member_order)
     orders = out["orders"].collect()
-    rejects = out["rejects"].collect()
-    keys = Counter([(o.seller_id, o.cart, o.chunk) for o in orders] + [(r.seller_id, r.cart, r.chunk) for r in rejects])
+    rejects, updates = out["rejects"].collect(), out["updates"].collect()
+    keys = Counter([(o.seller_id, o.cart, o.chunk) for o in orders] + [(r.seller_id, r.cart, r.chunk) for r in rejects + updates])
     assert set(keys) == set(chunks)
     assert all(n == 1 for n in keys.values())
     assert out["orders"].columns == SALES_ORDER_FIELDS
+    known = {r.mp_order_id for r in imports.find_by_member_order(spark, tables).collect()}
+    assert not known & {m for o in orders for m in o.members}
+    assert all(o.date_order for o in orders)
     for o in orders:
         members = chunks[(o.seller_id, o.cart, o.chunk)]
         assert sorted(o.members) == sorted(members)
@@ -72,6 +75,6 @@ def test_import_round_trip(spark, sf_dir, scratch):
     out_dir = os.path.join(scratch, "import")
     imports.write_import(spark, sf_dir, out_dir)
     want = run(spark, sf_dir)
-    for name in ("orders", "rejects", "notes"):
+    for name in ("orders", "rejects", "updates", "reserves", "notes"):
         back = spark.read.parquet(os.path.join(out_dir, name))
         assert back.count() == want[name].count(), name
