@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -32,7 +32,7 @@ _LAST = (1 << 63) - 1
 
 
 def _settle(hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """For windows of one slice: (routing key, whether an equal window comes before or, for the first, after it).
+    """For windows of one slice: routing key, and 2 for a repeat, 1 for a window that is repeated later, else 0.
 
     The first of equal windows in ``order`` travels under their hash and stands for all. The others are known to be
     repeats; they travel under keys of their own, spread over all tasks.
@@ -57,7 +57,9 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at, hashes = words.windows(ANCHOR)
             rows = np.searchsorted(words.first, at, side="right") - 1
             place = at - words.first[rows]
-            chosen = covered[place % PERIOD] & (np.diff(words.first)[rows] >= WINDOW)
+            fresh = np.zeros(last - first, dtype=bool)  # one of each text, as copies repeat every anchor
+            fresh[np.unique(keys[first:last], return_index=True)[1]] = True
+            chosen = fresh[rows] & covered[place % PERIOD] & (np.diff(words.first)[rows] >= WINDOW)
             hashes, rows, place = hashes[chosen], rows[chosen], place[chosen]
             route, seen = _settle(hashes, np.arange(len(hashes)))
             yield pa.RecordBatch.from_arrays(
@@ -142,16 +144,25 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     short = F.conv(F.substring("node", 1, 15), 16, 10).cast("long")
     anchors = texts.select(short.alias("text_key"), "text").mapInArrow(_anchors, "route long, text_key long, place int, seen byte")
     same = Window.partitionBy("route").orderBy("text_key", "place")
+
+    def differs(step) -> Column:
+        """Whether the row before or after is another place than this one, not this place in a copy of the text."""
+        key, place = step("text_key").over(same), step("place").over(same)
+        return F.coalesce((key != F.col("text_key")) | (place != F.col("place")), F.lit(False))
+
     repeated = anchors.select("text_key", "place", (
-        (F.col("seen") > 0) | F.lag("place").over(same).isNotNull() | F.lead("place").over(same).isNotNull()).alias("repeated"))
+        (F.col("seen") > 0) | differs(F.lag) | differs(F.lead)).alias("repeated"))
     places = repeated.where("repeated").groupBy("text_key").agg(F.collect_list("place").alias("places"))
 
-    firsts = texts.groupBy("node").agg(F.min("id").alias("first_id"))
+    firsts = texts.groupBy("node", "id").agg(F.count("*").alias("n")).groupBy("node").agg(
+        F.min("id").alias("first_id"), F.min_by("n", "id").alias("times"))
     ties = F.row_number().over(Window.partitionBy("first_id").orderBy("node")).alias("tie")
-    firsts = durable(firsts.select("node", "first_id", ties))
+    firsts = durable(firsts.select("node", "first_id", "times", ties))
     work = firsts.withColumn("text_key", short).join(places, "text_key", "left").select(
         F.col("node").alias("own"), "first_id", "tie", "places")
     chosen = texts.join(work.hint("shuffle_hash"), (F.col("id") == F.col("first_id")) & (F.col("node") == F.col("own")))
+    if not firsts.where("times > 1").isEmpty():
+        chosen = chosen.dropDuplicates(["node"])
     extended = durable(chosen.select("id", "tie", "node", "text", "places").mapInArrow(
         _extend, "id long, tie int, node string, n_words long, digest string, text string, starts array<int>, hashes array<long>"))
 
