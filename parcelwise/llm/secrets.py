@@ -10,6 +10,9 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+import string
+from bisect import bisect_right
+from collections.abc import Callable
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -36,19 +39,30 @@ DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[1
 _RANKS = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
 _LONGEST = max(map(len, COMMON_WORDS))
 _NEXT = {a + b for row in KEY_ROWS for a, b in zip(row, row[1:])} | {b + a for row in KEY_ROWS for a, b in zip(row, row[1:])}
-#: Values longer than this are costed by their first characters; they are past any threshold by then.
-COSTED = 64
+_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _run_ends(value: str, joined: Callable[[str], bool]) -> list[int]:
+    """Per character, where the longest run from there ends in which every two neighbours are ``joined``."""
+    ends = list(range(1, len(value) + 1))
+    for i in range(len(value) - 2, -1, -1):
+        if joined(value[i:i + 2]):
+            ends[i] = ends[i + 1]
+    return ends
 
 
 def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty value."""
-    value = value[:COSTED]
-    lower = value.lower()
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty value.
+
+    The time grows with the value's length alone, so long values are costed whole.
+    """
+    lower = value.translate(_LOWER)
     plain = lower.translate(LEET)
     alphabet = sum(n for n, found in ((10, re.search(r"\d", value)), (26, re.search("[a-z]", value)), (26, re.search("[A-Z]", value)),
                                       (33, re.search(r"[^0-9A-Za-z]", value))) if found)
     best = [0.0] + [math.inf] * len(value)
     piece = math.log10(3)
+    repeats, walks = _run_ends(value, lambda pair: pair[0] == pair[1]), _run_ends(lower, _NEXT.__contains__)
     for start in range(len(value)):
         base = best[start] + (piece if start else 0.0)
         best[start + 1] = min(best[start + 1], best[start] + math.log10(max(alphabet, 10)))
@@ -59,11 +73,7 @@ def guess_cost(value: str) -> float:
                 best[end] = min(best[end], base + rank + changed * math.log10(4))
         if date := DATE.match(value, start):
             best[date.end()] = min(best[date.end()], base + math.log10(36500 if date.end() - start > 4 else 200))
-        repeat = walk = start + 1
-        while repeat < len(value) and value[repeat] == value[start]:
-            repeat += 1
-        while walk < len(value) and lower[walk - 1:walk + 1] in _NEXT:
-            walk += 1
+        repeat, walk = repeats[start], walks[start]
         if repeat - start >= 3:
             best[repeat] = min(best[repeat], base + math.log10(alphabet * (repeat - start)))
         if walk - start >= 3:
@@ -78,9 +88,9 @@ def find_secrets(text: str | None, threshold: float = 10.0) -> list[tuple[int, i
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    known = {end for _, end, kind in spans}
+    known = sorted(end for _, end, _ in spans)
     for m in CONTEXT.finditer(text):
-        if not any(m.start(1) < end <= m.end(1) for end in known) and guess_cost(m[1]) >= threshold:
+        if bisect_right(known, m.start(1)) == bisect_right(known, m.end(1)) and guess_cost(m[1]) >= threshold:
             spans.append((m.start(1), m.end(1), "password"))
     return sorted(spans, key=lambda s: (s[0], (*KINDS, "password").index(s[2])))
 

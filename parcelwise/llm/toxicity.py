@@ -83,8 +83,8 @@ class Lexicon:
                 else:
                     best[start] = max(best.get(start, 0.0), weight)
         for low, high in hidden:
-            for start in [s for s in best if low <= s < high]:
-                del best[start]
+            for start in range(low, high):
+                best.pop(start, None)
         words = max(folded.count(" ") - 1, 1)
         return sum(best.values()) / words, math.log1p(len(best))
 
