@@ -65,3 +65,8 @@ def ts_lit(ts: datetime) -> Column:
     """A timestamp literal for a UTC instant, independent of the session and Python time zones."""
     micros = int(as_utc(ts).timestamp() * 1_000_000)
     return F.timestamp_micros(F.lit(micros).cast("long"))
+
+
+def bucket_of(c: str, buckets: int) -> Column:
+    """Stable hash bucket of a key, by which tables with many keys are partitioned."""
+    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")

@@ -88,7 +88,7 @@ def build_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def write_attachments(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     """Write label attachments partitioned by owner."""
-    build_attachments(spark, tables_dir).hint("rebalance", "owner_type").write.mode("overwrite").partitionBy("owner_type").parquet(out_dir)
+    WH.write_attachments(build_attachments(spark, tables_dir), out_dir)
 
 
 def expire_labels(spark: SparkSession, tables_dir: str, as_of: datetime = datetime(2024, 6, 1)) -> DataFrame:

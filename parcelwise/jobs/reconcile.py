@@ -7,6 +7,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwise.config import CUTOFF_HOUR
 from parcelwise.functions.clock import local_day_bounds as _bounds
 from parcelwise.plans import dispatch as D
 from parcelwise.sources.tables import Tables
@@ -244,6 +245,15 @@ def run_reconcile_cycle(spark: SparkSession, tables_dir: str, out_dir: str, as_o
         write_cycle(_cycle(spark, tables_dir, as_of, since, old_mark), out_dir)
 
 
+def run_next_cycle(spark: SparkSession, tables_dir: str, runs_dir: str, as_of: datetime, since: datetime = SINCE) -> int:
+    """Run the cycle that follows the last finished one in ``runs_dir`` and return its number; ``since`` is for the first."""
+    from parcelwise.plans.runs import last_run, write_next_run
+    t, last = Tables(spark, tables_dir), last_run(spark, runs_dir)
+    run = 0 if last is None else last + 1
+    write_next_run(t, t.sales_orders, runs_dir, run, as_of, since)
+    return run
+
+
 def decide_new_orders(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> DataFrame:
     """The new-order decision of each worklist order (reject, defer, skip, mark, obtained or failed)."""
     from parcelwise.plans.cycle import new_order_decisions
@@ -262,7 +272,7 @@ def decide_retries(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF
     _, _, hour = python_local_bounds(as_of)
     today = D.latest_status_in_day(t.status_snapshots, as_of)
     out = DC.decide_retries(LG.retry_queue(t.ledger), t.marketplace_orders, t.shipments, t.label_responses,
-                            today, hour >= 14)
+                            today, hour >= CUTOFF_HOUR)
     return out.select("id", "order_id", "due", "decision", "reason", "new_status", "new_processed", "new_printed",
                       "message")
 

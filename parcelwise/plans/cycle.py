@@ -105,7 +105,7 @@ def write_cycle(outputs: dict[str, DataFrame], out_dir: str) -> None:
     order = ["ledger", "attachments", "purge", "order_updates", "messages", "rejects", "checkpoint"]
     for name in order:
         df = outputs[name]
-        w = df.write.mode("overwrite")
         if name == "attachments":
-            w = w.partitionBy("owner_type")
-        w.parquet(f"{base}/{name}")
+            WH.write_attachments(df, f"{base}/{name}")
+        else:
+            df.write.mode("overwrite").parquet(f"{base}/{name}")

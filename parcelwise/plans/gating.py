@@ -3,7 +3,7 @@
 Carrier labels need the outbound picking's attachment and a picking not yet
 printed; marketplace labels need a known seller, an open marketplace order and
 a shipment that has not left. Within one run only the first request of a
-picking prints, so a label is never printed twice by the same batch.
+picking or shipment prints, so a label is never printed twice by the same batch.
 """
 
 from __future__ import annotations
@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from parcelwise import config as C
 from parcelwise.functions.common import not_true, ts_lit
+from parcelwise.functions.labels import base64_line, stamp_label
 from parcelwise.functions.text import count_labels
 from parcelwise.plans.decisions import marketplace_facts, resolve_sellers
-from parcelwise.plans.printing import stamp_labels
 from parcelwise.plans.routing import route_labels
 from parcelwise.plans.warehouse import resolve_picking
 from parcelwise.session import durable
@@ -64,12 +64,12 @@ def gate_printing(routed: DataFrame, pickings: DataFrame, attachments: DataFrame
     return out.withColumn("printable", F.col("reason").isNull())
 
 
-def first_request_per_picking(gated: DataFrame) -> DataFrame:
-    """Only the first printable request (smallest order id) of each picking prints in one run."""
-    carrier = gated.where(F.col("printable") & F.col("picking_id").isNotNull())
-    firsts = carrier.groupBy("picking_id").agg(F.min("order_id").alias("_first"))
-    j = gated.join(firsts, "picking_id", "left")
-    dup = F.col("printable") & F.col("_first").isNotNull() & (F.col("order_id") != F.col("_first"))
+def first_request_per(key: str, gated: DataFrame, routes: tuple[str, ...] = ("carrier", "marketplace")) -> DataFrame:
+    """Of the printable requests on ``routes`` with an equal ``key``, only the first (smallest order id) prints."""
+    asks = F.col("printable") & F.col("route").isin(*routes)
+    firsts = gated.where(asks & F.col(key).isNotNull()).groupBy(F.col(key).alias("_key")).agg(F.min("order_id").alias("_first"))
+    j = gated.join(firsts, F.col(key) == F.col("_key"), "left")
+    dup = asks & F.col("_first").isNotNull() & (F.col("order_id") != F.col("_first"))
     return j.select(*gated.columns[:-2], F.when(dup, F.lit("printed_in_batch")).otherwise(F.col("reason")).alias("reason"),
                     (F.col("printable") & ~dup).alias("printable")).select(*gated.columns)
 
@@ -83,17 +83,20 @@ def label_manifest(current: DataFrame, label_rules: DataFrame, pickings: DataFra
     written once to the checkpoint folder instead of being recomputed per output.
     """
     routed = route_labels(current, label_rules)
-    gated = first_request_per_picking(gate_printing(routed, pickings, attachments, marketplace_orders, shipments))
+    gated = first_request_per("picking_id", gate_printing(routed, pickings, attachments, marketplace_orders, shipments))
+    gated = first_request_per("shipping_id", gated, ("marketplace",))
     if materialize:
         gated = durable(gated)
     printer_id = (label_rules.where((F.col("kind") == "printer") & (F.col("station") == station))
                   .agg(F.min("ref_id")).scalar())
     ok = gated.where("printable")
-    labels = stamp_labels(extract_label_archives(label_responses))
-    newest = labels.groupBy("shipping_id").agg(F.max_by(F.struct("response_id", "encoded"), F.col("response_id")).alias("_l"))
-    market_jobs = (ok.where(F.col("route") == "marketplace").join(newest, "shipping_id", "inner")
-                   .select("order_id", "so_name", "route", F.col("_l.response_id").alias("source_id"),
-                           F.col("_l.encoded").alias("content")))
+    market = ok.where(F.col("route") == "marketplace").select("order_id", "so_name", "route", "shipping_id")
+    # only archives of shipments that print now are opened
+    labels = extract_label_archives(label_responses.join(market.select("shipping_id"), "shipping_id", "left_semi"))
+    newest = labels.where(F.col("label").isNotNull()).groupBy("shipping_id").agg(
+        F.max("response_id").alias("source_id"), F.max_by("label", "response_id").alias("label"))
+    market_jobs = market.join(newest, "shipping_id").select(
+        "order_id", "so_name", "route", "source_id", base64_line(stamp_label("label", F.coalesce("so_name", F.lit("")), C.LABEL_ANCHOR)).alias("content"))
     carrier_files = attachments.where(F.col("owner_type") == "stock.picking").select(
         F.col("owner_id").alias("picking_id"), F.col("id").alias("source_id"), F.base64("content").alias("_b64"),
         "name")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parcelwise import config as C
 from parcelwise.functions.clock import whole_days_between
-from parcelwise.functions.common import ts_lit
+from parcelwise.functions.common import bucket_of, ts_lit
 from parcelwise.functions.labels import base64_line
 from parcelwise.operators.latest import first_per_key
 
@@ -82,3 +82,9 @@ def plan_pick_validation(pickings: DataFrame) -> DataFrame:
         F.struct(F.lit(1).alias("step"), F.lit("VALPICK").alias("kind"), F.col("valpick.picking_id").alias("picking_id"))))
     return todo.select("origin", F.explode(steps).alias("s")).select("origin", F.col("s.step").cast("int").alias("step"),
                                                                      "s.kind", "s.picking_id")
+
+
+def write_attachments(files: DataFrame, out_dir: str, buckets: int = 64) -> None:
+    """Write attachments partitioned by owner: all files of an owner lie in one of ``buckets`` folders."""
+    (files.withColumn("owner_bucket", bucket_of("owner_id", buckets)).hint("rebalance", "owner_bucket")
+     .write.mode("overwrite").partitionBy("owner_bucket").parquet(out_dir))

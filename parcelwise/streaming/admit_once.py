@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.config import LEDGER_SENTINELS
-from parcelwise.functions.common import null_if_sentinel
+from parcelwise.functions.common import bucket_of, null_if_sentinel
 from parcelwise.operators.latest import first_per_key
 from parcelwise.session import durable, staged_run
-from parcelwise.streaming.common import bucket_of, path_exists, run_available
+from parcelwise.streaming.common import read_state, run_available
 
 COLUMNS = ["order_id", "so_name", "channel_ref", "write_date"]
 BUCKETS = 64
@@ -47,7 +47,7 @@ def start_admit_once(stream: DataFrame, ledger: DataFrame, out_path: str, checkp
     """
     def step(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        admitted = spark.read.parquet(out_path) if path_exists(spark, out_path) else None
+        admitted = read_state(spark, out_path, batch.select(*COLUMNS).schema)
         with staged_run(spark):
             new = durable(admit_batch(batch, admitted, ledger).withColumn("bucket", bucket_of("order_id", BUCKETS)))
             new.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(out_path)
@@ -58,4 +58,4 @@ def start_admit_once(stream: DataFrame, ledger: DataFrame, out_path: str, checkp
 def run_admit_once(spark: SparkSession, stream: DataFrame, ledger: DataFrame, state_dir: str) -> DataFrame:
     out = f"{state_dir}/admitted"
     run_available(start_admit_once(stream, ledger, out, f"{state_dir}/checkpoint"))
-    return spark.read.parquet(out).select(*COLUMNS)
+    return read_state(spark, out, stream.select(*COLUMNS).schema)

@@ -7,9 +7,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelwise.operators.latest import latest_per_key
-from parcelwise.session import checkpoint_dir_of, durable, staged_run
+from parcelwise.session import durable, shared_dir, staged_run
 from parcelwise.sources.tables import SCHEMAS, table_path
 
 
@@ -29,20 +30,19 @@ def is_dir(spark: SparkSession, path: str) -> bool:
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; when none is set, one under the warehouse folder."""
-    folder = checkpoint_dir_of(spark)
-    if not folder:
-        folder = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_parcelwise_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", folder)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
 def new_state_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one streaming run (its checkpoint and output tables)."""
-    return f"{ensure_checkpoint_dir(spark).rstrip('/')}/streams/{job}/{uuid.uuid4().hex}"
+    return f"{shared_dir(spark)}/streams/{job}/{uuid.uuid4().hex}"
+
+
+def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """A table that a stream keeps; empty before the first arrival and after arrivals that left no rows.
+
+    The schema is declared because such a table has no files to take it from.
+    """
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:
@@ -71,25 +71,19 @@ def upsert_latest(batch: DataFrame, out_path: str, keys: Sequence[str], order: S
     reads the files it replaces. Replaying a batch yields the same table.
     """
     spark = batch.sparkSession
-    ensure_checkpoint_dir(spark)
     if not path_exists(spark, out_path):
         # first batch: nothing to merge with, so nothing is read from the target
         first = latest_per_key(batch, [*keys, part_col], order).select(*batch.columns)
         first.hint("rebalance", part_col).write.partitionBy(part_col).parquet(out_path)
         return
     touched = batch.select(part_col).distinct()
-    old = spark.read.parquet(out_path).join(touched, part_col, "left_semi").select(*batch.columns)
+    old = read_state(spark, out_path, batch.schema).join(touched, part_col, "left_semi").select(*batch.columns)
     with staged_run(spark):
         merged = durable(latest_per_key(old.unionByName(batch), [*keys, part_col], order).select(*batch.columns))
         (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(part_col).parquet(out_path))
 
 
-def bucket_of(c: str, buckets: int) -> F.Column:
-    """Stable hash bucket of a key, used to partition keyed state tables."""
-    return F.pmod(F.xxhash64(F.col(c)), F.lit(buckets)).cast("int")
-
-
 def run_available(query_builder) -> None:
     """Start a query with the available-now trigger and wait for it to finish, re-raising its failure."""
     q = query_builder.trigger(availableNow=True).start()

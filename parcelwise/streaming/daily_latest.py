@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from parcelwise import config as C
 from parcelwise.functions.clock import local_day
 from parcelwise.operators.latest import latest_per_key
-from parcelwise.streaming.common import run_available, upsert_latest
+from parcelwise.streaming.common import read_state, run_available, upsert_latest
 
 COLUMNS = ["txn_id", "local_day", "snapshot_id", "status_name", "card_name", "inserted_at"]
 
@@ -42,4 +42,4 @@ def start_daily_latest(stream: DataFrame, out_path: str, checkpoint: str, waterm
 def run_daily_latest(spark: SparkSession, stream: DataFrame, state_dir: str) -> DataFrame:
     out = f"{state_dir}/daily_latest"
     run_available(start_daily_latest(stream, out, f"{state_dir}/checkpoint"))
-    return spark.read.parquet(out).select(*COLUMNS)
+    return read_state(spark, out, daily_rows(stream).schema).select(*COLUMNS)

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise.config import LOOKBACK_DAYS
-from parcelwise.functions.common import ts_lit
+from parcelwise.functions.common import bucket_of, ts_lit
 from parcelwise.operators.latest import latest_per_key
-from parcelwise.streaming.common import bucket_of, run_available, upsert_latest
+from parcelwise.streaming.common import read_state, run_available, upsert_latest
 
 COLUMNS = ["order_id", "so_name", "state", "tracking_ref", "write_date"]
 BUCKETS = 64
@@ -41,4 +41,4 @@ def start_incremental(stream: DataFrame, mark: datetime | None, out_path: str, c
 def run_incremental(spark: SparkSession, stream: DataFrame, mark: datetime | None, state_dir: str) -> DataFrame:
     out = f"{state_dir}/orders"
     run_available(start_incremental(stream, mark, out, f"{state_dir}/checkpoint"))
-    return spark.read.parquet(out).select(*COLUMNS)
+    return read_state(spark, out, stream.select(*COLUMNS).schema)

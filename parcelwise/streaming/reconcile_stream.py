@@ -12,48 +12,35 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from parcelwise.plans.cycle import reconcile_cycle, write_cycle
-from parcelwise.session import staged_run
+from parcelwise.functions.common import bucket_of
+from parcelwise.plans.runs import last_run, run_ledger, write_next_run
 from parcelwise.sources.tables import Tables
-from parcelwise.streaming.common import bucket_of, path_exists, run_available, upsert_latest
+from parcelwise.streaming.common import read_state, run_available, upsert_latest
 
 BUCKETS = 64
 
 
-def _done(state_dir: str, batch_id: int) -> str:
-    return f"{state_dir}/done/batch={batch_id}"
-
-
 def latest_ledger(spark: SparkSession, state_dir: str, initial: DataFrame) -> DataFrame:
     """The ledger written by the newest completed batch, else the landed ledger."""
-    marks = f"{state_dir}/done"
-    if not path_exists(spark, marks):
-        return initial
-    last = spark.read.parquet(marks).agg(F.max("batch_id")).first()[0]
-    return initial if last is None else spark.read.parquet(f"{state_dir}/runs/batch={last}/ledger")
+    last = last_run(spark, state_dir)
+    return initial if last is None else run_ledger(spark, state_dir, last)
 
 
 def start_stream_reconcile(stream: DataFrame, tables: Tables, state_dir: str, as_of: datetime, since: datetime,
                            old_mark: datetime | None):
+    """``since`` and ``old_mark`` hold for the first batch; each later one starts from the mark before it."""
     spark = tables.spark
 
     def step(batch: DataFrame, batch_id: int) -> None:
-        if path_exists(spark, _done(state_dir, batch_id)):
+        last = last_run(spark, state_dir)
+        if last is not None and last >= batch_id:
             return
         orders_path = f"{state_dir}/orders"
         upsert_latest(batch.withColumn("bucket", bucket_of("order_id", BUCKETS)), orders_path, ["order_id"],
                       ["write_date"], "bucket")
-        orders = spark.read.parquet(orders_path).drop("bucket")
-        ledger = latest_ledger(spark, state_dir, tables.ledger)
-        with staged_run(spark):
-            out = reconcile_cycle(orders, tables.status_snapshots, ledger, tables.pickings, tables.attachments,
-                                  tables.label_responses, tables.shipments, tables.marketplace_orders, as_of, since,
-                                  old_mark)
-            write_cycle(out, f"{state_dir}/runs/batch={batch_id}")
-        spark.range(1).select(F.lit(batch_id).cast("long").alias("batch_id")).write.mode("overwrite").parquet(
-            _done(state_dir, batch_id))
+        orders = read_state(spark, orders_path, batch.schema)
+        write_next_run(tables, orders, state_dir, batch_id, as_of, since, old_mark)
 
     return stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{state_dir}/checkpoint")
 

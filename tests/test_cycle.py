@@ -124,3 +124,14 @@ def test_snapshot_history_append_is_idempotent(spark, sf_dir, scratch):
     stored = spark.read.parquet(history)
     assert stored.count() == snaps.count() == stored.select("snapshot_id").distinct().count()
     assert stage_folders(spark) == before
+
+
+def test_next_run_goes_on_from_the_last(spark, sf_dir, scratch):
+    from parcelwise.plans.runs import last_run, run_ledger, run_mark
+    assert last_run(spark, scratch) is None
+    assert [reconcile.run_next_cycle(spark, sf_dir, scratch, AS_OF) for _ in range(2)] == [0, 1]
+    first, second = (run_ledger(spark, scratch, n) for n in range(2))
+    assert run_mark(spark, scratch, 1) >= run_mark(spark, scratch, 0) > SINCE
+    assert first.join(second, "id", "left_anti").isEmpty()
+    since_first = second.join(first, "id", "left_anti").select("order_id")
+    assert since_first.join(first, "order_id", "left_semi").where("order_id IS NOT NULL").isEmpty(), "no order is logged again"

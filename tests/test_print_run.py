@@ -5,6 +5,7 @@ on any data: one decision per order, nothing printed twice in a batch, every
 job backed by a printable order, and pages that match the guide count.
 """
 
+import base64
 import re
 from collections import Counter
 
@@ -51,6 +52,9 @@ def test_label_manifest_prints_each_picking_once(spark, request, folder):
     jobs = out["jobs"].collect()
     assert {j.order_id for j in jobs} <= printable
     assert all(j.content and "\n" not in j.content for j in jobs)
+    market = [j for j in jobs if j.route == "marketplace"]
+    assert len({j.source_id for j in market}) == len(market), "orders that share a shipment print its label once"
+    assert all(f" - {j.title.removeprefix('Etiqueta ')}" in base64.b64decode(j.content).decode() for j in market)
     flagged = {(r.model, r.record_id) for r in out["printed"].collect()}
     assert {("sale.order", j.order_id) for j in jobs} <= flagged
     assert len(flagged) == out["printed"].count()

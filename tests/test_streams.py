@@ -121,3 +121,19 @@ def test_lookback_stream_survives_restart(spark, sf_dir, scratch):
     got = spark.read.parquet(out).select(*INC.COLUMNS)
     want = changed_since_mark(versions, MARK).select(*INC.COLUMNS)
     assert rows(got, INC.COLUMNS) == rows(want, INC.COLUMNS)
+
+
+def test_streams_go_on_after_an_arrival_that_left_nothing(spark, scratch):
+    from parcelwise.sources.tables import LEDGER
+    from parcelwise.streaming import incremental as INC
+    versions = spark.createDataFrame(
+        [{"order_id": 1, "so_name": "S1", "channel_ref": "a", "write_date": datetime(2024, 1, 1)},
+         {"order_id": 2, "so_name": "S2", "channel_ref": "b", "write_date": datetime(2024, 5, 9)}], SCHEMAS["sales_orders"])
+    ledger = spark.createDataFrame([{"id": 1, "marketplace_reference": "a"}], LEDGER)
+    landing = os.path.join(scratch, "landing")
+    for part, want in ((1, []), (2, [2])):
+        land(spark, versions.where(F.col("order_id") == part), landing, part)
+        orders = stream_of(spark, "sales_orders", landing)
+        admitted = AO.run_admit_once(spark, orders, ledger, f"{scratch}/admit")
+        recent = INC.run_incremental(spark, orders, MARK, f"{scratch}/recent")
+        assert [r.order_id for r in admitted.collect()] == want == [r.order_id for r in recent.collect()]
