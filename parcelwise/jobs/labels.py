@@ -17,6 +17,8 @@ from parcelwise.sources.tables import Tables
 
 #: What routing and carrier rules read of an order.
 ROUTING_COLUMNS = ("team", "carrier", "tracking_ref")
+#: What print requests need as well.
+PRINT_COLUMNS = (*ROUTING_COLUMNS, "so_name", "seller_id", "channel_ref")
 
 
 def _current(t: Tables, *columns: str) -> DataFrame:
@@ -82,7 +84,7 @@ def purge_placeholders(spark: SparkSession, tables_dir: str) -> DataFrame:
 def build_attachments(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     led = t.ledger.where((F.trim("status") == "guide_obtained") & F.col("zpl").isNotNull())
-    orders = _current(t).join(led.select("order_id"), "order_id", "left_semi")
+    orders = _current(t, "so_name").join(led.select("order_id"), "order_id", "left_semi")
     return WH.build_attachments(led, WH.resolve_picking(orders, t.pickings))
 
 
@@ -125,14 +127,14 @@ def write_print_jobs(spark: SparkSession, tables_dir: str, out_dir: str, station
 
 def format_label_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.functions.clock import label_date
-    return _current(Tables(spark, tables_dir)).select("order_id", label_date("create_date").alias("label_date"))
+    return _current(Tables(spark, tables_dir), "create_date").select("order_id", label_date("create_date").alias("label_date"))
 
 
 def gate_printing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each current order may be printed now, with a reason code when not."""
     from parcelwise.plans.gating import gate_printing as gate
     t = Tables(spark, tables_dir)
-    routed = RT.route_labels(_current(t), t.label_rules)
+    routed = RT.route_labels(_current(t, *PRINT_COLUMNS), t.label_rules)
     return gate(routed, t.pickings, t.attachments, t.marketplace_orders, t.shipments).select(
         "order_id", "route", "printable", "reason", "picking_id", "shipping_id")
 
@@ -140,7 +142,7 @@ def gate_printing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def _manifest(spark: SparkSession, tables_dir: str, station: str, as_of: datetime, materialize: bool = False):
     from parcelwise.plans.gating import label_manifest as lm
     t = Tables(spark, tables_dir)
-    return lm(_current(t), t.label_rules, t.pickings, t.attachments, t.marketplace_orders, t.shipments,
+    return lm(_current(t, *PRINT_COLUMNS), t.label_rules, t.pickings, t.attachments, t.marketplace_orders, t.shipments,
               t.label_responses, station, as_of, materialize)
 
 
@@ -167,7 +169,7 @@ def mark_printed(spark: SparkSession, tables_dir: str, as_of: datetime = datetim
     from parcelwise.plans.gating import mark_printed as mp
     t = Tables(spark, tables_dir)
     confirmed = t.pickings.where(F.col("name").contains("OUT") & F.coalesce("marketplace_label_printed", F.lit(False)))
-    cur = _current(t).select("order_id", "so_name")
+    cur = _current(t, "so_name")
     accepted = confirmed.join(cur, confirmed["origin"] == cur["so_name"]).select("order_id", "picking_id")
     return mp(accepted, as_of)
 
@@ -179,7 +181,7 @@ def render_outbound_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.plans.printing import render_outbound_labels as render
     from parcelwise.sources.marketplace import latest_fetch, order_lines
     t = Tables(spark, tables_dir)
-    cur = _current(t)
+    cur = _current(t, "so_name", "channel_ref", "tracking_ref", "create_date")
     orders = cur.select("order_id", "so_name", cl("tracking_ref").alias("n_labels"), label_date("create_date").alias("label_date"))
     lines = order_lines(latest_fetch(t.marketplace_orders, ["order_items"])).select(F.col("order_id").cast("string").alias("_ref"), "position", "sku")
     skus = cur.select("order_id", "channel_ref").join(lines, F.col("channel_ref") == F.col("_ref")).select("order_id", "position", "sku")
@@ -190,5 +192,5 @@ def repair_by_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Carrier updates for orders whose ledger carrier disagrees with their tracking."""
     from parcelwise.plans.repair import carrier_mismatches, repair_by_names as repair
     t = Tables(spark, tables_dir)
-    cur = _current(t)
+    cur = _current(t, *ROUTING_COLUMNS, "so_name")
     return repair(t.ledger, cur, carrier_mismatches(t.ledger, cur, t.label_rules), t.label_rules)

@@ -74,7 +74,7 @@ def test_render_outbound_labels_pages_follow_guides(spark, request, folder):
     n_labels = current_order_ids(spark, tables)
     names = {r.order_id: r.so_name for r in
              labels.format_label_date(spark, tables).join(
-                 labels._current(labels.Tables(spark, tables)).select("order_id", "so_name"), "order_id").collect()}
+                 labels._current(labels.Tables(spark, tables), "so_name").select("order_id", "so_name"), "order_id").collect()}
     pages = labels.render_outbound_labels(spark, tables).collect()
     per_order = Counter(p.order_id for p in pages)
     assert per_order == Counter({o: max(n, 1) for o, n in n_labels.items()})
