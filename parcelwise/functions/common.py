@@ -27,6 +27,11 @@ def blank_to_null(c: Column | str) -> Column:
     return F.when(t == "", F.lit(None).cast("string")).otherwise(t)
 
 
+def trim_space(c: Column | str) -> Column:
+    """Text without surrounding white space of any kind (blanks, tabs, line breaks)."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")
+
+
 def has_text(c: Column | str) -> Column:
     """Non-NULL and non-empty after trimming (never NULL itself)."""
     c = col(c)

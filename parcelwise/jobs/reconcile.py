@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql import functions as F
 from parcelwise.config import CUTOFF_HOUR
 from parcelwise.functions.clock import local_day_bounds as _bounds
 from parcelwise.plans import dispatch as D
+from parcelwise.plans import profiles as P
+from parcelwise.session import durable, shared_dir, staged_run
 from parcelwise.sources.tables import Tables
 
 AS_OF = datetime(2024, 5, 15, 21, 0, 0)
@@ -240,7 +243,6 @@ def run_reconcile_cycle(spark: SparkSession, tables_dir: str, out_dir: str, as_o
                         since: datetime = SINCE, old_mark: datetime | None = datetime(2024, 5, 10)) -> None:
     """Run one cycle and write its tables (ledger, attachments, purge list, updates, messages, rejects, mark)."""
     from parcelwise.plans.cycle import write_cycle
-    from parcelwise.session import staged_run
     with staged_run(spark):
         write_cycle(_cycle(spark, tables_dir, as_of, since, old_mark), out_dir)
 
@@ -254,6 +256,62 @@ def run_next_cycle(spark: SparkSession, tables_dir: str, runs_dir: str, as_of: d
     return run
 
 
+RUN_TIMES = (datetime(2024, 5, 13, 21), datetime(2024, 5, 14, 21), datetime(2024, 5, 15, 21))
+
+
+def continued_label_runs(spark: SparkSession, tables_dir: str, run_times: tuple[datetime, ...] = RUN_TIMES,
+                         first_mark: datetime = datetime(2024, 5, 10), runs_dir: str | None = None) -> DataFrame:
+    """Orders listed by label runs in a row, each going on from the mark and the ledger of the one before.
+
+    ``runs_dir`` keeps both; a call with the folder of an earlier one doesn't repeat its finished runs.
+    """
+    from parcelwise.plans.runs import listed_orders, run_listing
+    folder = runs_dir or f"{shared_dir(spark)}/label-runs/{uuid.uuid4().hex}"
+    for run, as_of in enumerate(run_times):
+        run_listing(Tables(spark, tables_dir), folder, run, as_of, first_mark)
+    return listed_orders(spark, folder)
+
+
+def _locked(t: Tables, as_of: datetime, since: datetime) -> DataFrame:
+    return P.label_locked_orders(t.sales_orders, t.status_snapshots, t.ledger, t.marketplace_orders, t.attachments,
+                                 t.label_responses, as_of, since)
+
+
+def label_locked_orders(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> DataFrame:
+    """Outcome of the label run over locked orders, which carry their labels themselves."""
+    return _locked(Tables(spark, tables_dir), as_of, since).select("order_id", "outcome", "response_id", "new_tracking", "new_carrier")
+
+
+EARLY_CARDS = ("Colecta | Mañana",)
+
+
+def _early(t: Tables, as_of: datetime, since: datetime, cards: tuple[str, ...]) -> DataFrame:
+    return P.label_tomorrow_early(t.sales_orders, t.status_snapshots, t.ledger, t.marketplace_orders, t.pickings,
+                                  t.label_responses, as_of, since, cards)
+
+
+def label_tomorrow_early(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE,
+                         cards: tuple[str, ...] = EARLY_CARDS) -> DataFrame:
+    """Outcome of the manual run that gets tomorrow's labels for chosen panel cards."""
+    return _early(Tables(spark, tables_dir), as_of, since, cards).select(
+        "order_id", "card_name", "outcome", "new_tracking", "new_carrier")
+
+
+def run_locked_orders(spark: SparkSession, tables_dir: str, out_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> None:
+    """Run the label run over locked orders and write its files, ledger and order updates."""
+    t = Tables(spark, tables_dir)
+    with staged_run(spark):
+        P.write_label_run(durable(_locked(t, as_of, since)), t.ledger, as_of, out_dir)
+
+
+def run_tomorrow_early(spark: SparkSession, tables_dir: str, out_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE,
+                       cards: tuple[str, ...] = EARLY_CARDS) -> None:
+    """Run the manual label run and write its files, ledger and order updates."""
+    t = Tables(spark, tables_dir)
+    with staged_run(spark):
+        P.write_label_run(durable(_early(t, as_of, since, cards)), t.ledger, as_of, out_dir)
+
+
 def decide_new_orders(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> DataFrame:
     """The new-order decision of each worklist order (reject, defer, skip, mark, obtained or failed)."""
     from parcelwise.plans.cycle import new_order_decisions

@@ -76,7 +76,7 @@ def label_outcomes(label_responses: DataFrame, orders: DataFrame) -> DataFrame:
                .when(F.col("_f").isNotNull(), F.concat(F.lit(C.WARNING_PREFIX + ": "), failure_reason(F.col("_f"))))
                .otherwise(F.concat(F.lit("Error: "), F.col("error"))))
     c = classify_message(message)
-    return j.select("shipping_id", message.alias("message"), F.col("label").alias("label_zpl"),
+    return j.select("shipping_id", "response_id", message.alias("message"), F.col("label").alias("label_zpl"),
                     c.getField("status").alias("label_status"),
                     (F.col("label").isNotNull() & c.getField("success")).alias("obtained"))
 

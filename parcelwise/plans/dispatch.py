@@ -23,8 +23,11 @@ from parcelwise.sources.sales_orders import changed_since, current_orders
 
 
 def eligible_filter(since: datetime, team: str = C.MARKETPLACE_TEAM, modes: Sequence[str] = C.PICKUP_MODES,
-                    marker: str = C.HANDLED_MARKER, state: str = "done") -> Column:
-    """The ERP search domain of the label run as one predicate (NULL team or tracking fails)."""
+                    marker: str = C.HANDLED_MARKER, state: str = "done", locked: bool = False) -> Column:
+    """The ERP search domain of the label run as one predicate (NULL team or tracking fails).
+
+    ``locked`` keeps only locked orders, as ERP versions need that lock orders instead of marking them done.
+    """
     tracking = F.lower(F.col("tracking_ref"))
     return (
         (F.lower(F.trim(F.col("team"))) == team)
@@ -32,6 +35,7 @@ def eligible_filter(since: datetime, team: str = C.MARKETPLACE_TEAM, modes: Sequ
         & ~F.coalesce(F.col("tracking_ref").contains(marker), F.lit(True))
         & (F.col("write_date") >= ts_lit(since))
         & (F.col("state") == state)
+        & (F.col("locked") if locked else F.lit(True))
         & F.col("effective_date").isNull()
     )
 
@@ -47,7 +51,8 @@ def eligible_orders(sales_orders: DataFrame, since: datetime, **rules) -> DataFr
     The newest version is taken first, then filtered, so an order whose latest
     version left the domain is not revived by an older one.
     """
-    cur = current_orders(changed_since(sales_orders.select(*RUN_COLUMNS), ts_lit(since)))
+    columns = [*RUN_COLUMNS, "locked"] if rules.get("locked") else RUN_COLUMNS
+    cur = current_orders(changed_since(sales_orders.select(*columns), ts_lit(since)))
     return (cur.where(eligible_filter(since, **rules))
             .withColumn("pack_id", null_if_sentinel("pack_id")))
 
@@ -138,9 +143,9 @@ WORKLIST_COLUMNS = ["order_id", "so_name", "channel_ref", "pack_id", "matched_by
 
 def dispatch_stages(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame, as_of: datetime,
                     since: datetime, cutoff_hour: int = C.CUTOFF_HOUR,
-                    keywords: Sequence[str] = C.DUE_KEYWORDS) -> dict[str, DataFrame]:
-    """Every intermediate of the dispatch run, for reports and later stages."""
-    eligible = eligible_orders(sales_orders, since)
+                    keywords: Sequence[str] = C.DUE_KEYWORDS, **rules) -> dict[str, DataFrame]:
+    """Every intermediate of the dispatch run, for reports and later stages; ``rules`` go to ``eligible_filter``."""
+    eligible = eligible_orders(sales_orders, since, **rules)
     latest = latest_status_in_day(snapshots, as_of)
     matched = match_by_order_or_pack(eligible, latest)
     remaining = exclude_logged(matched, ledger)

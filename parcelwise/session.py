@@ -62,6 +62,17 @@ def shared_dir(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
+def file_system(spark: SparkSession, path: str):
+    """The file system of ``path``, with ``path`` in its own terms."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    fs, p = file_system(spark, path)
+    return fs.exists(p)
+
+
 def durable(df: DataFrame) -> DataFrame:
     """Write ``df`` as Parquet under the session's checkpoint folder and return it read back.
 
@@ -94,8 +105,6 @@ def staged_run(spark: SparkSession):
         yield
     finally:
         _runs.open = stack
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
         for path in made:
-            p = jvm.org.apache.hadoop.fs.Path(path)
-            p.getFileSystem(conf).delete(p, True)
+            fs, p = file_system(spark, path)
+            fs.delete(p, True)

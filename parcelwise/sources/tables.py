@@ -95,6 +95,10 @@ LABEL_RULES = _schema(
     ("station", S), ("ref_id", L),
 )
 
+INCOMING_NOTIFICATIONS = _schema(("notification_id", L), ("seller_id", S), ("order_id", S), ("received_at", TS))
+
+MARKETPLACE_ANSWERS = _schema(("answer_id", L), ("kind", S), ("received_at", TS), ("http_status", I), ("body", S))
+
 SCHEMAS: dict[str, T.StructType] = {
     "sales_orders": SALES_ORDERS,
     "status_snapshots": STATUS_SNAPSHOTS,
@@ -108,6 +112,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "run_logs": RUN_LOGS,
     "products": PRODUCTS,
     "label_rules": LABEL_RULES,
+    "incoming_notifications": INCOMING_NOTIFICATIONS,
+    "marketplace_answers": MARKETPLACE_ANSWERS,
 }
 
 

@@ -9,23 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelwise.operators.latest import latest_per_key
-from parcelwise.session import durable, shared_dir, staged_run
+from parcelwise.session import durable, file_system, path_exists, shared_dir, staged_run
 from parcelwise.sources.tables import SCHEMAS, table_path
 
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
-
-
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return fs.exists(p)
-
-
 def is_dir(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
+    fs, p = file_system(spark, path)
     return fs.exists(p) and fs.getFileStatus(p).isDirectory()
 
 
@@ -34,14 +23,15 @@ def new_state_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_dir(spark)}/streams/{job}/{uuid.uuid4().hex}"
 
 
-def read_state(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_state(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A table that a stream keeps; empty before the first arrival and after arrivals that left no rows.
 
     The schema is declared because such a table has no files to take it from.
     """
+    empty = spark.createDataFrame([], schema)
     if not path_exists(spark, path):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+        return empty
+    return spark.read.schema(schema).parquet(path).select(*empty.columns)
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int | None = None) -> DataFrame:

@@ -10,7 +10,8 @@ import os
 import duckdb
 
 TABLES = ["sales_orders", "status_snapshots", "ledger", "pickings", "attachments", "marketplace_orders",
-          "shipments", "label_responses", "notifications", "run_logs", "products", "label_rules"]
+          "shipments", "label_responses", "notifications", "run_logs", "products", "label_rules", "incoming_notifications",
+          "marketplace_answers"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

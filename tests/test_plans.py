@@ -11,12 +11,12 @@ import inspect
 
 import pytest
 
-from parcelwise.jobs import imports, labels, logs, reconcile
+from parcelwise.jobs import imports, labels, logs, reconcile, reports
 
-MODULES = (reconcile, imports, labels, logs)
+MODULES = (reconcile, imports, labels, logs, reports)
 # jobs whose plans open label archives in Python
 ARCHIVE_READERS = {"extract_label_archives", "stamp_and_encode_labels", "build_print_jobs", "decide_new_orders",
-                   "decide_retries", "reconcile_cycle", "label_manifest"}
+                   "decide_retries", "reconcile_cycle", "label_manifest", "label_locked_orders", "label_tomorrow_early"}
 # jobs whose single-partition step sees bounded input
 BOUNDED_SINGLE_PARTITION = {"oldest_pending", "newest_first_log"}
 

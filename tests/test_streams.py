@@ -137,3 +137,35 @@ def test_streams_go_on_after_an_arrival_that_left_nothing(spark, scratch):
         admitted = AO.run_admit_once(spark, orders, ledger, f"{scratch}/admit")
         recent = INC.run_incremental(spark, orders, MARK, f"{scratch}/recent")
         assert [r.order_id for r in admitted.collect()] == want == [r.order_id for r in recent.collect()]
+
+
+def test_import_takes_each_order_once_across_restarts(spark, scratch):
+    """Made-up notifications: a cart told by one order, an order told twice, one without an answer, and no order id."""
+    from parcelwise.sources import tables as T
+    from parcelwise.streaming.import_stream import run_import
+
+    def rows(schema, *records):
+        return spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in records], schema)
+
+    item = lambda sku: [((None, "x", sku, None, None), 2, 1.25)]
+    orders = rows(T.MARKETPLACE_ORDERS, {"id": 1, "pack_id": 9, "status": "paid", "shipping": (5,), "order_items": item("A")},
+                  {"id": 2, "pack_id": 9, "status": "paid", "shipping": (5,), "order_items": item("A")},
+                  {"id": 3, "status": "paid", "shipping": (6,), "order_items": item("A")},
+                  {"id": 4, "status": "paid", "shipping": (7,), "order_items": item("B")})
+    ships = spark.createDataFrame([(5, "n", "m", [1, 2]), (6, "n", "m", [3])],
+                                  "shipping_id long, tracking_number string, tracking_method string, order_ids array<long>")
+    known = rows(T.SALES_ORDERS, {"order_id": 1, "so_name": "SO1", "channel_ref": "pack:3,33", "write_date": datetime(2024, 5, 1)})
+    products = rows(T.PRODUCTS, {"product_id": 1, "sku": "A", "name": "a", "list_price": 1.0, "gross_price": 1.0})
+
+    def arrive(*ids):
+        rows(T.INCOMING_NOTIFICATIONS, *[{"notification_id": i, "order_id": o} for i, o in enumerate(ids)]).write.mode("append").parquet(f"{scratch}/in")
+        stream = spark.readStream.schema(T.INCOMING_NOTIFICATIONS).parquet(f"{scratch}/in")
+        out = run_import(spark, stream, orders, ships, known, products, f"{scratch}/state").collect()
+        return {r.mp_order_id: (r.action, r.tracking, r.reference, None if r.amount is None else float(r.amount)) for r in out}, len(out)
+
+    cart = {1: ("create", None, "pack:1,2", 2.5), 2: ("create", None, "pack:1,2", 2.5)}
+    assert arrive("1 ", "1", "claim-3", None) == (cart, 2)
+    rest = {3: ("update_tracking", "m/n", None, 2.5), 4: ("rejected", None, None, None), 8: ("rejected", None, None, None)}
+    assert arrive("2", "3", "4", "8") == (cart | rest, 5)
+    reserved = spark.read.parquet(f"{scratch}/state/reserved").groupBy("product_id").sum("quantity").collect()
+    assert [tuple(r) for r in reserved] == [(1, 4)]
