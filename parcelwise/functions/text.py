@@ -76,6 +76,14 @@ def mark_tracking(tracking: Column | str, so_name: Column | str, marker: str = H
         F.concat(F.coalesce(t, F.lit("")), F.lit(marker), col(so_name)))
 
 
+INTERNAL_CARRIER = "Logistica interna"
+
+
+def flex_carrier(tracking: Column | str) -> Column:
+    """The carrier of an order whose label was obtained: our own for Flex deliveries, else NULL (unchanged)."""
+    return F.when(F.coalesce(col(tracking).contains("Flex"), F.lit(False)), INTERNAL_CARRIER)
+
+
 def format_tracking(method: Column | str, number: Column | str) -> Column:
     """'method/number' with missing parts as empty text; both missing gives '/'."""
     return F.concat(F.coalesce(col(method), F.lit("")), F.lit("/"), F.coalesce(col(number), F.lit("")))

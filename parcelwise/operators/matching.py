@@ -8,10 +8,18 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def spread_nulls(key: str, columns: Sequence[str]) -> Column:
+    """The text column ``key`` for an outer or anti join: NULL matches nothing, but all NULLs would meet in one task.
+
+    Each such row gets a text of its own instead, made from a hash of its ``columns``, that no key equals.
+    """
+    return F.coalesce(F.col(key), F.concat(F.lit("\x00"), F.xxhash64(*columns).cast("string")))
+
+
 def fallback_match(left: DataFrame, right: DataFrame, right_key: str,
                    attempts: Sequence[tuple[str, str]], how: str = "inner",
                    label_col: str = "matched_by", prefix: str = "m_") -> DataFrame:
@@ -28,7 +36,7 @@ def fallback_match(left: DataFrame, right: DataFrame, right_key: str,
     found = []
     for i, (label, lcol) in enumerate(attempts):
         # the same lookup frame on every attempt, renamed after the join, so Spark reuses one exchange
-        out = out.join(packed, F.col(lcol) == F.col("_key"), "left").drop("_key").withColumnRenamed("_row", f"_row{i}")
+        out = out.join(packed, spread_nulls(lcol, left.columns) == F.col("_key"), "left").drop("_key").withColumnRenamed("_row", f"_row{i}")
         found.append((label, f"_row{i}"))
     label = F.lit(None).cast("string")
     row = F.lit(None).cast(packed.schema["_row"].dataType)
@@ -50,7 +58,7 @@ def anti_join_any(left: DataFrame, keys: DataFrame, key_col: str, left_cols: Seq
     k = keys.select(F.col(key_col).alias("_key")).where(F.col("_key").isNotNull()).distinct()
     out = left
     for c in left_cols:
-        out = out.join(k, out[c] == k["_key"], "left_anti")
+        out = out.join(k, spread_nulls(c, left.columns) == F.col("_key"), "left_anti")
     return out
 
 

@@ -82,10 +82,12 @@ def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataF
     from parcelwise.functions.labels import base64_line
     new_attachments = files.select("order_id", "owner_type", "owner_id", "name", base64_line("zpl").alias("content"))
 
-    marked = decided.where(F.col("decision").isin("mark", "obtained")).select("order_id", "so_name", "tracking_ref").unionByName(
-        retry_orders.select("order_id", "so_name", "tracking_ref")).dropDuplicates(["order_id"])
-    from parcelwise.functions.text import mark_tracking
-    order_updates = marked.select("order_id", mark_tracking("tracking_ref", "so_name").alias("tracking_ref"))
+    fields = ["order_id", "so_name", "tracking_ref", "_obtained"]
+    marked = (decided.where(F.col("decision").isin("mark", "obtained")).withColumn("_obtained", F.col("decision") == "obtained").select(*fields)
+              .unionByName(retry_orders.withColumn("_obtained", F.lit(True)).select(*fields)).dropDuplicates(["order_id"]))
+    from parcelwise.functions.text import flex_carrier, mark_tracking
+    order_updates = marked.select("order_id", mark_tracking("tracking_ref", "so_name").alias("tracking_ref"),
+                                  F.when(F.col("_obtained"), flex_carrier("tracking_ref")).alias("carrier"))
 
     messages = LG.audit_messages(ledger3.join(
         obtained_new.select("order_id").unionByName(obtained_retry.select("order_id")), "order_id", "left_semi"))

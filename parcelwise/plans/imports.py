@@ -17,6 +17,7 @@ from parcelwise.functions.payments import map_payment_method
 from parcelwise.functions.text import format_tracking, member_ids
 from parcelwise.operators import prefix
 from parcelwise.operators.latest import first_per_key
+from parcelwise.operators.matching import spread_nulls
 from parcelwise.sources.marketplace import latest_fetch, load_marketplace_orders
 from parcelwise.sources.sales_orders import current_orders
 
@@ -132,7 +133,7 @@ def resolve_products(lines: DataFrame, products: DataFrame) -> DataFrame:
                        F.col("stock_supplier")).alias("p_net_stock"),
         F.col("stock_real").alias("p_stock_real"), F.col("stock_reserved").alias("p_stock_reserved"),
         F.col("stock_supplier").alias("p_stock_supplier"), F.col("category").alias("p_category"))
-    j = lines.join(cat, "sku", "left")
+    j = lines.join(cat.withColumnRenamed("sku", "_sku"), spread_nulls("sku", lines.columns) == F.col("_sku"), "left").drop("_sku")
     return j.withColumn("matched", F.col("product_id").isNotNull())
 
 

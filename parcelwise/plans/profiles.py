@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from parcelwise import config as C
 from parcelwise.functions.common import ts_lit
 from parcelwise.functions.labels import base64_line
+from parcelwise.functions.text import flex_carrier
 from parcelwise.plans import decisions as DC
 from parcelwise.plans import dispatch as D
 from parcelwise.plans import warehouse as WH
@@ -22,7 +23,6 @@ from parcelwise.plans.ledger import append_ledger
 from parcelwise.session import durable
 
 STILL_TO_PRINT = "Etiquetas por imprimir"
-INTERNAL_CARRIER = "Logistica interna"
 
 
 def _decide(orders: DataFrame, stopped: Column, label_responses: DataFrame) -> DataFrame:
@@ -37,12 +37,11 @@ def _decide(orders: DataFrame, stopped: Column, label_responses: DataFrame) -> D
     j = facts.join(answers, "shipping_id", "left")
     outcome = F.coalesce("_stopped", F.when(F.col("_zpl").isNotNull(), "obtained").otherwise("failed"))
     handled = outcome.isin("obtained", "has_label")
-    flex = F.coalesce(F.col("tracking_ref").contains("Flex"), F.lit(False))
     return j.select(
         *[c for c in orders.columns], outcome.alias("outcome"), F.when(F.col("_stopped").isNull(), F.col("_answer")).alias("response_id"),
         F.when(outcome == "obtained", F.col("_zpl")).alias("zpl"), F.when(outcome == "failed", F.col("_message")).alias("failure_reason"),
         F.when(handled, F.concat("tracking_ref", F.lit(C.HANDLED_MARKER), "so_name")).alias("new_tracking"),
-        F.when((outcome == "obtained") & flex, INTERNAL_CARRIER).alias("new_carrier"))
+        F.when(outcome == "obtained", flex_carrier("tracking_ref")).alias("new_carrier"))
 
 
 def label_locked_orders(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame, marketplace_orders: DataFrame,

@@ -1,55 +1,131 @@
-"""Label lifecycle per transaction: deferred, pending and terminal phases, with expiry of old deferrals.
+"""Label lifecycle per order: deferred, pending, terminal, and expired when a deferral lasts too long.
 
-The keyed state is the per-(transaction, local day) latest status table kept
-by the daily-latest stream; phases and their transitions are derived from it.
-Each transaction contributes at most one row per day, so the per-key window
-stays small even for a transaction that dominates the raw snapshots.
+Panel snapshots and ledger entries arrive as streams and move an order's phase, which is kept as keyed state. Two
+changes need no arrival about the order: one whose card says that it ships tomorrow is released at the cut-off hour,
+and a deferral expires after a fixed time. Both are event-time timers, so they fire once the streams have passed their
+time. Every change of phase is written once, across restarts.
 """
 
 from __future__ import annotations
 
-from datetime import datetime
+from collections.abc import Iterator
+from datetime import timedelta
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from parcelwise import config as C
-from parcelwise.functions.clock import HOUR_US, DAY_US, day_start_utc
-from parcelwise.functions.common import contains_any, ts_lit
+from parcelwise.functions.clock import DAY_US, HOUR_US
+from parcelwise.functions.common import contains_any, null_if_sentinel
+from parcelwise.sources.sales_orders import current_orders
+from parcelwise.streaming.common import read_state, run_available
 
 TERMINAL_STATUSES = ("En camino", "Finalizadas")
+LEDGER_PHASES = {C.NOT_FOR_TODAY: "deferred", C.PENDING: "pending", C.GUIDE_OBTAINED: "terminal", C.PICKED_UP: "terminal",
+                 C.SHIPPED: "terminal", C.DELIVERED: "terminal", C.CANCELLED: "terminal"}
+CHANGES = "order_id long, phase string, at timestamp"
+NEVER = np.iinfo(np.int64).max
 
 
-def phase_of(status: F.Column, card: F.Column, inserted_at: F.Column, cutoff_hour: int = C.CUTOFF_HOUR,
-             keywords=C.DUE_KEYWORDS, offset_hours: int = C.LOCAL_OFFSET_HOURS) -> F.Column:
-    st = F.trim(status)
-    local_hour = F.floor(F.pmod(F.unix_micros(inserted_at) + F.lit(offset_hours * HOUR_US), F.lit(DAY_US))
-                         / F.lit(HOUR_US))
-    released = contains_any(card, keywords) & (local_hour >= cutoff_hour)
-    return (F.when(st == C.SHIP_TODAY, "pending")
-            .when((st == C.COMING_DAYS) & released, "pending")
-            .when(st == C.COMING_DAYS, "deferred")
-            .when(st.isin(*TERMINAL_STATUSES), "terminal"))
-
-
-def lifecycle(daily: DataFrame, as_of: datetime, expiry_days: int = C.REFRESH_HORIZON_DAYS) -> DataFrame:
-    """Phase transitions per transaction from its daily latest statuses, plus expiry rows.
-
-    Columns: txn_id, local_day, phase, snapshot_id, at. A deferral whose day
-    started ``expiry_days`` or more before ``as_of`` with no later phase
-    yields an 'expired' row at that horizon.
-    """
-    p = daily.select("txn_id", "local_day", "snapshot_id", "inserted_at",
-                     phase_of(F.col("status_name"), F.col("card_name"), F.col("inserted_at")).alias("phase"))
-    p = p.where(F.col("phase").isNotNull())
-    w = Window.partitionBy("txn_id").orderBy("local_day")
-    changes = p.withColumn("_prev", F.lag("phase").over(w)).withColumn("_next", F.lead("local_day").over(w))
-    trans = changes.where(F.col("_prev").isNull() | (F.col("_prev") != F.col("phase")))
-    out = trans.select("txn_id", "local_day", "phase", "snapshot_id", F.col("inserted_at").alias("at"))
-    last = changes.where(F.col("_next").isNull() & (F.col("phase") == "deferred"))
-    horizon = day_start_utc(F.col("local_day")) + F.expr(f"INTERVAL {expiry_days} DAYS")
-    expired = last.where(horizon <= ts_lit(as_of)).select(
-        "txn_id", F.date_add("local_day", expiry_days).alias("local_day"), F.lit("expired").alias("phase"),
-        "snapshot_id", horizon.alias("at"))
-    return out.unionByName(expired)
+def order_keys(sales_orders: DataFrame) -> DataFrame:
+    """(key, order_id): the transactions under which the panel may list each current order."""
+    cur = current_orders(sales_orders, ["channel_ref", "pack_id"])
+    keys = F.array_distinct(F.array(null_if_sentinel("channel_ref"), null_if_sentinel("pack_id")))
+    return cur.select(F.explode(keys).alias("key"), "order_id").where(F.col("key").isNotNull())
+
+
+def release_time(card: Column, at: Column, cutoff_hour: int = C.CUTOFF_HOUR, keywords=C.DUE_KEYWORDS,
+                 offset_hours: int = C.LOCAL_OFFSET_HOURS) -> Column:
+    """When a deferred order on ``card`` becomes due: the cut-off of its local day (in microseconds), else NULL."""
+    local = F.unix_micros(at) + F.lit(offset_hours * HOUR_US)
+    cutoff = F.floor(local / DAY_US) * F.lit(DAY_US) + F.lit((cutoff_hour - offset_hours) * HOUR_US)
+    return F.when(contains_any(card, keywords), cutoff.cast("long"))
+
+
+def panel_events(snapshots: DataFrame, keys: DataFrame) -> DataFrame:
+    """What panel snapshots say about orders: (order_id, at, phase, release)."""
+    status = F.trim("status_name")
+    phase = (F.when(status == C.SHIP_TODAY, "pending").when(status == C.COMING_DAYS, "deferred")
+             .when(status.isin(*TERMINAL_STATUSES), "terminal"))
+    seen = snapshots.select(F.trim("txn_id").alias("key"), F.col("inserted_at").alias("at"), phase.alias("phase"),
+                            F.when(phase == "deferred", release_time(F.col("card_name"), F.col("inserted_at"))).alias("release"))
+    return seen.where(F.col("phase").isNotNull()).join(keys, "key").select("order_id", "at", "phase", "release")
+
+
+def ledger_events(ledger: DataFrame) -> DataFrame:
+    """What ledger entries say about orders, in the same shape."""
+    phases = F.create_map(*[F.lit(x) for pair in LEDGER_PHASES.items() for x in pair])
+    rows = ledger.select("order_id", F.col("updated_at").alias("at"), phases[F.trim("status")].alias("phase"),
+                         F.lit(None).cast("long").alias("release"))
+    return rows.where(F.col("phase").isNotNull())
+
+
+class Phase:
+    """One order's phase, when it began, the newest event seen, and when it is released."""
+
+    def __init__(self, expiry_us: int, phase: str | None = None, since: int = 0, seen: int = -NEVER, release: int = NEVER):
+        self.expiry_us, self.phase, self.since, self.seen, self.release = expiry_us, phase, since, seen, release
+        self.changes: list[tuple[str, int]] = []
+
+    def enter(self, phase: str, at: int) -> None:
+        if phase != self.phase:
+            self.phase, self.since = phase, at
+            self.changes.append((phase, at))
+
+    def timer(self) -> int:
+        return min(self.release, self.since + self.expiry_us) if self.phase == "deferred" else NEVER
+
+    def pass_time(self, now: int) -> None:
+        """Release or expire a deferral whose time has come by ``now``."""
+        at = self.timer()
+        if at <= now:
+            self.enter("pending" if at == self.release else "expired", at)
+
+    def see(self, at: int, phase: str, release: int) -> None:
+        """Take an event; one older than the newest seen changes nothing, and a terminal phase is final."""
+        if at < self.seen or self.phase == "terminal":
+            return
+        self.pass_time(at)
+        self.seen = at
+        if phase == "deferred" and release <= at:
+            phase = "pending"
+        self.enter(phase, at)
+        self.release = release
+
+
+def _follow(expiry_us: int):
+    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        order = Phase(expiry_us, *(state.get if state.exists else ()))
+        if not state.hasTimedOut:
+            events = pd.concat([b[["at_us", "phase", "release"]] for b in batches]).sort_values(["at_us", "phase"])
+            for at, phase, release in zip(events.at_us, events.phase, events.release):
+                order.see(at, phase, release)
+        order.pass_time(state.getCurrentWatermarkMs() * 1000)
+        state.update((order.phase, int(order.since), int(order.seen), int(order.release)))
+        if order.timer() < NEVER:
+            state.setTimeoutTimestamp(int(order.timer() // 1000) + 1)
+        if order.changes:
+            yield pd.DataFrame([(key[0], phase, int(at)) for phase, at in order.changes], columns=["order_id", "phase", "at_us"])
+
+    return follow
+
+
+def phase_changes(events: DataFrame, expiry: timedelta = timedelta(days=C.REFRESH_HORIZON_DAYS), late: str = "2 days") -> DataFrame:
+    """Every change of an order's phase, from a stream of events that arrive at most ``late`` behind the newest."""
+    timed = events.withWatermark("at", late).select(
+        "order_id", "at", F.unix_micros("at").alias("at_us"), "phase", F.coalesce("release", F.lit(int(NEVER))).alias("release"))
+    changes = timed.groupBy("order_id").applyInPandasWithState(
+        _follow(int(expiry.total_seconds()) * 1_000_000), "order_id long, phase string, at_us long",
+        "phase string, since long, seen long, release long", "append", GroupStateTimeout.EventTimeTimeout)
+    return changes.select("order_id", "phase", F.timestamp_micros("at_us").alias("at"))
+
+
+def run_lifecycle(spark: SparkSession, snapshots: DataFrame, ledger: DataFrame, keys: DataFrame, state_dir: str) -> DataFrame:
+    """Follow both streams to the end of what has arrived; returns all changes of phase so far."""
+    changes = phase_changes(panel_events(snapshots, keys).unionByName(ledger_events(ledger)))
+    out = f"{state_dir}/phase_changes"
+    run_available(changes.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    return read_state(spark, out, CHANGES)

@@ -1,4 +1,4 @@
-"""The reconcile cycle driven by arriving order versions, one cycle per micro-batch.
+"""The reconcile cycle driven by arriving order versions and panel snapshots, one cycle per micro-batch.
 
 Every micro-batch upserts the new versions into the current-order table, runs
 the full cycle against the ledger version left by the previous batch, writes
@@ -12,10 +12,11 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelwise.functions.common import bucket_of
 from parcelwise.plans.runs import last_run, run_ledger, write_next_run
-from parcelwise.sources.tables import Tables
+from parcelwise.sources.tables import SALES_ORDERS, Tables
 from parcelwise.streaming.common import read_state, run_available, upsert_latest
 
 BUCKETS = 64
@@ -28,24 +29,31 @@ def latest_ledger(spark: SparkSession, state_dir: str, initial: DataFrame) -> Da
 
 
 def start_stream_reconcile(stream: DataFrame, tables: Tables, state_dir: str, as_of: datetime, since: datetime,
-                           old_mark: datetime | None):
-    """``since`` and ``old_mark`` hold for the first batch; each later one starts from the mark before it."""
+                           old_mark: datetime | None, snapshots: DataFrame | None = None):
+    """``stream`` brings order versions. New rows of the stream ``snapshots`` start a cycle too; it reads them from ``tables``.
+
+    ``since`` and ``old_mark`` hold for the first batch; each later one starts from the mark before it.
+    """
     spark = tables.spark
+    arrivals = stream.select(F.struct(*SALES_ORDERS.names).alias("version"))
+    if snapshots is not None:
+        arrivals = arrivals.unionByName(snapshots.select(F.lit(None).cast(SALES_ORDERS).alias("version")))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         last = last_run(spark, state_dir)
         if last is not None and last >= batch_id:
             return
         orders_path = f"{state_dir}/orders"
-        upsert_latest(batch.withColumn("bucket", bucket_of("order_id", BUCKETS)), orders_path, ["order_id"],
+        versions = batch.where(F.col("version").isNotNull()).select("version.*")
+        upsert_latest(versions.withColumn("bucket", bucket_of("order_id", BUCKETS)), orders_path, ["order_id"],
                       ["write_date"], "bucket")
-        orders = read_state(spark, orders_path, batch.schema)
+        orders = read_state(spark, orders_path, SALES_ORDERS)
         write_next_run(tables, orders, state_dir, batch_id, as_of, since, old_mark)
 
-    return stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{state_dir}/checkpoint")
+    return arrivals.writeStream.foreachBatch(step).option("checkpointLocation", f"{state_dir}/checkpoint")
 
 
 def run_stream_reconcile(tables: Tables, stream: DataFrame, state_dir: str, as_of: datetime, since: datetime,
-                         old_mark: datetime | None) -> DataFrame:
-    run_available(start_stream_reconcile(stream, tables, state_dir, as_of, since, old_mark))
+                         old_mark: datetime | None, snapshots: DataFrame | None = None) -> DataFrame:
+    run_available(start_stream_reconcile(stream, tables, state_dir, as_of, since, old_mark, snapshots))
     return latest_ledger(tables.spark, state_dir, tables.ledger)

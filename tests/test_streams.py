@@ -70,14 +70,36 @@ def test_admitted_keys_survive_restart(spark, sf_dir, scratch):
     assert rows(got, AO.COLUMNS) == rows(want, AO.COLUMNS)
 
 
-def test_lifecycle_stream_equals_batch(spark, sf_dir):
+def test_lifecycle_follows_orders_across_restarts(spark, scratch):
+    """Made-up snapshots: released at the cut-off without a new one, expired after 60 days, ended by the ledger."""
+    keys = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4)], "key string, order_id long")
+
+    def arrive(snapshots, entries=()):
+        for name, rows_ in (("status_snapshots", snapshots), ("ledger", entries)):
+            schema = SCHEMAS[name]
+            spark.createDataFrame([tuple(r.get(n) for n in schema.names) for r in rows_], schema).write.mode("append").parquet(f"{scratch}/{name}")
+        streams = [spark.readStream.schema(SCHEMAS[n]).parquet(f"{scratch}/{n}") for n in ("status_snapshots", "ledger")]
+        got = LC.run_lifecycle(spark, *streams, keys, f"{scratch}/state").selectExpr("order_id", "phase", "date_format(at, 'MM-dd HH')")
+        return sorted(tuple(r) for r in got.collect())
+
+    def panel(txn, at, status, card=None):
+        return {"txn_id": txn, "inserted_at": at, "status_name": status, "card_name": card}
+
+    soon, today = "Próximos días", "Envíos de hoy"
+    first = [panel("a", datetime(2024, 3, 1, 15), soon, "Colecta | Mañana"), panel("b", datetime(2024, 3, 1, 15), soon),
+             panel("c ", datetime(2024, 3, 1, 15), soon), panel("c", datetime(2024, 3, 1, 16), today)]
+    began = [(1, "deferred", "03-01 15"), (2, "deferred", "03-01 15"), (3, "deferred", "03-01 15"), (3, "pending", "03-01 16")]
+    assert arrive(first) == began
+    done = [{"order_id": 3, "updated_at": datetime(2024, 3, 2), "status": "guide_obtained"}]
+    later = [(1, "pending", "03-01 20"), (2, "expired", "04-30 15"), (3, "terminal", "03-02 00"), (4, "pending", "05-20 15")]
+    assert arrive([panel("d", datetime(2024, 5, 20, 15), today)], done) == sorted(began + later)
+
+
+def test_lifecycle_over_all_orders(spark, sf_dir):
     from parcelwise.jobs import streams
     got = streams.stream_label_lifecycle(spark, sf_dir)
-    want = LC.lifecycle(DL.daily_latest(Tables(spark, sf_dir).status_snapshots), AS_OF)
-    cols = ["txn_id", "local_day", "phase", "snapshot_id", "at"]
-    assert rows(got, cols) == rows(want, cols)
-    phases = {r.phase for r in got.select("phase").distinct().collect()}
-    assert phases <= {"deferred", "pending", "terminal", "expired"}
+    assert {r.phase for r in got.select("phase").distinct().collect()} == {"deferred", "pending", "terminal", "expired"}
+    assert got.where("phase = 'terminal'").groupBy("order_id").count().where("count > 1").isEmpty()
 
 
 def test_stream_reconcile_one_arrival_equals_batch_cycle(spark, sf_dir):
@@ -106,6 +128,17 @@ def test_stream_reconcile_restart_applies_each_batch_once(spark, sf_dir, scratch
     assert sorted(r.id for r in again.select("id").collect()) == sorted(ids)
 
 
+def test_new_snapshots_start_a_cycle(spark, small_dir, scratch):
+    from parcelwise.plans.runs import last_run
+    t = Tables(spark, small_dir)
+    land(spark, t.sales_orders, f"{scratch}/orders", 1)
+    for run in (0, 1):
+        land(spark, t.status_snapshots.where(F.col("snapshot_id") % 2 == run), f"{scratch}/snapshots", run)
+        orders, snapshots = stream_of(spark, "sales_orders", f"{scratch}/orders"), stream_of(spark, "status_snapshots", f"{scratch}/snapshots")
+        ledger = RS.run_stream_reconcile(t, orders, f"{scratch}/state", AS_OF, SINCE, MARK, snapshots)
+        assert last_run(spark, f"{scratch}/state") == run and ledger.count() >= t.ledger.count()
+
+
 def test_lookback_stream_survives_restart(spark, sf_dir, scratch):
     from parcelwise.plans.ledger import changed_since_mark
     from parcelwise.streaming import incremental as INC
