@@ -150,6 +150,13 @@ def ack_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
     return I.ack_notifications(t.notifications, M.latest_fetch(t.marketplace_orders, ["status", "shipping"]), t.shipments)
 
 
+def write_acknowledged(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write the notification queue with the results of processing: status and tracking of every order found."""
+    results = ack_notifications(spark, tables_dir)
+    queue = Tables(spark, tables_dir).notifications.drop("status_order")
+    queue.join(results, "notification_id").write.mode("overwrite").parquet(out_dir)
+
+
 def enrich_marketplace_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.plans.decisions import marketplace_facts
     from parcelwise.sources.sales_orders import current_orders
@@ -177,12 +184,15 @@ def assemble_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def write_import(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write new orders, rejects, updates of known orders, upserts, reservations, reserved stock and notes of one run."""
+    """Write new orders, rejects, updates of known orders, upserts, reservations, reserved stock and notes of one run.
+
+    ``unreadable`` holds the pending notifications that name no order.
+    """
     from parcelwise.session import staged_run
     with staged_run(spark):
         out = _import(Tables(spark, tables_dir))
         base = out_dir.rstrip("/")
-        for name in ("orders", "rejects", "updates", "upserts", "reservations", "reserves", "notes"):
+        for name in ("orders", "rejects", "updates", "upserts", "reservations", "reserves", "notes", "unreadable"):
             out[name].write.mode("overwrite").parquet(f"{base}/{name}")
 
 

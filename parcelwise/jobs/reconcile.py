@@ -28,7 +28,7 @@ def dispatch_worklist(spark: SparkSession, tables_dir: str, as_of: datetime = AS
 
 def eligible_orders(spark: SparkSession, tables_dir: str, since: datetime = SINCE) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return D.eligible_orders(t.sales_orders, since).select(
+    return D.eligible_as_stored(t.sales_orders, since).select(
         "order_id", "so_name", "channel_ref", "pack_id", "seller_id", "tracking_ref", "write_date")
 
 

@@ -144,7 +144,8 @@ def import_orders(notifications: DataFrame, marketplace_orders: DataFrame, shipm
         "member", F.concat(F.col("reference"), F.when(F.col("state") == "sale", F.lit(" " + C.AUTO_CONFIRM_COMMENT))
                            .otherwise(F.lit(""))).alias("note"))
     return {"orders": good.select(*SALES_ORDER_FIELDS), "rejects": rejects, "updates": updates, "upserts": upserts,
-            "reservations": reservations, "reserves": I.closing_reserves(latest, products), "notes": notes, "lines": lines}
+            "reservations": reservations, "reserves": I.closing_reserves(latest, products), "notes": notes, "lines": lines,
+            "unreadable": I.pending_notifications(notifications).where(F.col("order_id").try_cast("long").isNull())}
 
 
 def resolve_dimensions(df: DataFrame, dims: DataFrame, columns: dict[str, str], default_user: int = 1) -> DataFrame:

@@ -45,16 +45,20 @@ RUN_COLUMNS = ["order_id", "so_name", "channel_ref", "pack_id", "seller_id", "te
                "state", "date_order", "write_date", "effective_date"]
 
 
-def eligible_orders(sales_orders: DataFrame, since: datetime, **rules) -> DataFrame:
-    """Current versions of the orders the label run may act on.
+def eligible_as_stored(sales_orders: DataFrame, since: datetime, **rules) -> DataFrame:
+    """Current versions of the orders the label run may act on, every column as the export has it.
 
     The newest version is taken first, then filtered, so an order whose latest
     version left the domain is not revived by an older one.
     """
     columns = [*RUN_COLUMNS, "locked"] if rules.get("locked") else RUN_COLUMNS
     cur = current_orders(changed_since(sales_orders.select(*columns), ts_lit(since)))
-    return (cur.where(eligible_filter(since, **rules))
-            .withColumn("pack_id", null_if_sentinel("pack_id")))
+    return cur.where(eligible_filter(since, **rules))
+
+
+def eligible_orders(sales_orders: DataFrame, since: datetime, **rules) -> DataFrame:
+    """Eligible orders for matching: a cart id that stands for a missing value is NULL."""
+    return eligible_as_stored(sales_orders, since, **rules).withColumn("pack_id", null_if_sentinel("pack_id"))
 
 
 def statuses_in_range(snapshots: DataFrame, start: datetime, end: datetime,

@@ -4,9 +4,7 @@ WITH cur AS (
         SELECT *, row_number() OVER (PARTITION BY order_id ORDER BY write_date DESC) AS rn FROM sales_orders
     ) WHERE rn = 1
 ), eligible AS (
-    SELECT order_id, so_name, channel_ref,
-           CASE WHEN trim(pack_id) IN ('', 'False', 'NULL', 'None') THEN NULL ELSE pack_id END AS pack_id,
-           seller_id, tracking_ref, write_date
+    SELECT order_id, so_name, channel_ref, pack_id, seller_id, tracking_ref, write_date
     FROM cur
     WHERE lower(trim(team)) = 'team_mercadolibre'
       AND (contains(lower(tracking_ref), 'colecta') OR contains(lower(tracking_ref), 'flex')

@@ -82,12 +82,13 @@ def _rule_rows(rows: DataFrame) -> DataFrame:
 
 
 def read_rule_files(spark: SparkSession, cases: str | None = None, types: str | None = None,
-                    printers: str | None = None) -> DataFrame:
+                    printers: str | None = None, carriers: str | None = None) -> DataFrame:
     """Routing rules from JSON dictionaries, as rows shaped like the ``label_rules`` table.
 
     ``cases``: {marketplace: {carrier: label case}} gives kind 'case';
     ``types``: {carrier: label type} gives kind 'type';
-    ``printers``: {station: {"ID": printer id, ...}} gives kind 'printer'.
+    ``printers``: {station: {"ID": printer id, ...}} gives kind 'printer';
+    ``carriers``: {carrier code: carrier id in the ERP} gives kind 'carrier'.
     """
     parts = []
     if cases:
@@ -104,6 +105,10 @@ def read_rule_files(spark: SparkSession, cases: str | None = None, types: str |
         p = _whole_files(spark, printers).select(F.explode(m).alias("station", "_rec"))
         p = p.select("station", F.col("_rec")["ID"].try_cast("long").alias("ref_id"))
         parts.append(_rule_rows(p.withColumn("kind", F.lit("printer"))))
+    if carriers:
+        m = F.from_json("value", T.MapType(T.StringType(), T.LongType()))
+        c = _whole_files(spark, carriers).select(F.explode(m).alias("carrier", "ref_id"))
+        parts.append(_rule_rows(c.withColumn("kind", F.lit("carrier"))))
     if not parts:
         return spark.createDataFrame([], LABEL_RULES)
     out = parts[0]

@@ -55,16 +55,18 @@ def test_rule_files_round_trip(spark, sf_dir, scratch):
     case_doc = case_doc.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("marketplace", "m")))).alias("value"))
     types = rules.where(F.col("kind") == "type")
     type_doc = types.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("carrier", "label_type")))).alias("value"))
+    carriers = rules.where(F.col("kind") == "carrier")
+    carrier_doc = carriers.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct("carrier", "ref_id")))).alias("value"))
     printers = rules.where(F.col("kind") == "printer")
     printer_doc = printers.agg(F.to_json(F.map_from_entries(F.collect_list(F.struct(
         "station", F.create_map(F.lit("ID"), F.col("ref_id").cast("string"), F.lit("NOMBRE"), F.lit("printer")))))).alias("value"))
     paths = {}
-    for name, doc in (("cases", case_doc), ("types", type_doc), ("printers", printer_doc)):
+    for name, doc in (("cases", case_doc), ("types", type_doc), ("printers", printer_doc), ("carriers", carrier_doc)):
         paths[name] = os.path.join(scratch, f"{name}.json")
         doc.coalesce(1).write.text(paths[name])
     back = api_json.read_rule_files(spark, **paths)
     assert [(f.name, f.dataType) for f in back.schema] == [(f.name, f.dataType) for f in LABEL_RULES]
     cols = ["kind", "marketplace", "carrier", "label_case", "label_type", "station", "ref_id"]
-    want = rules.where(F.col("kind").isin("case", "type", "printer")).select(*cols)
+    want = rules.select(*cols)
     assert rows(back.select(*cols)) == rows(want)
     assert back.select("rule_id").distinct().count() == back.count()

@@ -78,3 +78,10 @@ def test_import_round_trip(spark, sf_dir, scratch):
     for name in ("orders", "rejects", "updates", "reserves", "notes"):
         back = spark.read.parquet(os.path.join(out_dir, name))
         assert back.count() == want[name].count(), name
+
+
+def test_acknowledged_queue_keeps_every_notification(spark, small_dir, scratch):
+    imports.write_acknowledged(spark, small_dir, f"{scratch}/queue")
+    queue, before = spark.read.parquet(f"{scratch}/queue"), Tables(spark, small_dir).notifications
+    assert queue.count() == before.count() and set(queue.columns) == {*before.columns, "tracking"}
+    assert queue.where("status_order IS NOT NULL").count() > before.where("status_order IS NOT NULL").count()
