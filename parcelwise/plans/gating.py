@@ -79,11 +79,13 @@ def label_manifest(current: DataFrame, label_rules: DataFrame, pickings: DataFra
                    station: str, as_of: datetime, materialize: bool = False) -> dict[str, DataFrame]:
     """Print requests (current orders) to route, outcome, print jobs and printed flags.
 
-    With ``materialize`` the gated requests, which all three outputs read, are
-    written once to the checkpoint folder instead of being recomputed per output.
+    With ``materialize`` the final requests, which all three outputs read, are
+    written once to the checkpoint folder too instead of being recomputed per output.
     """
     routed = route_labels(current, label_rules)
-    gated = first_request_per("picking_id", gate_printing(routed, pickings, attachments, marketplace_orders, shipments))
+    # each search for first requests reads the gated rows twice, so they are written once instead of gated four times
+    gated = durable(gate_printing(routed, pickings, attachments, marketplace_orders, shipments))
+    gated = first_request_per("picking_id", gated)
     gated = first_request_per("shipping_id", gated, ("marketplace",))
     if materialize:
         gated = durable(gated)
