@@ -5,7 +5,7 @@ matches. The search is therefore one-sided: each item keeps its ``sketch`` shing
 a document is a candidate for the item if it holds one of them. A document holding the share ``containment`` of
 an item's shingles misses all of them with probability (1 - containment) ** sketch. Items are partitioned by size
 (powers of two), and a document too short to hold any item of a partition isn't a candidate for it. Candidates are
-then verified on all their shingles.
+then verified on all their shingles. Words are compared without regard to case and to punctuation around them.
 
 Everything runs as Spark SQL expressions.
 """
@@ -19,10 +19,18 @@ from parcelwise.session import durable
 
 BLANKS = " \t\n\x0b\f\r"
 WORD_BREAKS = "[ \\t-\\r]+"
+#: Punctuation before or after a word. Words of nothing but punctuation stay, so that formulas keep their signs.
+WORD_EDGES = (r"(?<![^ \t-\r])[\p{Punct}\p{P}]++(?=[^ \t-\r])|"
+              r"(?<=[^ \t-\r\p{Punct}\p{P}])[\p{Punct}\p{P}]++(?![^ \t-\r])")
 #: Sketch rows (16 bytes each) that are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
 
+def folded(text: str) -> Column:
+    """The text column in capitals, where ß meets SS as well, and without punctuation at the edges of words."""
+    return F.regexp_replace(F.upper(text), WORD_EDGES, "")
+
+
 def shingle_hashes(words: str, size: int) -> Column:
     """Hashes of the runs of ``size`` words in the array column ``words``; an empty array if it has fewer."""
     rest = ", ".join(f"{words}[i + {k}]" for k in range(1, size))
@@ -35,7 +43,7 @@ def _shingled(texts: DataFrame, size: int, *keep: str) -> DataFrame:
     A text without shingles has one row with a null hash. The outer explode and the count that is never null keep
     Spark from deriving filters on the array below the split, which would split the text again for every word.
     """
-    words = texts.select(*keep, F.split(F.btrim("text", F.lit(BLANKS)), WORD_BREAKS).alias("words"))
+    words = texts.select(*keep, F.split(F.btrim(folded("text"), F.lit(BLANKS)), WORD_BREAKS).alias("words"))
     hashed = words.select(*keep, shingle_hashes("words", size).alias("hashes"))
     return hashed.select(*keep, F.coalesce(F.size("hashes"), F.lit(0)).alias("n"), F.explode_outer("hashes").alias("hash"))
 
@@ -45,7 +53,7 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, wo
                  item_text_column: str = "text") -> DataFrame:
     """(id, item, containment) for each document that holds at least that share of an item's shingles.
 
-    Shingles are runs of ``words`` words, compared as sets. Null texts, texts and items of fewer words than a
+    Shingles are runs of ``words`` words, compared as sets, whatever their case and the punctuation around them. Null texts, texts and items of fewer words than a
     shingle match nothing. Rows with a null id are reported with a null id; repeated rows are reported once, and so
     are repeated items. With no items or no documents the result is empty.
     """
