@@ -32,8 +32,8 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     Sources in order of their name by code point, null last, weigh ``weights``, repeated as often as needed. They
     share the sum of all sizes by weight. A target stops at ``most`` times its source's size, and what exceeds that
     is shared again among the others, until none is above. The steps are solved at once: sources reach their limit
-    in order of limit / weight, and the first one that its share doesn't fill ends the list. One row per source is
-    sorted in one task.
+    in order of limit / weight, and the first one that its share doesn't fill ends the list. Its rate is the greatest
+    of those that follow, also among sources that tie. One row per source is sorted in one task.
     """
     by_name = Window.orderBy(F.col("source").isNull(), F.encode("source", "UTF-8"))
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(by_name) - 1) % len(weights) + 1)
@@ -44,7 +44,7 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...] = (1.0, 2.0, 3.0
     everything = Window.partitionBy()
     rate = (F.sum("source_size").over(everything) - F.coalesce(F.sum("limit").over(before), F.lit(0.0))) / F.sum("weight").over(after)
     rows = rows.withColumn("rate", rate).withColumn("open", F.col("rate") * F.col("weight") <= F.col("limit"))
-    level = F.min_by(F.when(F.col("open"), F.col("rate")), F.when(F.col("open"), F.col("limit") / F.col("weight"))).over(everything)
+    level = F.max(F.when(F.col("open"), F.col("rate"))).over(everything)
     return rows.select("source", "source_size", F.least("limit", F.coalesce(level * F.col("weight"), F.col("limit"))).alias("target"))
 
 

@@ -7,7 +7,7 @@ from collections import Counter
 import numpy as np
 
 from parcelwise.llm import nearest, url_filter
-from parcelwise.llm.mixing import mix_sources, repeat_by_mix
+from parcelwise.llm.mixing import mix_sources, repeat_by_mix, source_targets
 from parcelwise.llm.sharding import difference, shard_documents, shard_groups
 from parcelwise.llm.token_counts import count_tokens, list_files
 
@@ -50,6 +50,12 @@ def test_mix_meets_its_targets(spark):
     assert mix_sources(docs.limit(0)).count() == 0
 
 
+def test_sources_that_tie_share_everything(spark):
+    sizes = {name: 100 for name in "abcdef"}
+    found = source_targets(spark.createDataFrame(list(sizes.items()), "source string, source_size long")).collect()
+    assert {r.source: round(r.target, 6) for r in found} == {"a": 50, "b": 100, "c": 150, "d": 50, "e": 100, "f": 150}
+
+
 def test_shards_are_even_and_keep_groups(spark):
     rng = random.Random(6)
     rows = [(i, "x" * rng.randint(0, 900)) for i in range(900)] + [(None, None), (None, None), (7, "é")]
