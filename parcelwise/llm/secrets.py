@@ -11,8 +11,9 @@ import hashlib
 import math
 import re
 import string
-from bisect import bisect_right
-from collections.abc import Callable
+from bisect import bisect_left, bisect_right
+from collections.abc import Callable, Iterator
+from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,9 +23,12 @@ KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{16,}")
-#: A credential word, a sign or "is", and a value up to the next blank or quote.
-CONTEXT = re.compile(r"""(?:password|passwd|pwd|passphrase|secret|token|api_?key)["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?([^\s"']+)""",
-                     re.ASCII | re.IGNORECASE)
+_CREDENTIAL = r"""(?:password|passwd|pwd|passphrase|secret|token|api_?key)["']?(?:\x20*[:=]\x20*|\x20is\x20)["']?"""
+#: A credential word and a sign or "is", before a value.
+CONTEXT = re.compile(_CREDENTIAL + r"""(?=[^\s"'])""", re.ASCII | re.IGNORECASE)
+#: The next assignment in a URL or connection string, with the separator before it and the whole name.
+NEXT = re.compile(r"[;&,|?][\w.-]*" + _CREDENTIAL, re.ASCII | re.IGNORECASE)
+VALUE = re.compile(r"""[^\s"']*""", re.ASCII)
 
 #: Common passwords and their parts, most frequent first: a word's place is the guesses it costs.
 COMMON_WORDS = (
@@ -81,6 +85,28 @@ def guess_cost(value: str) -> float:
     return best[-1]
 
 
+def _other_values(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tuple[int, int]]:
+    """(start, end) of each value after a credential word that doesn't begin inside one of ``spans``.
+
+    A value ends at a blank or quote, at the next assignment, or where one of ``spans`` begins, and the search goes on
+    from there.
+    """
+    spans = sorted(spans)
+    starts, reach = [s[0] for s in spans], list(accumulate((s[1] for s in spans), max))
+    stops = sorted(starts + [m.start() for m in NEXT.finditer(text)])
+    at = 0
+    while m := CONTEXT.search(text, at):
+        start = m.end()
+        before = bisect_right(starts, start)
+        if before and reach[before - 1] > start:
+            at = reach[before - 1]
+            continue
+        stop = bisect_left(stops, start)
+        at = VALUE.match(text, start, stops[stop] if stop < len(stops) else len(text)).end()
+        if at > start:
+            yield start, at
+
+
 def find_secrets(text: str | None, threshold: float = 10.0) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and kind; offsets count characters."""
     if not text:
@@ -88,10 +114,7 @@ def find_secrets(text: str | None, threshold: float = 10.0) -> list[tuple[int, i
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    known = sorted(end for _, end, _ in spans)
-    for m in CONTEXT.finditer(text):
-        if bisect_right(known, m.start(1)) == bisect_right(known, m.end(1)) and guess_cost(m[1]) >= threshold:
-            spans.append((m.start(1), m.end(1), "password"))
+    spans += [(start, end, "password") for start, end in _other_values(text, spans) if guess_cost(text[start:end]) >= threshold]
     return sorted(spans, key=lambda s: (s[0], (*KINDS, "password").index(s[2])))
 
 
