@@ -159,11 +159,11 @@ def _verifier(threshold: float):
 
 def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int = 5, trees: int = 12,
                            recall: float = 0.9995, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """One row per row of ``docs``: id, text_node, class_id, n_copies, n_links.
+    """One row per row of ``docs``: id, text_node, class_id, class_node, n_copies, n_links.
 
     Two texts are linked if their sets of ``words``-word shingles have a Jaccard similarity of at least
     ``threshold``; classes are what links and equal texts connect. ``class_id`` is the smallest id in the class,
-    ``n_copies`` counts the rows with the same text, ``n_links`` the different texts linked to it. A text of fewer
+    ``class_node`` the text that has it, the first by MD5 if several do, ``n_copies`` counts the rows with the same text, ``n_links`` the different texts linked to it. A text of fewer
     words than a shingle is one shingle. Null texts and texts without words are in no class but their own: their
     class_id is their id, n_copies 1 and n_links 0. Rows with a null id are judged like others, but never name a
     class unless all its ids are null. Pairs at the threshold itself are found with probability ``recall``,
@@ -206,24 +206,33 @@ def near_duplicate_classes(docs: DataFrame, threshold: float = 0.8, words: int =
     counted = verified.groupBy(F.col("a").alias("node")).agg(F.sum("links").alias("n_links"))
     grouped = nodes.select("node", "low_id", "n_copies").join(component, "node", "left").join(counted, "node", "left").select(
         "node", F.coalesce("component", "node").alias("component"), "low_id", "n_copies", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    named = grouped.groupBy("component").agg(F.min("low_id").alias("class_id"))
-    classes = durable(grouped.join(named, "component").select(F.col("node").alias("own"), "class_id", "n_copies", "n_links"))
+    named = grouped.groupBy("component").agg(F.min(F.struct(F.col("low_id").isNull(), "low_id", "node")).alias("least")).select(
+        "component", F.col("least.low_id").alias("class_id"), F.col("least.node").alias("class_node"))
+    classes = durable(grouped.join(named, "component").select(
+        F.col("node").alias("own"), "class_id", "class_node", "n_copies", "n_links"))
     alone = F.col("size") == 0
     return sketched.join(classes, (F.col("node") == F.col("own")) & ~alone, "left").select(
         F.col("id").alias(id_column), F.col("node").alias("text_node"),
         F.when(alone, F.col("id")).otherwise(F.col("class_id")).alias("class_id"),
+        F.when(alone, F.col("node")).otherwise(F.col("class_node")).alias("class_node"),
         F.coalesce("n_copies", F.lit(1)).alias("n_copies"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
 
 
 def keep_one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options) -> DataFrame:
     """``docs`` with one row of each near-duplicate class, the one with the smallest id, and all its columns.
 
-    Rows without words all stay. Of rows that repeat id and text, one stays.
+    Rows without words all stay. Of rows that share the smallest id, one stays, whether they repeat its text or not.
     """
     found = near_duplicate_classes(docs, id_column=id_column, text_column=text_column, **options)
-    gone = found.where(~F.col(id_column).eqNullSafe(F.col("class_id"))).select(
+    first = F.col(id_column).eqNullSafe(F.col("class_id")) & F.col("text_node").eqNullSafe(F.col("class_node"))
+    gone = found.where(~first).select(
         F.col(id_column).alias("_id"), F.col("text_node").alias("_node")).distinct()
     node = F.unhex(F.md5(F.col(text_column)))
     kept = docs.join(gone, (node == F.col("_node")) & F.col(id_column).eqNullSafe(F.col("_id")), "left_anti")
-    again = found.where("n_copies > 1").groupBy(id_column, "text_node").count().where("count > 1")
-    return kept if again.isEmpty() else kept.dropDuplicates([id_column, text_column])
+    again = found.where(first & (F.col("n_copies") > 1)).groupBy(F.col(id_column).alias("_id"), F.col("text_node").alias("_node")).count().where(
+        "count > 1")
+    if again.isEmpty():
+        return kept
+    repeated = (node == F.col("_node")) & F.col(id_column).eqNullSafe(F.col("_id"))
+    return kept.join(again, repeated, "left_anti").unionByName(
+        kept.join(again, repeated, "left_semi").dropDuplicates([id_column, text_column]))

@@ -61,6 +61,15 @@ def test_odd_rows(spark):
     assert near_duplicate_classes(docs.limit(0)).count() == 0
 
 
+def test_one_row_of_each_class_stays_when_rows_repeat(spark):
+    text = " ".join(f"w{i}" for i in range(100))
+    other = " ".join(f"v{i}" for i in range(100))
+    rows = [(1, "", "x"), (1, "", "x"), (2, None, "x"), (2, None, "x"), (3, text, "x"), (3, text, "x"), (3, text + " more", "x"),
+            (4, text, "x"), (3, other, "x"), (None, "w", "x"), (None, "w", "x")]
+    kept = [(r.doc_id, (r.text or "")[:2]) for r in keep_one_of_each(spark.createDataFrame(rows, SCHEMA)).collect()]
+    assert sorted(kept, key=str) == sorted([(1, ""), (1, ""), (2, ""), (2, ""), (3, "w0"), (3, "v0"), (None, "w")], key=str)
+
+
 def test_prefixes_shorten_until_the_recall_is_met():
     depth = prefix_length(0.8, 12, 0.9995)
     assert 1 - (1 - 0.8 ** depth) ** 12 >= 0.9995 > 1 - (1 - 0.8 ** (depth + 1)) ** 12
