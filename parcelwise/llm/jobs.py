@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwise.llm import (decontamination, mixing, near_duplicates, nearest, repeated_passages, secrets, sharding,
-                            toxicity, url_filter)
+from parcelwise.llm import (collocations, common_lines, decontamination, divergence, mixing, near_duplicates, nearest,
+                            repeated_passages, secrets, sharding, toxicity, url_filter)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -80,3 +80,19 @@ URL_RULES = [
 def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Whether each page's URL is allowed or blocked, by rule or by the trees that learn from the rules."""
     return url_filter.judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def common_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words belong together most."""
+    return collocations.collocations(table(spark, tables_dir, "documents"))
+
+
+def diverging_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far each source's words are from those of the other sources, and the terms that set it apart."""
+    return divergence.source_divergence(table(spark, tables_dir, "documents"))
+
+
+def documents_without_common_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many lines every document loses because ten or more documents hold them, and the hash of what is left."""
+    left = common_lines.drop_common_lines(table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
