@@ -33,7 +33,9 @@ def drop_common_lines(docs: DataFrame, min_documents: int = 10, min_chars: int =
     different documents. Columns of ``docs`` named n_lines or n_dropped are replaced.
     """
     kept = [c for c in docs.columns if c not in ("n_lines", "n_dropped")]
-    rows = docs.select(F.struct(*kept).alias("row"), F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version")).alias("doc"),
+    # The text travels as its lines only.
+    rows = docs.select(F.struct(F.lit(0).alias("_"), *[c for c in kept if c != text_column]).alias("row"),
+                       F.struct(F.col(id_column).alias("id"), F.xxhash64(text_column).alias("version")).alias("doc"),
                        F.split(F.coalesce(F.col(text_column), F.lit("")), "\n").alias("lines"))
     lines = rows.select("doc", F.posexplode("lines").alias("position", "line")).select("doc", "position", line_key(F.col("line")).alias("key"))
     # Two hashes with different seeds: 64 bits alone would meet by chance in a large corpus.
