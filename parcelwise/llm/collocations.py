@@ -16,6 +16,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -29,65 +30,74 @@ FOLD = bytes(c + 32 if 65 <= c <= 90 else 32 if c == 9 else 255 if 10 <= c <= 13
 SLICE_BYTES = 1 << 20
 #: Bits of the bitmaps of frequent words and pairs: 8 MB each, whatever the corpus holds.
 FILTER_BITS = 1 << 26
+#: Languages whose word totals are sent to every executor; more are joined by a shuffle.
+BROADCAST_LANGS = 10_000
 _ID = 4
 
 
 class PhraseTrie:
     """Counts of word-number sequences, in hash containers under a shallow trie.
 
-    A sequence is given as bytes, four for each number. A container holds the remainders of all phrases with one
-    prefix; once it has more than ``burst`` of them, it becomes a node with a container for each next word. When the trie
-    holds ``limit`` phrases, ``spill`` empties its largest subtrees until half of them are gone.
+    Sequences have ``width`` numbers; shorter phrases end in zeros. A container holds the remainders of all phrases with
+    one prefix; once it has more than ``burst`` of them, it becomes a node with a container for each next word. When the
+    trie holds ``limit`` phrases, ``spill`` empties its largest subtrees until half of them are gone.
     """
 
-    def __init__(self, burst: int = 4096, limit: int = 1_000_000):
-        self.burst, self.limit, self.size = burst, limit, 0
-        self.root: dict[bytes, list] = {}
-
-    def add(self, phrase: bytes, n: int) -> None:
-        # A child is [is it a node, its content, phrases below it].
-        children, at, path = self.root, _ID, []
-        child = children.setdefault(phrase[:_ID], [False, {}, 0])
-        path.append(child)
-        while child[0]:
-            child = child[1].setdefault(phrase[at:at + _ID], [False, {}, 0])
-            path.append(child)
-            at += _ID
-        rest, counts = phrase[at:], child[1]
-        if rest in counts:
-            counts[rest] += n
+    def __init__(self, width: int, burst: int = 4096, limit: int = 1_000_000):
+        self.width, self.burst, self.limit, self.size = width, burst, limit, 0
+        #: For each first word: is it a node, and its containers or counts.
+        self.root: dict[bytes, tuple[bool, dict]] = {}
+
+    def add(self, phrases: np.ndarray, counts: np.ndarray) -> None:
+        """Add counts of different phrases: rows of big-endian numbers, in order."""
+        if not len(phrases):
+            return
+        starts = np.flatnonzero(np.diff(phrases[:, 0].astype(np.int64), prepend=-1))
+        firsts = np.ascontiguousarray(phrases[starts, :1]).view("V4").ravel().tolist()
+        rests = np.ascontiguousarray(phrases[:, 1:]).view(f"V{_ID * (self.width - 1)}").ravel().tolist()
+        counts, ends = counts.tolist(), [*starts[1:].tolist(), len(rests)]
+        for first, start, end in zip(firsts, starts.tolist(), ends):
+            self._add(self.root, first, rests[start:end], counts[start:end])
+
+    def _add(self, parent: dict, key: bytes, rests: list[bytes], counts: list[int]) -> None:
+        is_node, below = parent.setdefault(key, (False, {}))
+        if is_node:
+            for rest, n in zip(rests, counts):
+                self._add(below, rest[:_ID], [rest[_ID:]], [n])
             return
-        counts[rest] = n
-        self.size += 1
-        for node in path:
-            node[2] += 1
-        if len(counts) > self.burst and len(rest) > _ID:
-            self._burst(child)
-
-    @staticmethod
-    def _burst(child: list) -> None:
-        below: dict[bytes, list] = {}
-        for rest, n in child[1].items():
-            part = below.setdefault(rest[:_ID], [False, {}, 0])
-            part[1][rest[_ID:]] = n
-            part[2] += 1
-        child[0], child[1] = True, below
-
-    def spill(self, everything: bool = False) -> Iterator[tuple[bytes, int]]:
-        """Take out subtrees, largest first, and give their phrases in order."""
-        for first in sorted(self.root, key=lambda f: -self.root[f][2]):
+        before = len(below)
+        for rest, n in zip(rests, counts):
+            below[rest] = below.get(rest, 0) + n
+        self.size += len(below) - before
+        if len(below) > self.burst and len(rests[0]) > _ID:
+            children: dict[bytes, tuple[bool, dict]] = {}
+            for rest, n in below.items():
+                children.setdefault(rest[:_ID], (False, {}))[1][rest[_ID:]] = n
+            parent[key] = (True, children)
+
+    def spill(self, everything: bool = False) -> Iterator[tuple[np.ndarray, list[int]]]:
+        """Take out subtrees, largest first, and give their phrases and counts in order."""
+        sizes = {first: self._size(child) for first, child in self.root.items()}
+        for first in sorted(sizes, key=sizes.get, reverse=True):
             if not everything and self.size <= self.limit // 2:
                 break
-            child = self.root.pop(first)
-            self.size -= child[2]
-            yield from self._run(first, child)
+            phrases, counts = [], []
+            self._run(first, self.root.pop(first), phrases, counts)
+            self.size -= sizes[first]
+            yield np.frombuffer(b"".join(phrases), dtype=">u4").reshape(-1, self.width), counts
+
+    def _size(self, child: tuple[bool, dict]) -> int:
+        return sum(map(self._size, child[1].values())) if child[0] else len(child[1])
 
-    def _run(self, prefix: bytes, child: list) -> Iterator[tuple[bytes, int]]:
-        for key in sorted(child[1]):
-            if child[0]:
-                yield from self._run(prefix + key, child[1][key])
-            else:
-                yield prefix + key, child[1][key]
+    def _run(self, prefix: bytes, child: tuple[bool, dict], phrases: list[bytes], counts: list[int]) -> None:
+        is_node, below = child
+        keys = sorted(below)
+        if is_node:
+            for key in keys:
+                self._run(prefix + key, below[key], phrases, counts)
+        else:
+            phrases += [prefix + key for key in keys]
+            counts += map(below.__getitem__, keys)
 
 
 def _parts(text: bytes) -> Iterator[tuple[list[bytes], int]]:
@@ -145,10 +155,10 @@ class FrequentSet:
 class _Run:
     """What a task has counted and not yet spilled, for one language."""
 
-    def __init__(self, limit: int):
+    def __init__(self, width: int, limit: int):
         self.numbers: dict[bytes, int] = {}
-        self.words: list[bytes] = [b""]
-        self.trie = PhraseTrie(limit=limit)
+        self.words = [b""]
+        self.trie = PhraseTrie(width, limit=limit)
 
     def number(self, word: bytes) -> int:
         if word not in self.numbers:
@@ -157,23 +167,28 @@ class _Run:
         return self.numbers[word]
 
     def rows(self, lang: str, everything: bool) -> Iterator[pa.RecordBatch]:
-        phrases, counts = [], []
-        for phrase, n in self.trie.spill(everything):
-            phrases.append([self.words[i] for i in np.frombuffer(phrase, dtype=">u4")])
-            counts.append(n)
-            if len(phrases) == 50_000:
-                yield _batch(lang, phrases, counts)
-                phrases, counts = [], []
-        if phrases:
-            yield _batch(lang, phrases, counts)
+        words, held, counts = pa.array(self.words, pa.binary()).cast(pa.string()), [], []
+        for phrases, n in self.trie.spill(everything):
+            held.append(phrases)
+            counts += n
+            if len(counts) >= 50_000:
+                yield _phrase_rows(lang, words, np.concatenate(held), counts)
+                held, counts = [], []
+        if held:
+            yield _phrase_rows(lang, words, np.concatenate(held), counts)
         if everything:
             self.numbers, self.words = {}, [b""]
 
 
-def _batch(lang: str, phrases: list[list[bytes]], counts: list[int]) -> pa.RecordBatch:
-    text = lambda rows: pa.array(rows, pa.binary()).cast(pa.string())
-    return pa.RecordBatch.from_arrays([pa.array([lang] * len(phrases), pa.string()), text([b" ".join(p[:2]) for p in phrases]),
-                                       text([b" ".join(p) for p in phrases]), pa.array(counts, pa.int64())], ["lang", "prefix", "phrase", "n"])
+def _phrase_rows(lang: str, words: pa.Array, phrases: np.ndarray, counts: list[int]) -> pa.RecordBatch:
+    columns = [words.take(pa.array(phrases[:, k].astype(np.int64))) for k in range(phrases.shape[1])]
+    join = lambda parts: pc.utf8_rtrim(pc.binary_join_element_wise(*parts, " "), " ")
+    return _batch(lang, join(columns[:2]), join(columns[2:]) if columns[2:] else pa.array([""] * len(phrases)), counts)
+
+
+def _batch(lang: str, prefix: pa.Array, rest: pa.Array, counts: list[int]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([lang] * len(counts), pa.string()), prefix, rest, pa.array(counts, pa.int64())],
+                                      ["lang", "prefix", "rest", "n"])
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -194,7 +209,7 @@ def _word_rows(lang: str, counts: Counter) -> Iterator[pa.RecordBatch]:
     counts[b""] = counts.total()
     for at in range(0, len(words), 50_000):
         part = words[at:at + 50_000]
-        yield _batch(lang, [[w] for w in part], [counts[w] for w in part])
+        yield _batch(lang, pa.array(part, pa.binary()).cast(pa.string()), pa.array([""] * len(part)), [counts[w] for w in part])
 
 
 def _count_phrases(shortest: int, longest: int, frequent_words, frequent_pairs=None, limit: int = 1_000_000):
@@ -205,7 +220,7 @@ def _count_phrases(shortest: int, longest: int, frequent_words, frequent_pairs=N
         words = FrequentSet(frequent_words.value)
         pairs = FrequentSet(frequent_pairs.value) if frequent_pairs else None
         for lang, tokens, old in _slices(batches):
-            run = runs.setdefault(lang, _Run(limit))
+            run = runs.setdefault(lang, _Run(longest, limit))
             _add_phrases(run, lang, tokens, old, shortest, longest, words, pairs)
             if run.trie.size >= limit or len(run.words) >= limit:
                 yield from run.rows(lang, everything=len(run.words) >= limit)
@@ -234,16 +249,18 @@ def _add_phrases(run: _Run, lang: str, tokens: list[bytes], old: int, shortest:
         if size < shortest:
             continue
         new = starts[starts + size > old]
-        found = np.stack([ids[new + k] for k in range(size)], axis=1).astype(">u4")
-        keys, counts = np.unique(found.view(f"V{_ID * size}").ravel(), return_counts=True)
-        for key, n in zip(keys.tolist(), counts.tolist()):
-            run.trie.add(key, n)
+        found = np.zeros((len(new), longest), dtype=">u4")
+        for k in range(size):
+            found[:, k] = ids[new + k]
+        different, counts = np.unique(found.view(f"V{_ID * longest}").ravel(), return_counts=True)
+        run.trie.add(different.view(">u4").reshape(-1, longest), counts)
 
 
 def _merged(runs: DataFrame, min_count: int) -> DataFrame:
     """Total counts of phrases, merged by their first two words; rare ones go, but for the number of all words."""
-    totals = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "phrase").agg(F.sum("n").alias("n"))
-    return totals.where((F.col("n") >= min_count) | (F.col("phrase") == "")).select("lang", "phrase", "n")
+    totals = runs.repartition("lang", "prefix").groupBy("lang", "prefix", "rest").agg(F.sum("n").alias("n"))
+    phrase = F.when(F.col("rest") == "", F.col("prefix")).otherwise(F.concat_ws(" ", "prefix", "rest"))
+    return totals.where((F.col("n") >= min_count) | (F.col("prefix") == "")).select("lang", phrase.alias("phrase"), "n")
 
 
 def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5) -> DataFrame:
@@ -251,7 +268,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 100, longest: int = 5) -> Da
     for the empty phrase the number of all words. ``docs`` has the columns lang and text, without nulls."""
     spark = docs.sparkSession
     texts = docs.select("lang", F.col("text").cast("binary"))
-    schema = "lang string, prefix string, phrase string, n long"
+    schema = "lang string, prefix string, rest string, n long"
     words = durable(_merged(texts.mapInArrow(_count_words, schema), min_count))
     frequent_words = spark.sparkContext.broadcast(FrequentSet.of(words).bits)
     pairs = durable(_merged(texts.mapInArrow(_count_phrases(2, 2, frequent_words), schema), min_count))
@@ -283,6 +300,7 @@ def collocations(docs: DataFrame, min_count: int = 100, longest: int = 5, absorb
                        F.expr("array_join(slice(words, k + 1, size(words)), ' ')").alias("right"))
     part = lambda phrase, n: counts.select("lang", F.col("phrase").alias(phrase), F.col("n").alias(n))
     total = counts.where("phrase = ''").select("lang", "n")
+    total = F.broadcast(total) if total.count() <= BROADCAST_LANGS else total
     scored = cuts.join(part("left", "l"), ["lang", "left"]).join(part("right", "r"), ["lang", "right"]).join(total, "lang").withColumn(
         "score", F.expr("(CAST(1000 * a AS DECIMAL(19)) * CAST(n AS DECIMAL(18))) div (CAST(l AS DECIMAL(19)) * CAST(r AS DECIMAL(18)))"))
     lowest = scored.groupBy("lang", "phrase", "a", "n").agg(F.min(F.struct("score", "k", "l", "r")).alias("cut"))

@@ -66,19 +66,19 @@ def test_scores_beyond_64_bits_are_exact(spark, monkeypatch):
 
 def test_trie_counts_and_spills_sorted_runs():
     rng = random.Random(3)
-    trie, expected, got = phrases.PhraseTrie(burst=3, limit=60), Counter(), Counter()
-    for _ in range(3000):
-        phrase = b"".join(rng.randrange(1, 5).to_bytes(4, "big") for _ in range(rng.randrange(2, 6)))
-        expected[phrase] += 2
-        trie.add(phrase, 2)
+    trie, expected, got = phrases.PhraseTrie(width=5, burst=3, limit=60), Counter(), Counter()
+    for _ in range(300):
+        new = Counter(tuple([rng.randrange(1, 5) for _ in range(size)] + [0] * (5 - size)) for size in rng.choices([2, 3, 4, 5], k=10))
+        expected += new
+        trie.add(np.array(sorted(new), dtype=">u4"), np.array([new[p] for p in sorted(new)]))
         if trie.size >= trie.limit:
-            run = list(trie.spill())
+            for run, counts in trie.spill():
+                run = [tuple(p) for p in run.tolist()]
+                assert run == sorted(run) and len({p[0] for p in run}) == 1
+                got += Counter(dict(zip(run, counts)))
             assert trie.size <= trie.limit // 2
-            for first in {p[:4] for p, _ in run}:
-                below = [p for p, _ in run if p[:4] == first]
-                assert below == sorted(below)
-            got.update(dict(run))
-    got.update(dict(trie.spill(everything=True)))
+    for run, counts in trie.spill(everything=True):
+        got += Counter(dict(zip(map(tuple, run.tolist()), counts)))
     assert got == expected and trie.size == 0
 
 
@@ -89,8 +89,8 @@ def test_phrases_across_slices_count_once(monkeypatch):
     batch = pa.RecordBatch.from_arrays([pa.array(["en"]), pa.array([text.encode()])], ["lang", "text"])
     got = Counter()
     for out in phrases._count_phrases(2, 5, everything, everything, limit=30)(iter([batch])):
-        for phrase, n in zip(out["phrase"].to_pylist(), out["n"].to_pylist()):
-            got[phrase] += n
+        for prefix, rest, n in zip(*(out[c].to_pylist() for c in ("prefix", "rest", "n"))):
+            got[f"{prefix} {rest}".strip()] += n
     expected = Counter()
     for piece in text.split("."):
         words = piece.split()
