@@ -174,17 +174,20 @@ def _import(t: Tables):
 
 
 def import_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sales orders assembled from the pending notification queue (rejects, notes and reservations beside)."""
-    return _import(Tables(spark, tables_dir))["orders"]
+    """Every sales order that the pending queue names, with what the import does: created, tracking_updated, unchanged or
+    rejected with a reason."""
+    return _import(Tables(spark, tables_dir))["outcomes"]
 
 
 def assemble_sales_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 24-field sales order with nested lines, one per cart chunk."""
-    return _import(Tables(spark, tables_dir))["orders"]
+    from parcelwise.plans.assembly import assemble_sales_orders as assemble
+    t = Tables(spark, tables_dir)
+    return assemble(t.notifications, t.marketplace_orders, t.shipments, t.products)
 
 
 def write_import(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
-    """Write new orders, rejects, updates of known orders, upserts, reservations, reserved stock and notes of one run.
+    """Write new orders, rejects, updates of known orders, reservations, reserved stock and notes of one run.
 
     ``unreadable`` holds the pending notifications that name no order.
     """
@@ -192,7 +195,7 @@ def write_import(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
     with staged_run(spark):
         out = _import(Tables(spark, tables_dir))
         base = out_dir.rstrip("/")
-        for name in ("orders", "rejects", "updates", "upserts", "reservations", "reserves", "notes", "unreadable"):
+        for name in ("orders", "rejects", "updates", "reservations", "reserves", "notes", "unreadable"):
             out[name].write.mode("overwrite").parquet(f"{base}/{name}")
 
 

@@ -1,10 +1,11 @@
-"""Report jobs: panel history, missed shipments and the purchase list."""
+"""Report jobs: panel history, missed shipments, the purchase list and which orders the stock can serve."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from parcelwise.plans import reports as R
+from parcelwise.plans import stock as S
 from parcelwise.session import durable, staged_run
 from parcelwise.sources.tables import Tables
 
@@ -30,3 +31,19 @@ def write_purchase_list(spark: SparkSession, tables_dir: str, out_dir: str) -> N
         lines = durable(R.open_order_lines(t.marketplace_orders, t.products))
         R.stock_shortages(lines, t.products).write.mode("overwrite").parquet(f"{out_dir}/shortages")
         R.lines_without_product(lines).write.mode("overwrite").parquet(f"{out_dir}/lines_without_product")
+
+
+def allocate_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which open orders the stock can serve, each order after all earlier ones."""
+    t = Tables(spark, tables_dir)
+    needs = S.units_needed(R.open_order_lines(t.marketplace_orders, t.products), t.products)
+    return S.allocate_stock(needs).where("product_id IS NOT NULL")
+
+
+def write_allocation(spark: SparkSession, tables_dir: str, out_dir: str) -> None:
+    """Write what each open order finds of its products and, beside it, the reserved stock that every product ends with."""
+    t = Tables(spark, tables_dir)
+    with staged_run(spark):
+        needs = durable(S.units_needed(R.open_order_lines(t.marketplace_orders, t.products), t.products))
+        S.allocate_stock(needs).where("product_id IS NOT NULL").write.mode("overwrite").parquet(f"{out_dir}/allocation")
+        S.reserved_after(needs, t.products).write.mode("overwrite").parquet(f"{out_dir}/reserves")

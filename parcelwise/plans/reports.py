@@ -83,7 +83,7 @@ def open_order_lines(marketplace_orders: DataFrame, products: DataFrame,
                      closed: Sequence[str] = CLOSED_FOR_STOCK) -> DataFrame:
     """Catalogue-matched lines of open orders that ship from our own stock."""
     latest = latest_fetch(marketplace_orders, ["pack_id", "seller", "status", "shipping", "feedback", "date_created", "order_items"])
-    lines = flatten_order_lines(latest.where(~F.coalesce(F.col("status").isin(list(closed)), F.lit(False))))
+    lines = flatten_order_lines(latest.where(~F.coalesce(F.col("status").isin(list(closed)), F.lit(False))), "date_created")
     own = lines.where(~F.coalesce(F.col("logistic_type") == C.FULFILMENT, F.lit(False)))
     return I.resolve_products(own, products)
 

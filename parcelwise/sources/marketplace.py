@@ -59,16 +59,16 @@ def load_marketplace_orders(marketplace_orders: DataFrame) -> DataFrame:
     return flatten_order_lines(latest_fetch(marketplace_orders))
 
 
-def flatten_order_lines(latest: DataFrame) -> DataFrame:
-    """One row per order line of already de-duplicated orders, with the order's header fields."""
+def flatten_order_lines(latest: DataFrame, *extra: str) -> DataFrame:
+    """One row per order line of already de-duplicated orders, with the order's header fields and the columns ``extra``."""
     exploded = latest.select(
         F.col("id").alias("order_id"), "pack_id", F.col("seller.id").alias("seller_id"),
         F.col("status").alias("order_status"), F.col("shipping.id").alias("shipping_id"),
         F.coalesce(F.col("feedback.sale.fulfilled"), F.lit(False)).alias("fulfilled"),
-        iso_wall_clock("date_created").alias("created_local"),
+        iso_wall_clock("date_created").alias("created_local"), *extra,
         F.posexplode("order_items").alias("pos", "it"))
     return exploded.select(
-        "order_id", (F.col("pos") + 1).cast("int").alias("position"), "pack_id", "seller_id", "order_status",
+        "order_id", *extra, (F.col("pos") + 1).cast("int").alias("position"), "pack_id", "seller_id", "order_status",
         "shipping_id", "fulfilled", "created_local", F.col("it.item.id").alias("listing_id"),
         resolve_sku(F.col("it.item.seller_sku"), F.col("it.item.seller_custom_field")).alias("sku"),
         F.col("it.item.title").alias("title"), F.col("it.quantity").alias("quantity"),
