@@ -35,24 +35,25 @@ def chunk_carts(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFra
     return I.chunk_carts(_members(Tables(spark, tables_dir)), size)
 
 
-def _resolved(t: Tables) -> DataFrame:
-    return I.matched_lines(t.marketplace_orders, t.products)
+def _resolved(t: Tables, *header: str, facts: tuple[str, ...] = ()) -> DataFrame:
+    """Catalogue-matched order lines with only those columns of the order and of the product that a job uses."""
+    return I.resolve_products(M.flatten_order_lines(M.latest_fetch(t.marketplace_orders, [*header, "order_items"])), t.products, facts)
 
 
 def resolve_products(spark: SparkSession, tables_dir: str) -> DataFrame:
-    r = _resolved(Tables(spark, tables_dir))
+    r = _resolved(Tables(spark, tables_dir), facts=("p_list_price",))
     return r.select("order_id", "position", "sku", "product_id", F.col("p_list_price").alias("list_price"), "matched")
 
 
 def expand_kits(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.expand_kits(_resolved(t), t.products).select(
+    return I.expand_kits(_resolved(t, facts=("p_components",)), t.products).select(
         "order_id", "position", "component", "product_id", "name", "quantity", "list_price")
 
 
 def union_order_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    r = _resolved(t)
+    r = _resolved(t, facts=("p_list_price", "p_components"))
     return I.union_order_lines(r, I.expand_kits(r, t.products))
 
 
@@ -61,7 +62,7 @@ def net_stock(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _flags(t: Tables) -> DataFrame:
-    return I.line_flags(_resolved(t), t.shipments)
+    return I.line_flags(_resolved(t, "shipping", facts=("p_net_stock",)), t.shipments)
 
 
 def flag_auto_confirm(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -86,17 +87,17 @@ def map_payment_method(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def running_reservations(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    return I.running_reservations(M.latest_fetch(t.marketplace_orders), t.products)
+    return I.running_reservations(M.latest_fetch(t.marketplace_orders, ["order_items", "date_created"]), t.products)
 
 
 def kit_price_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
-    r = _resolved(t)
+    r = _resolved(t, facts=("p_components",))
     return I.kit_price_gap(r, I.expand_kits(r, t.products))
 
 
 def net_price_and_gap(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return I.net_price_and_gap(_resolved(Tables(spark, tables_dir)))
+    return I.net_price_and_gap(_resolved(Tables(spark, tables_dir), facts=("p_list_price",)))
 
 
 def format_tracking(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -178,14 +178,15 @@ def distinct_snapshots(spark: SparkSession, tables_dir: str, lo: datetime = date
 def incremental_with_lookback(spark: SparkSession, tables_dir: str, mark: datetime | None = datetime(2024, 5, 10),
                               lookback_days: int = 20) -> DataFrame:
     from parcelwise.plans.ledger import changed_since_mark
-    return changed_since_mark(Tables(spark, tables_dir).sales_orders, mark, lookback_days).select(
+    return changed_since_mark(Tables(spark, tables_dir).sales_orders, mark, lookback_days, columns=["so_name", "state", "tracking_ref"]).select(
         "order_id", "so_name", "state", "tracking_ref", "write_date")
 
 
 def orders_in_range(spark: SparkSession, tables_dir: str, start: datetime = datetime(2024, 4, 1),
                     end: datetime = datetime(2024, 4, 8)) -> DataFrame:
     from parcelwise.plans.ledger import orders_in_range as oir
-    return oir(Tables(spark, tables_dir).sales_orders, start, end).select("order_id", "so_name", "date_order", "state")
+    columns = ["so_name", "date_order", "state"]
+    return oir(Tables(spark, tables_dir).sales_orders, start, end, columns).select("order_id", *columns)
 
 
 def classify_label_response(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -222,7 +223,7 @@ def resolve_sellers(spark: SparkSession, tables_dir: str, default_account: int |
     from parcelwise.plans.decisions import resolve_sellers as rs
     from parcelwise.sources.sales_orders import current_orders
     t = Tables(spark, tables_dir)
-    cur = current_orders(t.sales_orders).select("order_id", "seller_id")
+    cur = current_orders(t.sales_orders, ["seller_id"]).select("order_id", "seller_id")
     return rs(cur, t.marketplace_orders, default_account).select("order_id", "seller_id", "account", "nickname", "rejected")
 
 

@@ -136,7 +136,7 @@ def candidate_keys(orders: DataFrame) -> DataFrame:
 
 def semi_match_either_key(sales_orders: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Current orders with any snapshot, over all history, under their reference or cart id."""
-    cur = current_orders(sales_orders).select("order_id", "channel_ref", null_if_sentinel("pack_id").alias("pack_id"))
+    cur = current_orders(sales_orders, ["channel_ref", "pack_id"]).select("order_id", "channel_ref", null_if_sentinel("pack_id").alias("pack_id"))
     keys = snapshots.select(F.trim("txn_id").alias("txn"))
     return semi_join_any(cur, keys, "txn", ["channel_ref", "pack_id"], "order_id")
 

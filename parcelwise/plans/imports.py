@@ -8,6 +8,8 @@ order, and each incoming order is created or has its tracking updated.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from parcelwise.functions.text import format_tracking, member_ids
 from parcelwise.operators import prefix
 from parcelwise.operators.latest import first_per_key
 from parcelwise.operators.matching import spread_nulls
-from parcelwise.sources.marketplace import latest_fetch, load_marketplace_orders
+from parcelwise.sources.marketplace import latest_fetch
 from parcelwise.sources.sales_orders import current_orders
 
 # ---------------------------------------------------------------- notifications
@@ -124,21 +126,21 @@ def catalogue_by_sku(products: DataFrame) -> DataFrame:
     return first_per_key(products.where(F.col("sku").isNotNull()), ["sku"], ["product_id"])
 
 
-def resolve_products(lines: DataFrame, products: DataFrame) -> DataFrame:
-    """Lines with their catalogue product by exact SKU (``matched`` false and NULL product otherwise)."""
-    cat = catalogue_by_sku(products).select(
-        "sku", "product_id", F.col("list_price").alias("p_list_price"), F.col("name").alias("p_name"),
-        F.col("gross_price").alias("p_gross_price"), F.col("kit_components").alias("p_components"),
-        net_stock_expr(F.col("sku"), F.col("category"), F.col("stock_real"), F.col("stock_reserved"),
-                       F.col("stock_supplier")).alias("p_net_stock"),
-        F.col("stock_real").alias("p_stock_real"), F.col("stock_reserved").alias("p_stock_reserved"),
-        F.col("stock_supplier").alias("p_stock_supplier"), F.col("category").alias("p_category"))
-    j = lines.join(cat.withColumnRenamed("sku", "_sku"), spread_nulls("sku", lines.columns) == F.col("_sku"), "left").drop("_sku")
-    return j.withColumn("matched", F.col("product_id").isNotNull())
+#: What an order line can take over from its product.
+PRODUCT_FACTS = {"p_list_price": ("list_price",), "p_name": ("name",), "p_components": ("kit_components",),
+                 "p_net_stock": ("category", "stock_real", "stock_reserved", "stock_supplier")}
 
 
-def matched_lines(marketplace_orders: DataFrame, products: DataFrame) -> DataFrame:
-    return resolve_products(load_marketplace_orders(marketplace_orders), products)
+def resolve_products(lines: DataFrame, products: DataFrame, facts: Sequence[str] = tuple(PRODUCT_FACTS)) -> DataFrame:
+    """Lines with their catalogue product by exact SKU (``matched`` false and NULL product otherwise) and its ``facts``."""
+    sources = [c for f in facts for c in PRODUCT_FACTS[f]]
+    cat = catalogue_by_sku(products.select("sku", "product_id", *sources))
+    value = {f: F.col(PRODUCT_FACTS[f][0]) for f in facts}
+    if "p_net_stock" in value:
+        value["p_net_stock"] = net_stock_expr(F.col("sku"), F.col("category"), F.col("stock_real"), F.col("stock_reserved"), F.col("stock_supplier"))
+    cat = cat.select(F.col("sku").alias("_sku"), "product_id", *[v.alias(f) for f, v in value.items()])
+    j = lines.join(cat, spread_nulls("sku", lines.columns) == F.col("_sku"), "left").drop("_sku")
+    return j.withColumn("matched", F.col("product_id").isNotNull())
 
 
 def is_kit_sku(sku: Column) -> Column:
@@ -267,9 +269,9 @@ def qualifying_reservations(latest: DataFrame, products: DataFrame) -> DataFrame
                          F.coalesce(F.col("it.item.seller_sku"), F.col("it.item.seller_custom_field")).alias("sku"),
                          F.col("it.quantity").alias("quantity"), F.col("it.item.logistic_type").alias("logistic_type"))
     lines = lines.where(~F.coalesce(F.col("logistic_type") == C.FULFILMENT, F.lit(False)))
-    prod = catalogue_by_sku(products).where(~is_kit_sku(F.col("sku")))
-    return lines.join(prod.select("sku", "product_id", "category", "stock_real", "stock_reserved", "stock_supplier"),
-                      "sku", "inner")
+    stock = ["category", "stock_real", "stock_reserved", "stock_supplier"]
+    prod = catalogue_by_sku(products.select("sku", "product_id", *stock)).where(~is_kit_sku(F.col("sku")))
+    return lines.join(prod, "sku")
 
 
 def running_reservations(latest: DataFrame, products: DataFrame) -> DataFrame:

@@ -178,17 +178,17 @@ def distinct_snapshots(snapshots: DataFrame, lo: datetime, hi: datetime, status:
 
 
 def changed_since_mark(sales_orders: DataFrame, mark: datetime | None, lookback_days: int = C.LOOKBACK_DAYS,
-                       start: datetime = datetime(2024, 3, 1)) -> DataFrame:
-    """Current versions changed since ``mark - lookback`` (or since ``start`` without a mark)."""
+                       start: datetime = datetime(2024, 3, 1), columns: list[str] | None = None) -> DataFrame:
+    """Current versions changed since ``mark - lookback`` (or since ``start`` without a mark), with ``columns`` or all."""
     from parcelwise.sources.sales_orders import changed_since, current_orders
     bound = (mark - timedelta(days=lookback_days)) if mark is not None else start
-    return current_orders(changed_since(sales_orders, ts_lit(bound))).where(F.col("write_date") >= ts_lit(bound))
+    return current_orders(changed_since(sales_orders, ts_lit(bound)), columns).where(F.col("write_date") >= ts_lit(bound))
 
 
-def orders_in_range(sales_orders: DataFrame, start: datetime, end: datetime) -> DataFrame:
-    """Current versions whose order date is in ``[start, end)``."""
+def orders_in_range(sales_orders: DataFrame, start: datetime, end: datetime, columns: list[str] | None = None) -> DataFrame:
+    """Current versions whose order date is in ``[start, end)``, with ``columns`` (date_order among them) or all."""
     from parcelwise.sources.sales_orders import current_orders
-    return current_orders(sales_orders).where((F.col("date_order") >= ts_lit(start)) & (F.col("date_order") < ts_lit(end)))
+    return current_orders(sales_orders, columns).where((F.col("date_order") >= ts_lit(start)) & (F.col("date_order") < ts_lit(end)))
 
 
 AUDIT_TEXT = ". Se insertó la guía de MercadoLibre para la orden "
@@ -207,5 +207,5 @@ def obtained_tracking(sales_orders: DataFrame, ledger: DataFrame) -> DataFrame:
     from parcelwise.functions.text import mark_tracking
     from parcelwise.sources.sales_orders import current_orders
     got = ledger.where(status_word() == C.GUIDE_OBTAINED).select("order_id")
-    cur = current_orders(sales_orders).join(got, "order_id", "left_semi")
+    cur = current_orders(sales_orders, ["so_name", "tracking_ref"]).join(got, "order_id", "left_semi")
     return cur.select("order_id", mark_tracking("tracking_ref", "so_name").alias("new_tracking"))

@@ -54,22 +54,28 @@ LINE_COLUMNS = ["order_id", "position", "pack_id", "seller_id", "order_status",
                 "created_local", "listing_id", "sku", "title", "quantity", "unit_price", "logistic_type"]
 
 
+#: Columns of a fetched order that its lines carry along.
+HEADER_SOURCES = ("pack_id", "seller", "status", "shipping", "feedback", "date_created")
+
+
 def load_marketplace_orders(marketplace_orders: DataFrame) -> DataFrame:
     """Latest fetch of each order, flattened to one row per order line with its header fields."""
-    return flatten_order_lines(latest_fetch(marketplace_orders))
+    return flatten_order_lines(latest_fetch(marketplace_orders, [*HEADER_SOURCES, "order_items"]))
 
 
 def flatten_order_lines(latest: DataFrame, *extra: str) -> DataFrame:
-    """One row per order line of already de-duplicated orders, with the order's header fields and the columns ``extra``."""
-    exploded = latest.select(
-        F.col("id").alias("order_id"), "pack_id", F.col("seller.id").alias("seller_id"),
-        F.col("status").alias("order_status"), F.col("shipping.id").alias("shipping_id"),
-        F.coalesce(F.col("feedback.sale.fulfilled"), F.lit(False)).alias("fulfilled"),
-        iso_wall_clock("date_created").alias("created_local"), *extra,
-        F.posexplode("order_items").alias("pos", "it"))
+    """One row per order line of already de-duplicated orders, with those header fields whose columns ``latest`` has, and ``extra``."""
+    header = {"pack_id": F.col("pack_id"), "seller": F.col("seller.id").alias("seller_id"), "status": F.col("status").alias("order_status"),
+              "shipping": F.col("shipping.id").alias("shipping_id"),
+              "feedback": F.coalesce(F.col("feedback.sale.fulfilled"), F.lit(False)).alias("fulfilled"),
+              "date_created": iso_wall_clock("date_created").alias("created_local")}
+    carried = [c for source, c in header.items() if source in latest.columns]
+    exploded = latest.select(F.struct(F.lit(0).alias("_"), *carried).alias("head"), F.col("id").alias("order_id"), *extra,
+                             F.posexplode("order_items").alias("pos", "it"))
+    names = [n for n in exploded.schema["head"].dataType.names if n != "_"]
     return exploded.select(
-        "order_id", *extra, (F.col("pos") + 1).cast("int").alias("position"), "pack_id", "seller_id", "order_status",
-        "shipping_id", "fulfilled", "created_local", F.col("it.item.id").alias("listing_id"),
+        "order_id", *extra, (F.col("pos") + 1).cast("int").alias("position"), *[F.col(f"head.{n}") for n in names],
+        F.col("it.item.id").alias("listing_id"),
         resolve_sku(F.col("it.item.seller_sku"), F.col("it.item.seller_custom_field")).alias("sku"),
         F.col("it.item.title").alias("title"), F.col("it.quantity").alias("quantity"),
         F.col("it.unit_price").alias("unit_price"), F.col("it.item.logistic_type").alias("logistic_type"))

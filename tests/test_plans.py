@@ -8,6 +8,7 @@ one row per block of the block-wise rank.
 """
 
 import inspect
+import re
 
 import pytest
 
@@ -57,5 +58,32 @@ def test_plan_shape(spark, small_dir, name, job):
         assert name in BOUNDED_SINGLE_PARTITION
 
 
+STOCK = "category product_id sku stock_real stock_reserved stock_supplier"
+#: Columns that each scan of a job may read.
+READS = {
+    "semi_match_either_key": ["channel_ref order_id pack_id write_date", "txn_id"],
+    "orders_in_range": ["date_order order_id so_name state write_date"],
+    "mark_tracking": ["order_id so_name tracking_ref write_date", "order_id status"],
+    "resolve_sellers": ["order_id seller_id write_date", "seller"],
+    "incremental_with_lookback": ["order_id so_name state tracking_ref write_date", "order_id write_date"],
+    "resolve_products": ["fetched_at id order_items", "list_price product_id sku"],
+    "expand_kits": ["fetched_at id order_items", "kit_components product_id sku", "list_price name product_id"],
+    "union_order_lines": ["fetched_at id order_items", "kit_components list_price product_id sku", "list_price product_id"],
+    "kit_price_gap": ["fetched_at id order_items", "gross_price product_id", "kit_components product_id sku"],
+    "net_price_and_gap": ["fetched_at id order_items", "list_price product_id sku"],
+    "flag_auto_confirm": [STOCK, "fetched_at id order_items shipping", "shipping_id tracking_number"],
+    "rollup_line_flags": [STOCK, "fetched_at id order_items shipping", "shipping_id tracking_number"],
+    "assign_state_warehouse": [STOCK, "fetched_at id order_items shipping", "shipping_id tracking_number"],
+    "running_reservations": [STOCK, "date_created fetched_at id order_items"],
+}
+
+
+@pytest.mark.parametrize("name", READS)
+def test_scans_read_only_used_columns(spark, small_dir, name):
+    plan = dict(JOBS)[name](spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    scans = {" ".join(sorted(re.findall(r"(\w+)#", columns))) for columns in re.findall(r"FileScan parquet \[([^\]]*)\]", plan)}
+    assert scans == set(READS[name])
+
+
 def test_every_job_is_checked():
     assert len(JOBS) > 80
