@@ -45,24 +45,34 @@ def new_order_decisions(sales_orders: DataFrame, snapshots: DataFrame, ledger: D
 def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame, pickings: DataFrame,
                     attachments: DataFrame, label_responses: DataFrame, shipments: DataFrame,
                     marketplace_orders: DataFrame, as_of: datetime, since: datetime,
-                    old_mark: datetime | None, cutoff_hour: int = C.CUTOFF_HOUR) -> dict[str, DataFrame]:
-    """Returns the new ledger and the run's side outputs as DataFrames (nothing is written here)."""
+                    old_mark: datetime | None, cutoff_hour: int = C.CUTOFF_HOUR, only: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Returns the new ledger and the run's side outputs as DataFrames (nothing is written here).
+
+    ``ledger_changes`` holds the new and changed entries alone. With ``only`` (order_id) the run looks at those orders and
+    their entries; all others stay as they are.
+    """
+    chosen = (lambda df: df) if only is None else (lambda df: df.join(only, "order_id", "left_semi").select(*df.columns))
+    sales_orders = chosen(sales_orders)
     _, _, hour = python_local_bounds(as_of)
     cutoff_passed = hour >= cutoff_hour
 
-    refreshed = durable(LG.refresh_deferred(LG.deferred_entries(ledger, as_of), snapshots))
+    refreshed = durable(LG.refresh_deferred(chosen(LG.deferred_entries(ledger, as_of)), snapshots))
     ledger1 = LG.merge_ledger(ledger, refreshed, as_of)
 
     today = D.latest_status_in_day(snapshots, as_of)
-    queue = LG.retry_queue(ledger1)
+    queue = chosen(LG.retry_queue(ledger1))
     retried = durable(DC.decide_retries(queue, marketplace_orders, shipments, label_responses, today, cutoff_passed))
-    ledger2 = LG.merge_ledger(ledger1, DC.retry_updates(retried), as_of)
+    retry_updates = DC.retry_updates(retried)
+    ledger2 = LG.merge_ledger(ledger1, retry_updates, as_of)
 
     stages, decided = new_order_decisions(sales_orders, snapshots, ledger, pickings, marketplace_orders, shipments,
                                           label_responses, as_of, since, cutoff_hour)
     worklist = stages["worklist"]
     current = current_orders(sales_orders, ["so_name", "tracking_ref"])
-    ledger3 = LG.append_ledger(ledger2, DC.new_order_rows(decided, as_of))
+    # Merges change neither ids nor references, so new entries follow from the ledger as it was.
+    fresh = LG.fresh_entries(ledger, DC.new_order_rows(decided, as_of))
+    ledger3 = ledger2.unionByName(fresh)
+    changes = LG.changed_entries(ledger, [refreshed, retry_updates], as_of).unionByName(fresh)
 
     obtained_new = decided.where(F.col("decision") == "obtained").select(
         F.col("order_id"), F.col("so_name"), F.col("zpl"), F.col("picking_id"))
@@ -96,15 +106,15 @@ def reconcile_cycle(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataF
                .unionByName(retried.where(F.col("decision") == "reject")
                             .select("order_id", "reason", F.lit("retry").alias("stage"))))
     mark = LG.advance_checkpoint(old_mark, stages["matched"])
-    return {"ledger": ledger3, "attachments": new_attachments, "purge": purge, "order_updates": order_updates,
+    return {"ledger": ledger3, "ledger_changes": changes, "attachments": new_attachments, "purge": purge, "order_updates": order_updates,
             "messages": messages, "rejects": rejects, "checkpoint": mark, "worklist": worklist,
             "new_decisions": decided, "retry_decisions": retried}
 
 
-def write_cycle(outputs: dict[str, DataFrame], out_dir: str) -> None:
-    """Write one run's outputs: the ledger first, the mark last (a replay is then safe)."""
+def write_cycle(outputs: dict[str, DataFrame], out_dir: str, ledger: bool = True) -> None:
+    """Write one run's outputs: the ledger first (if wanted), the mark last (a replay is then safe)."""
     base = out_dir.rstrip("/")
-    order = ["ledger", "attachments", "purge", "order_updates", "messages", "rejects", "checkpoint"]
+    order = [*(["ledger"] if ledger else []), "attachments", "purge", "order_updates", "messages", "rejects", "checkpoint"]
     for name in order:
         df = outputs[name]
         if name == "attachments":

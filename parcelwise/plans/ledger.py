@@ -133,8 +133,26 @@ def merge_ledger(ledger: DataFrame, updates: DataFrame, as_of: datetime) -> Data
     return j.select(*out)
 
 
+def changed_entries(ledger: DataFrame, updates: Sequence[DataFrame], as_of: datetime) -> DataFrame:
+    """Only those entries that ``updates``, merged one after the other, change."""
+    ids = updates[0].select("id")
+    for u in updates[1:]:
+        ids = ids.unionByName(u.select("id"))
+    old = ledger.join(ids.distinct(), "id", "left_semi").select(*ledger.columns)
+    new = old
+    for u in updates:
+        new = merge_ledger(new, u, as_of)
+    row = F.struct(*ledger.columns)
+    return new.join(old.select("id", row.alias("_old")), "id").where(~row.eqNullSafe(F.col("_old"))).select(*ledger.columns)
+
+
 def append_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Old rows unchanged plus new attempt rows under fresh ids.
+    """Old rows unchanged plus new attempt rows under fresh ids, as ``fresh_entries`` gives them."""
+    return ledger.unionByName(fresh_entries(ledger, new_rows))
+
+
+def fresh_entries(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
+    """New attempt rows in the ledger's shape, under fresh ids.
 
     A new row whose (order_id, marketplace_reference) is already logged is
     skipped (a missing reference equals a missing one), so a repeated run appends nothing twice. New ids are
@@ -150,7 +168,7 @@ def append_ledger(ledger: DataFrame, new_rows: DataFrame) -> DataFrame:
     for f in ledger.schema.fields:
         if f.name not in fresh.columns:
             fresh = fresh.withColumn(f.name, F.lit(None).cast(f.dataType))
-    return ledger.unionByName(fresh.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema.fields]))
+    return fresh.select(*[F.col(f.name).cast(f.dataType) for f in ledger.schema.fields])
 
 
 def deferred_rows(worklist: DataFrame, as_of: datetime) -> DataFrame:

@@ -1,7 +1,8 @@
 """Label runs in a row: each starts from the ledger and the mark that the last finished run left.
 
-A folder of runs holds ``runs/batch=N`` with the tables of run N, and ``done/batch=N`` once they are complete. A run
-that broke off has no entry in ``done``; the next one with its number replaces its tables.
+A folder of runs holds ``runs/batch=N`` with the tables of run N, the ledger as a table of changes, and ``done/batch=N``
+once all are complete. A run that broke off has no entry in ``done``; the next one with its number replaces its tables
+and its changes. After the first run, which copies the landed ledger, a run writes only the entries that it changes.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from parcelwise.config import LOOKBACK_DAYS
 from parcelwise.functions.common import ts_lit
+from parcelwise.operators.changes import ChangeTable
 from parcelwise.plans.cycle import reconcile_cycle, write_cycle
 from parcelwise.plans.dispatch import dispatch_stages
 from parcelwise.plans.ledger import advance_checkpoint
@@ -27,8 +29,13 @@ def last_run(spark: SparkSession, runs_dir: str) -> int | None:
     return spark.read.schema("batch_id long").parquet(f"{runs_dir}/done").agg(F.max("batch_id")).first()[0]
 
 
+def ledger_table(spark: SparkSession, runs_dir: str) -> ChangeTable:
+    return ChangeTable(spark, f"{runs_dir}/ledger", LEDGER, ["id"])
+
+
 def run_ledger(spark: SparkSession, runs_dir: str, run: int) -> DataFrame:
-    return spark.read.schema(LEDGER).parquet(f"{runs_dir}/runs/batch={run}/ledger")
+    """The ledger as run ``run`` left it."""
+    return ledger_table(spark, runs_dir).newest(run)
 
 
 def run_mark(spark: SparkSession, runs_dir: str, run: int) -> datetime | None:
@@ -38,11 +45,12 @@ def run_mark(spark: SparkSession, runs_dir: str, run: int) -> datetime | None:
 
 
 def write_next_run(tables: Tables, orders: DataFrame, runs_dir: str, run: int, as_of: datetime, since: datetime,
-                   mark: datetime | None = None, lookback_days: int = LOOKBACK_DAYS) -> None:
+                   mark: datetime | None = None, lookback_days: int = LOOKBACK_DAYS, only: DataFrame | None = None) -> None:
     """Run one label cycle as number ``run`` and write its tables.
 
     After a finished run, its ledger and mark are taken up and orders changed since that mark minus
-    ``lookback_days`` are considered. The first run reads the landed ledger and starts at ``since``.
+    ``lookback_days`` are considered. The first run reads the landed ledger and starts at ``since``. ``only`` limits a later run
+    to some orders.
     """
     spark, ledger, last = tables.spark, tables.ledger, last_run(tables.spark, runs_dir)
     if last is not None:
@@ -50,8 +58,14 @@ def write_next_run(tables: Tables, orders: DataFrame, runs_dir: str, run: int, a
         since = since if mark is None else mark - timedelta(days=lookback_days)
     with staged_run(spark):
         out = reconcile_cycle(orders, tables.status_snapshots, ledger, tables.pickings, tables.attachments, tables.label_responses,
-                              tables.shipments, tables.marketplace_orders, as_of, since, mark)
-        write_cycle(out, f"{runs_dir}/runs/batch={run}")
+                              tables.shipments, tables.marketplace_orders, as_of, since, mark, only=None if last is None else only)
+        table = ledger_table(spark, runs_dir)
+        table.append(out["ledger_changes"], run)
+        if last is None:
+            table.write_base(out["ledger"], run)
+        else:
+            table.compact(run)
+        write_cycle(out, f"{runs_dir}/runs/batch={run}", ledger=False)
     spark.range(1).select(F.lit(run).cast("long").alias("batch_id")).write.mode("overwrite").parquet(f"{runs_dir}/done/batch={run}")
 
 

@@ -1,15 +1,13 @@
-"""Shared streaming plumbing: file sources, state folders and keyed upserts."""
+"""Shared streaming plumbing: file sources and state folders."""
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from parcelwise.operators.latest import latest_per_key
-from parcelwise.session import durable, file_system, path_exists, shared_dir, staged_run
+from parcelwise.session import file_system, path_exists, shared_dir
 from parcelwise.sources.tables import SCHEMAS, table_path
 
 
@@ -49,30 +47,6 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.parquet(path)
 
 
-def upsert_latest(batch: DataFrame, out_path: str, keys: Sequence[str], order: Sequence[str], part_col: str) -> None:
-    """Merge a micro-batch into a table partitioned by ``part_col``, keeping the newest row per key.
-
-    Only partitions present in the batch are read (the semi-join lets dynamic
-    partition pruning skip the rest) and only they are rewritten. A rebalance
-    before the write lets adaptive execution size the files: a large partition
-    is split over several tasks, small ones are written by one. The merged
-    rows are staged in the checkpoint folder first, so the overwrite never
-    reads the files it replaces. Replaying a batch yields the same table.
-    """
-    spark = batch.sparkSession
-    if not path_exists(spark, out_path):
-        # first batch: nothing to merge with, so nothing is read from the target
-        first = latest_per_key(batch, [*keys, part_col], order).select(*batch.columns)
-        first.hint("rebalance", part_col).write.partitionBy(part_col).parquet(out_path)
-        return
-    touched = batch.select(part_col).distinct()
-    old = read_state(spark, out_path, batch.schema).join(touched, part_col, "left_semi").select(*batch.columns)
-    with staged_run(spark):
-        merged = durable(latest_per_key(old.unionByName(batch), [*keys, part_col], order).select(*batch.columns))
-        (merged.hint("rebalance", part_col).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(part_col).parquet(out_path))
-
-
 def run_available(query_builder) -> None:
     """Start a query with the available-now trigger and wait for it to finish, re-raising its failure."""
     q = query_builder.trigger(availableNow=True).start()

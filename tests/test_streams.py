@@ -38,17 +38,16 @@ def test_daily_latest_survives_restart_with_late_rows(spark, sf_dir, scratch):
     snaps = Tables(spark, sf_dir).status_snapshots
     cut = snaps.approxQuantile("snapshot_id", [0.6], 0.0)[0]
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
-    out, ck = f"{state}/daily", f"{state}/checkpoint"
     land(spark, snaps.where(F.col("snapshot_id") <= cut), landing, 1)
-    run_available(DL.start_daily_latest(stream_of(spark, "status_snapshots", landing), out, ck))
+    DL.run_daily_latest(spark, stream_of(spark, "status_snapshots", landing), state)
     land(spark, snaps.where(F.col("snapshot_id") > cut), landing, 2)
-    run_available(DL.start_daily_latest(stream_of(spark, "status_snapshots", landing), out, ck))
-    got = spark.read.parquet(out)
-    want = DL.daily_latest(snaps)
-    assert rows(got, DL.COLUMNS) == rows(want, DL.COLUMNS)
-    # a restart with nothing new changes nothing
-    run_available(DL.start_daily_latest(stream_of(spark, "status_snapshots", landing), out, ck))
-    assert rows(spark.read.parquet(out), DL.COLUMNS) == rows(want, DL.COLUMNS)
+    got = DL.run_daily_latest(spark, stream_of(spark, "status_snapshots", landing), state)
+    want = rows(DL.daily_latest(snaps), DL.COLUMNS)
+    assert rows(got, DL.COLUMNS) == want
+    # each arrival wrote only what it changed, and a restart with nothing new changes nothing
+    written = spark.read.parquet(f"{state}/daily_latest/changes").groupBy("version").count().orderBy("version").collect()
+    assert len(written) >= 2 and all(0 < r["count"] < len(want) for r in written)
+    assert rows(DL.run_daily_latest(spark, stream_of(spark, "status_snapshots", landing), state), DL.COLUMNS) == want
 
 
 def test_admitted_keys_survive_restart(spark, sf_dir, scratch):
@@ -139,19 +138,35 @@ def test_new_snapshots_start_a_cycle(spark, small_dir, scratch):
         assert last_run(spark, f"{scratch}/state") == run and ledger.count() >= t.ledger.count()
 
 
+def test_touched_orders_give_the_ledger_of_a_full_cycle(spark, small_dir, scratch):
+    """Few orders and snapshots arrive late; following them must change the ledger as a cycle over everything does."""
+    t, got = Tables(spark, small_dir), {}
+    for part, late in ((0, F.col("order_id") % 10 > 0), (1, F.col("order_id") % 10 == 0)):
+        land(spark, t.sales_orders.where(late), f"{scratch}/orders", part)
+        land(spark, t.status_snapshots.where((F.col("snapshot_id") % 20 == 0) == bool(part)), f"{scratch}/snapshots", part)
+        for touched_only in (True, False):
+            orders, snapshots = stream_of(spark, "sales_orders", f"{scratch}/orders"), stream_of(spark, "status_snapshots", f"{scratch}/snapshots")
+            seen = Tables(spark, small_dir)
+            seen.__dict__["status_snapshots"] = spark.read.schema(SCHEMAS["status_snapshots"]).option(
+                "recursiveFileLookup", "true").parquet(f"{scratch}/snapshots")
+            got[touched_only] = RS.run_stream_reconcile(seen, orders, f"{scratch}/{touched_only}", AS_OF, SINCE, MARK, snapshots, touched_only)
+    columns = [c for c in t.ledger.columns if c != "updated_at"]
+    assert rows(got[True], columns) == rows(got[False], columns)
+    changed = spark.read.parquet(f"{scratch}/True/ledger/changes").where("version > 0").count()
+    assert 0 < changed < t.ledger.count() / 10
+
+
 def test_lookback_stream_survives_restart(spark, sf_dir, scratch):
     from parcelwise.plans.ledger import changed_since_mark
     from parcelwise.streaming import incremental as INC
     versions = Tables(spark, sf_dir).sales_orders
     landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
-    out, ck = f"{state}/orders", f"{state}/checkpoint"
     cut = F.lit(datetime(2024, 5, 1))
     land(spark, versions.where(F.col("write_date") < cut), landing, 1)
-    run_available(INC.start_incremental(stream_of(spark, "sales_orders", landing), MARK, out, ck))
+    INC.run_incremental(spark, stream_of(spark, "sales_orders", landing), MARK, state)
     # the later arrival carries newer versions of orders already stored, and repeats old ones
     land(spark, versions, landing, 2)
-    run_available(INC.start_incremental(stream_of(spark, "sales_orders", landing), MARK, out, ck))
-    got = spark.read.parquet(out).select(*INC.COLUMNS)
+    got = INC.run_incremental(spark, stream_of(spark, "sales_orders", landing), MARK, state)
     want = changed_since_mark(versions, MARK).select(*INC.COLUMNS)
     assert rows(got, INC.COLUMNS) == rows(want, INC.COLUMNS)
 
