@@ -1,7 +1,8 @@
 """Import marketplace orders as their notifications arrive.
 
 Each arrival writes its own folders (``batch=N``) under the state folder, and an order that an earlier arrival imported
-is left alone. A replayed arrival replaces its folders by equal ones, so nothing is imported twice across restarts.
+is left alone. A rejected order gets another look when it is notified again, or with the next arrival after its answer
+has landed; its newest outcome counts. A replayed arrival replaces its folders by equal ones, so nothing is imported twice across restarts.
 
 - ``outcomes``: one row per order brought in, with what to do about it and why it was rejected
 - ``lines``: priced lines of the sales orders to create
@@ -18,6 +19,7 @@ from parcelwise.config import CART_CHUNK
 from parcelwise.functions.common import has_text, trim_space
 from parcelwise.functions.text import format_tracking
 from parcelwise.operators import prefix
+from parcelwise.operators.latest import latest_per_key
 from parcelwise.plans import imports as I
 from parcelwise.plans.assembly import sales_order_lines
 from parcelwise.session import durable, staged_run
@@ -91,8 +93,10 @@ def start_import(stream: DataFrame, orders: DataFrame, shipments: DataFrame, sal
             df.write.mode("overwrite").parquet(f"{state_dir}/{name}/batch={batch_id}")
 
         with staged_run(spark):
-            earlier = imported(spark, state_dir).where(F.col("batch") < batch_id).select("mp_order_id")
-            brought = durable(orders_brought_in(batch, orders, shipments).join(earlier, "mp_order_id", "left_anti"))
+            earlier = imported(spark, state_dir, before=batch_id)
+            answered = earlier.where("reason = 'order_not_found'").join(orders.select(F.col("id").alias("mp_order_id")), "mp_order_id", "left_semi")
+            named = orders_brought_in(batch, orders, shipments).unionByName(answered.select("mp_order_id")).distinct()
+            brought = durable(named.join(earlier.where("action != 'rejected'"), "mp_order_id", "left_anti"))
             outcomes, resolved = import_arrival(brought, orders, shipments, sales_orders, products)
             outcomes = durable(outcomes)
             created = outcomes.where(F.col("action") == "create").select(F.col("mp_order_id").alias("order_id"), "reference")
@@ -106,9 +110,10 @@ def start_import(stream: DataFrame, orders: DataFrame, shipments: DataFrame, sal
     return stream.writeStream.foreachBatch(step).option("checkpointLocation", f"{state_dir}/checkpoint")
 
 
-def imported(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Every order imported so far, with the number of the arrival that brought it in."""
-    return read_state(spark, f"{state_dir}/outcomes", OUTCOMES)
+def imported(spark: SparkSession, state_dir: str, before: int | None = None) -> DataFrame:
+    """The newest outcome of every order so far, or ``before`` an arrival, with the number of the arrival that gave it."""
+    outcomes = read_state(spark, f"{state_dir}/outcomes", OUTCOMES)
+    return latest_per_key(outcomes if before is None else outcomes.where(F.col("batch") < before), ["mp_order_id"], ["batch"])
 
 
 def run_import(spark: SparkSession, stream: DataFrame, orders: DataFrame, shipments: DataFrame, sales_orders: DataFrame,

@@ -215,5 +215,8 @@ def test_import_takes_each_order_once_across_restarts(spark, scratch):
     assert arrive("1 ", "1", "claim-3", None) == (cart, 2)
     rest = {3: ("update_tracking", "m/n", None, 2.5), 4: ("rejected", None, None, None), 8: ("rejected", None, None, None)}
     assert arrive("2", "3", "4", "8") == (cart | rest, 5)
+    # the answer about order 8 lands after its notification, which nobody repeats
+    orders = orders.unionByName(rows(T.MARKETPLACE_ORDERS, {"id": 8, "status": "paid", "shipping": (8,), "order_items": []}))
+    assert arrive("1") == (cart | rest | {8: ("create", None, "8", None)}, 5)
     reserved = spark.read.parquet(f"{scratch}/state/reserved").groupBy("product_id").sum("quantity").collect()
     assert [tuple(r) for r in reserved] == [(1, 4)]
