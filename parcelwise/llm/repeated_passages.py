@@ -4,7 +4,7 @@ A window of ``WINDOW`` words is removed if the same words start earlier. To find
 window, short anchor windows are hashed only at word positions whose remainder modulo ``PERIOD`` is in ``COVER``.
 The cover holds two elements of every difference, so wherever two equal windows lie, some anchor of one meets an
 anchor of the other at the same offset. Only windows around repeated anchors are then extended to full length and
-compared with each other.
+compared with each other, by 96 bits of a cryptographic hash of their words.
 
 Repeats within one slice of the input are settled where they are read. A passage that millions of documents share
 is thus sent on once per slice, not once per document.
@@ -29,18 +29,23 @@ WINDOW = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 _LAST = (1 << 63) - 1
+_NO_WINDOWS = np.empty(0, dtype=[("hash", "<i8"), ("check", "<i4")])
 
 
-def _settle(hashes: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _settle(hashes: np.ndarray, order: np.ndarray, checks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """For windows of one slice: routing key, and 2 for a repeat, 1 for a window that is repeated later, else 0.
 
+    Windows are equal if their ``hashes`` are, and their ``checks`` if given.
+
     The first of equal windows in ``order`` travels under their hash and stands for all. The others are known to be
     repeats; they travel under keys of their own, spread over all tasks.
     """
-    rank = np.lexsort((order, hashes))
+    rank = np.lexsort((order, hashes) if checks is None else (order, checks, hashes))
     ranked = hashes[rank]
     later = np.zeros(len(rank), dtype=bool)
     later[1:] = ranked[1:] == ranked[:-1]
+    if checks is not None:
+        later[1:] &= checks[rank][1:] == checks[rank][:-1]
     repeated = later.copy()
     repeated[:-1] |= later[1:]
     route = np.where(later, mix(ranked + np.arange(1, len(rank) + 1, dtype=np.uint64)), ranked)
@@ -71,14 +76,22 @@ def _kept(data: bytes, starts: np.ndarray, ends: np.ndarray) -> str:
     return hashlib.sha256(b" ".join(data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))).hexdigest()
 
 
+def _window_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, near: np.ndarray) -> np.ndarray:
+    """12 bytes for each window that begins at a word in ``near``: a long hash and an int check of its words."""
+    text = b" ".join(data[a:b] for a, b in zip(starts.tolist(), ends.tolist()))
+    begins = np.concatenate([[0], np.cumsum(ends - starts + 1)])
+    found = b"".join(hashlib.blake2b(text[a:b], digest_size=12).digest()
+                     for a, b in zip(begins[near].tolist(), (begins[near + WINDOW] - 1).tolist()))
+    return np.frombuffer(found, dtype=[("hash", "<i8"), ("check", "<i4")])
+
+
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: its word count and full hash, and the full windows around its repeated anchors."""
     for batch in batches:
         found = batch.column("places").to_pylist()
         for first, last, words in split_words(batch.column("text")):
-            at, hashes = words.windows(WINDOW)
             data = words.data.tobytes()
-            counts, digests, starts, values = np.diff(words.first), [], [], []
+            counts, digests, starts, hashes, checks = np.diff(words.first), [], [], [], []
             for row in range(last - first):
                 low, high = words.first[row], words.first[row + 1]
                 digests.append(_kept(data, words.starts[low:high], words.ends[low:high]))
@@ -86,14 +99,16 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near = np.unique((places[:, None] - np.arange(PERIOD)).ravel())
                 near = near[(near >= 0) & (near <= high - low - WINDOW)]
                 starts.append(near.astype(np.int32))
-                values.append(hashes[np.searchsorted(at, low + near)].view(np.int64))
+                found_here = _window_hashes(data, words.starts[low:high], words.ends[low:high], near) if len(near) else _NO_WINDOWS
+                hashes.append(found_here["hash"])
+                checks.append(found_here["check"])
             part = batch.slice(first, last - first)
             has = pa.array([len(s) > 0 for s in starts])
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("tie"), part.column("node"), pa.array(counts.astype(np.int64)), pa.array(digests),
                  pa.array([t if h else None for t, h in zip(part.column("text"), has.to_pylist())], pa.string()),
-                 pa.array(starts, pa.list_(pa.int32())), pa.array(values, pa.list_(pa.int64()))],
-                ["id", "tie", "node", "n_words", "digest", "text", "starts", "hashes"])
+                 pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64())), pa.array(checks, pa.list_(pa.int32()))],
+                ["id", "tie", "node", "n_words", "digest", "text", "starts", "hashes", "checks"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,14 +116,14 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         starts, hashes = batch.column("starts"), batch.column("hashes")
         rows = np.repeat(np.arange(len(batch)), np.diff(np.array(starts.offsets)))
-        place, values = np.array(starts.flatten()), np.array(hashes.flatten()).view(np.uint64)
+        place, values, checks = np.array(starts.flatten()), np.array(hashes.flatten()).view(np.uint64), np.array(batch.column("checks").flatten())
         ids, ties = np.array(batch.column("id"))[rows], np.array(batch.column("tie"))[rows]
         rank = np.empty(len(rows), dtype=np.int64)
         rank[np.lexsort((place, ties, ids))] = np.arange(len(rows))
-        route, seen = _settle(values, rank)
+        route, seen = _settle(values, rank, checks)
         yield pa.RecordBatch.from_arrays(
-            [pa.array(route.view(np.int64)), pa.array(ids), pa.array(ties), pa.array(place.astype(np.int32)), pa.array(seen)],
-            ["route", "id", "tie", "place", "seen"])
+            [pa.array(route.view(np.int64)), pa.array(checks), pa.array(ids), pa.array(ties), pa.array(place.astype(np.int32)), pa.array(seen)],
+            ["route", "check", "id", "tie", "place", "seen"])
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -164,11 +179,11 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not firsts.where("times > 1").isEmpty():
         chosen = chosen.dropDuplicates(["node"])
     extended = durable(chosen.select("id", "tie", "node", "text", "places").mapInArrow(
-        _extend, "id long, tie int, node string, n_words long, digest string, text string, starts array<int>, hashes array<long>"))
+        _extend, "id long, tie int, node string, n_words long, digest string, text string, starts array<int>, hashes array<long>, checks array<int>"))
 
-    windows = extended.where("text IS NOT NULL").select("id", "tie", "starts", "hashes").mapInArrow(
-        _windows, "route long, id long, tie int, place int, seen byte")
-    earlier = Window.partitionBy("route").orderBy("id", "tie", "place")
+    windows = extended.where("text IS NOT NULL").select("id", "tie", "starts", "hashes", "checks").mapInArrow(
+        _windows, "route long, check int, id long, tie int, place int, seen byte")
+    earlier = Window.partitionBy("route", "check").orderBy("id", "tie", "place")
     later = windows.select("id", "tie", "place", ((F.col("seen") == 2) | F.lag("place").over(earlier).isNotNull()).alias("later"))
     doomed = later.where("later").groupBy("id", "tie").agg(F.collect_list("place").alias("places"))
     cut = extended.where("text IS NOT NULL").select("id", "tie", "node", "text").join(doomed, ["id", "tie"]).select(
