@@ -16,6 +16,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 _runs = threading.local()
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def local_session(app: str = "parcelwise", cores: str = "*", checkpoint_dir: str | None = None) -> SparkSession:
@@ -80,11 +81,17 @@ def durable(df: DataFrame) -> DataFrame:
     frame has no lineage behind it, so a lost executor re-reads the files
     instead of recomputing the upstream plan, and the optimizer sees the real
     file size when it plans later joins. One job computes and writes the data
-    (an RDD checkpoint would compute it twice).
+    (an RDD checkpoint would compute it twice). The shuffle files behind the
+    result are removed once it is written, as nothing reads them again.
     """
     spark = df.sparkSession
     path = f"{shared_dir(spark)}/parcelwise-stages/{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    kept = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, kept)
     for made in getattr(_runs, "open", []):
         made.append(path)
     return spark.read.schema(df.schema).parquet(path)
