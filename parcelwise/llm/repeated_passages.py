@@ -29,7 +29,6 @@ WINDOW = 20
 PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 _LAST = (1 << 63) - 1
-_NO_WINDOWS = np.empty(0, dtype=[("hash", "<i8"), ("check", "<i4")])
 
 
 def _settle(hashes: np.ndarray, order: np.ndarray, checks: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -86,12 +85,12 @@ def _window_hashes(data: bytes, starts: np.ndarray, ends: np.ndarray, near: np.n
 
 
 def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per text: its word count and full hash, and the full windows around its repeated anchors."""
+    """Per text: its word count and full hash, and where the full windows around its repeated anchors start."""
     for batch in batches:
         found = batch.column("places").to_pylist()
         for first, last, words in split_words(batch.column("text")):
             data = words.data.tobytes()
-            counts, digests, starts, hashes, checks = np.diff(words.first), [], [], [], []
+            counts, digests, starts = np.diff(words.first), [], []
             for row in range(last - first):
                 low, high = words.first[row], words.first[row + 1]
                 digests.append(_kept(data, words.starts[low:high], words.ends[low:high]))
@@ -99,24 +98,28 @@ def _extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 near = np.unique((places[:, None] - np.arange(PERIOD)).ravel())
                 near = near[(near >= 0) & (near <= high - low - WINDOW)]
                 starts.append(near.astype(np.int32))
-                found_here = _window_hashes(data, words.starts[low:high], words.ends[low:high], near) if len(near) else _NO_WINDOWS
-                hashes.append(found_here["hash"])
-                checks.append(found_here["check"])
             part = batch.slice(first, last - first)
             has = pa.array([len(s) > 0 for s in starts])
             yield pa.RecordBatch.from_arrays(
                 [part.column("id"), part.column("tie"), part.column("node"), pa.array(counts.astype(np.int64)), pa.array(digests),
                  pa.array([t if h else None for t, h in zip(part.column("text"), has.to_pylist())], pa.string()),
-                 pa.array(starts, pa.list_(pa.int32())), pa.array(hashes, pa.list_(pa.int64())), pa.array(checks, pa.list_(pa.int32()))],
-                ["id", "tie", "node", "n_words", "digest", "text", "starts", "hashes", "checks"])
+                 pa.array(starts, pa.list_(pa.int32()))],
+                ["id", "tie", "node", "n_words", "digest", "text", "starts"])
 
 
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One row per extended window, with repeats inside the batch settled."""
     for batch in batches:
-        starts, hashes = batch.column("starts"), batch.column("hashes")
-        rows = np.repeat(np.arange(len(batch)), np.diff(np.array(starts.offsets)))
-        place, values, checks = np.array(starts.flatten()), np.array(hashes.flatten()).view(np.uint64), np.array(batch.column("checks").flatten())
+        starts, found = batch.column("starts"), []
+        rows, place = np.repeat(np.arange(len(batch)), np.diff(np.array(starts.offsets))), np.array(starts.flatten())
+        for first, last, words in split_words(batch.column("text")):
+            data = words.data.tobytes()
+            for row in range(last - first):
+                own = slice(words.first[row], words.first[row + 1])
+                near = starts[first + row].values.to_numpy()
+                found.append(_window_hashes(data, words.starts[own], words.ends[own], near))
+        hashed = np.concatenate(found) if found else _window_hashes(b"", *[np.zeros(0, dtype=np.int64)] * 3)
+        values, checks = np.ascontiguousarray(hashed["hash"]).view(np.uint64), np.ascontiguousarray(hashed["check"])
         ids, ties = np.array(batch.column("id"))[rows], np.array(batch.column("tie"))[rows]
         rank = np.empty(len(rows), dtype=np.int64)
         rank[np.lexsort((place, ties, ids))] = np.arange(len(rows))
@@ -167,7 +170,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
 
     repeated = anchors.select("text_key", "place", (
         (F.col("seen") > 0) | differs(F.lag) | differs(F.lead)).alias("repeated"))
-    places = repeated.where("repeated").groupBy("text_key").agg(F.collect_list("place").alias("places"))
+    places = durable(repeated.where("repeated").groupBy("text_key").agg(F.collect_list("place").alias("places")))
 
     firsts = texts.groupBy("node", "id").agg(F.count("*").alias("n")).groupBy("node").agg(
         F.min("id").alias("first_id"), F.min_by("n", "id").alias("times"))
@@ -179,9 +182,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     if not firsts.where("times > 1").isEmpty():
         chosen = chosen.dropDuplicates(["node"])
     extended = durable(chosen.select("id", "tie", "node", "text", "places").mapInArrow(
-        _extend, "id long, tie int, node string, n_words long, digest string, text string, starts array<int>, hashes array<long>, checks array<int>"))
+        _extend, "id long, tie int, node string, n_words long, digest string, text string, starts array<int>"))
 
-    windows = extended.where("text IS NOT NULL").select("id", "tie", "starts", "hashes", "checks").mapInArrow(
+    windows = extended.where("text IS NOT NULL").select("id", "tie", "text", "starts").mapInArrow(
         _windows, "route long, check int, id long, tie int, place int, seen byte")
     earlier = Window.partitionBy("route", "check").orderBy("id", "tie", "place")
     later = windows.select("id", "tie", "place", ((F.col("seen") == 2) | F.lag("place").over(earlier).isNotNull()).alias("later"))
