@@ -53,8 +53,8 @@ def contaminated(docs: DataFrame, items: DataFrame, containment: float = 0.8, wo
                  item_text_column: str = "text") -> DataFrame:
     """(id, item, containment) for each document that holds at least that share of an item's shingles.
 
-    Shingles are runs of ``words`` words, compared as sets, whatever their case and the punctuation around them. Null texts, texts and items of fewer words than a
-    shingle match nothing. Rows with a null id are reported with a null id; repeated rows are reported once, and so
+    Shingles are runs of ``words`` words, compared as sets, whatever their case and the punctuation around them. Items
+    of fewer words are found where all their words stand in a row. Null and empty texts and items match nothing. Rows with a null id are reported with a null id; repeated rows are reported once, and so
     are repeated items. With no items or no documents the result is empty.
     """
     found = _contaminated_texts(docs, items, containment, words, sketch, text_column, item_column, item_text_column)
@@ -90,4 +90,17 @@ def _contaminated_texts(docs: DataFrame, items: DataFrame, containment: float, w
     shared = _shingled(whole, words, "node").select("node", "hash").distinct().join(own, "hash").groupBy(
         "node", "item", "version", "n_item").agg(F.count("*").alias("common"))
     share = F.col("common") / F.col("n_item")
-    return durable(shared.where(share >= containment).groupBy("node", "item").agg(F.max(share).alias("containment")))
+    found = shared.where(share >= containment).groupBy("node", "item").agg(F.max(share).alias("containment"))
+    return durable(found.unionByName(_short_items(texts, tests, words)))
+
+
+def _short_items(texts: DataFrame, tests: DataFrame, words: int) -> DataFrame:
+    """Matches of items that are shorter than a shingle: their whole word sequence is one."""
+    found = texts.select("node", F.lit(None).cast(tests.schema["item"].dataType).alias("item"), F.lit(1.0).alias("containment")).limit(0)
+    length = F.size(F.split(F.btrim(folded("text"), F.lit(BLANKS)), WORD_BREAKS))
+    short = tests.where(F.btrim("text", F.lit(BLANKS)) != "").withColumn("length", length).where(F.col("length") < words)
+    for (size,) in short.select("length").distinct().collect():
+        own = _shingled(short.where(F.col("length") == size), size, "item").select("item", "hash")
+        met = _shingled(texts, size, "node").join(own, "hash").select("node", "item").distinct()
+        found = found.unionByName(met.withColumn("containment", F.lit(1.0)))
+    return found

@@ -61,7 +61,8 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def secrets_in_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where every document holds credentials, keys or passwords."""
-    return secrets.scan_secrets(table(spark, tables_dir, "documents"))
+    docs = table(spark, tables_dir, "documents")
+    return secrets.scan_secrets(docs, words=secrets.corpus_words(docs))
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -2,7 +2,8 @@
 
 Patterns find the first three kinds. A value that follows a credential word but fits no pattern is judged by how
 many guesses an attacker would need: dynamic programming finds the cheapest way to build the value from common
-words, dates, repeats, keyboard walks and brute-force pieces, and only costly values are reported.
+words, dates, repeats, keyboard walks and brute-force pieces, and only costly values are reported. The words are
+those of the corpus itself, ranked by how often they occur.
 """
 
 from __future__ import annotations
@@ -12,13 +13,15 @@ import math
 import re
 import string
 from bisect import bisect_left, bisect_right
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from itertools import accumulate
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parcelwise.llm.divergence import term_stripes
+
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -40,8 +43,8 @@ COMMON_WORDS = (
 KEY_ROWS = ("1234567890", "qwertyuiop", "asdfghjkl", "zxcvbnm")
 LEET = str.maketrans("013457@$!", "oieastasi")
 DATE = re.compile(r"(?:19|20)\d\d(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12]\d|3[01]))?)?|(?:0[1-9]|[12]\d|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?\d\d")
-_RANKS = {word: math.log10(rank + 1) for rank, word in enumerate(COMMON_WORDS, 1)}
-_LONGEST = max(map(len, COMMON_WORDS))
+#: Letters of the longest word that is looked up.
+LONGEST = 20
 _NEXT = {a + b for row in KEY_ROWS for a, b in zip(row, row[1:])} | {b + a for row in KEY_ROWS for a, b in zip(row, row[1:])}
 _LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
@@ -55,8 +58,23 @@ def _run_ends(value: str, joined: Callable[[str], bool]) -> list[int]:
     return ends
 
 
-def guess_cost(value: str) -> float:
-    """log10 of the guesses that the cheapest segmentation of ``value`` needs; 0 for an empty value.
+def word_costs(words: Iterable[str] = ()) -> dict[str, float]:
+    """log10 of the guesses for each word: common passwords first, then ``words``, most frequent first."""
+    return {word: math.log10(rank + 1) for rank, word in enumerate(dict.fromkeys((*COMMON_WORDS, *words)), 1)}
+
+
+_COMMON = word_costs()
+
+
+def corpus_words(docs: DataFrame, top: int = 100_000, text_column: str = "text") -> list[str]:
+    """The ``top`` most frequent words of 3 to 20 letters that at least three documents hold, most frequent first."""
+    texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.lit("").alias("lang"), F.lit("").alias("source"))
+    counted = term_stripes(texts).select("term", F.col("stripe")[0]["n"].alias("n")).where(F.char_length("term").between(3, LONGEST))
+    return [r.term for r in counted.orderBy(F.desc("n"), "term").limit(top).collect()]
+
+
+def guess_cost(value: str, costs: dict[str, float] = _COMMON) -> float:
+    """log10 of the guesses that the cheapest segmentation of ``value`` needs, with words from ``costs``; 0 for an empty value.
 
     The time grows with the value's length alone, so long values are costed whole.
     """
@@ -70,8 +88,8 @@ def guess_cost(value: str) -> float:
     for start in range(len(value)):
         base = best[start] + (piece if start else 0.0)
         best[start + 1] = min(best[start + 1], best[start] + math.log10(max(alphabet, 10)))
-        for end in range(start + 3, min(len(value), start + _LONGEST) + 1):
-            rank = _RANKS.get(plain[start:end])
+        for end in range(start + 3, min(len(value), start + LONGEST) + 1):
+            rank = costs.get(plain[start:end], costs.get(lower[start:end]))
             if rank is not None:
                 changed = (lower[start:end] != value[start:end]) + (plain[start:end] != lower[start:end])
                 best[end] = min(best[end], base + rank + changed * math.log10(4))
@@ -103,18 +121,24 @@ def _other_values(text: str, spans: list[tuple[int, int, str]]) -> Iterator[tupl
             continue
         stop = bisect_left(stops, start)
         at = VALUE.match(text, start, stops[stop] if stop < len(stops) else len(text)).end()
-        if at > start:
+        if at > start and not (m.group().endswith(" is ") and _is_word(text[start:at])):
             yield start, at
 
 
-def find_secrets(text: str | None, threshold: float = 10.0) -> list[tuple[int, int, str]]:
+def _is_word(value: str) -> bool:
+    """Whether a value after "is" is just the next word of the sentence: letters alone, no more than a word has."""
+    bare = value.rstrip(".,;:!?)")
+    return bare.isalpha() and len(bare) <= LONGEST and bare[1:] == bare[1:].lower()
+
+
+def find_secrets(text: str | None, threshold: float = 10.0, costs: dict[str, float] = _COMMON) -> list[tuple[int, int, str]]:
     """(start, end, kind) of every secret, by start and kind; offsets count characters."""
     if not text:
         return []
     spans = [(m.start(), m.end(), "assign") for m in ASSIGN.finditer(text) if m.end(2) - m.start(2) >= 12]
     spans += [(m.start(), m.end(), "access") for m in ACCESS.finditer(text) if m.end() - m.start() >= 18]
     spans += [(m.start(), m.end(), "hex") for m in HEX.finditer(text)]
-    spans += [(start, end, "password") for start, end in _other_values(text, spans) if guess_cost(text[start:end]) >= threshold]
+    spans += [(start, end, "password") for start, end in _other_values(text, spans) if guess_cost(text[start:end], costs) >= threshold]
     return sorted(spans, key=lambda s: (s[0], (*KINDS, "password").index(s[2])))
 
 
@@ -122,18 +146,20 @@ def _joined(spans: list[tuple[int, int, str]]) -> str:
     return ",".join(f"{kind}:{start}:{end}" for start, end, kind in spans)
 
 
-def scan_secrets(docs: DataFrame, threshold: float = 10.0, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def scan_secrets(docs: DataFrame, threshold: float = 10.0, words: Iterable[str] = (), id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """One row per row of ``docs``: id, n_assign, n_access, n_hex, n_password, base_sha256, spans.
 
     ``spans`` lists kind:start:end of all secrets, joined by commas; ``base_sha256`` is the hash of the same list
-    without passwords. ``threshold`` is the least log10 of guesses for a password. Null and empty texts have none.
+    without passwords. ``threshold`` is the least log10 of guesses for a password; ``words`` are those that cost few guesses, most frequent first (see
+    ``corpus_words``). Null and empty texts have none.
     """
+    costs = docs.sparkSession.sparkContext.broadcast(word_costs(words))
 
     @F.pandas_udf("n_assign long, n_access long, n_hex long, n_password long, base_sha256 string, spans string")
     def scan(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for text in texts:
-            spans = find_secrets(text, threshold)
+            spans = find_secrets(text, threshold, costs.value)
             kinds = [s[2] for s in spans]
             base = _joined([s for s in spans if s[2] != "password"])
             rows.append((*(kinds.count(k) for k in (*KINDS, "password")), hashlib.sha256(base.encode()).hexdigest(), _joined(spans)))

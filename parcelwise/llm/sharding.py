@@ -14,6 +14,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parcelwise.operators.prefix import row_number
 from parcelwise.session import durable
@@ -100,11 +101,30 @@ def shard_documents(docs: DataFrame, shards: int = 8, id_column: str = "doc_id",
     ``size`` is the text's length in UTF-8 bytes plus 1; the shards' sums of sizes are near equal. Equal texts go to
     one shard, null texts too. ``slot`` numbers a shard's rows from 0 without gaps, in a random but repeatable order.
     """
+    return _placed(docs, shards, id_column, text_column).select(F.col("id").alias(id_column), "size", "text_crc32", "shard", "slot")
+
+
+def add_shards(docs: DataFrame, shards: int = 8, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """``docs`` with all their columns and the shard and slot that ``shard_documents`` gives each row.
+
+    Columns of ``docs`` named shard or slot are replaced. Repeated rows have slots one after the other.
+    """
+    first = _placed(docs, shards, id_column, text_column).groupBy("id", "group").agg(F.min("shard").alias("shard"), F.min("slot").alias("first"))
+    place = first.select(F.struct("id", "group").alias("key"), "shard", "first")
+    kept = [c for c in docs.columns if c not in ("shard", "slot")]
+    key = F.struct(F.col(id_column).alias("id"), F.coalesce(F.md5(text_column), F.lit("")).alias("group"))
+    rows = docs.select(F.struct(*kept).alias("row"), key.alias("key"))
+    rows = rows.withColumn("copy", F.row_number().over(Window.partitionBy("key").orderBy("key")))
+    return rows.join(place, "key").select("row.*", "shard", (F.col("first") + F.col("copy") - 1).alias("slot"))
+
+
+def _placed(docs: DataFrame, shards: int, id_column: str, text_column: str) -> DataFrame:
+    """(id, group, size, text_crc32, shard, slot) per row; ``group`` names its text."""
     text = F.col(text_column)
     rows = durable(docs.select(F.col(id_column).alias("id"), (F.coalesce(F.octet_length(text), F.lit(0)) + 1).cast("long").alias("size"),
                                F.crc32(text).alias("text_crc32"), F.coalesce(F.md5(text), F.lit("")).alias("group")))
     placed = shard_groups(rows.groupBy("group").agg(F.sum("size").alias("size")), shards)
     sharded = rows.join(placed, "group").withColumn("draw", F.xxhash64("id", "group"))
     block = F.floor(F.col("draw") / float(1 << 63) * SLOT_BLOCKS)
-    numbered = row_number(sharded, ["shard"], ["draw", "id"], block, "slot")
-    return numbered.select(F.col("id").alias(id_column), "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
+    numbered = row_number(sharded, ["shard"], ["draw", "id", "group"], block, "slot")
+    return numbered.select("id", "group", "size", "text_crc32", "shard", (F.col("slot") - 1).alias("slot"))
