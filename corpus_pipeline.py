@@ -36,8 +36,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 
 def shard(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Each document's shard and its place there; repeated rows get places of their own in the same shard."""
-    return sharding.shard_documents(docs)
+    """The documents with their shard and their place in it; repeated rows get places of their own in the same shard."""
+    return sharding.add_shards(docs)
 
 
 STAGES = [
