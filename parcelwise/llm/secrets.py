@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwise.llm.divergence import term_stripes
+from parcelwise.session import durable
 
 KINDS = ("assign", "access", "hex")
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.ASCII | re.IGNORECASE)
@@ -67,10 +68,22 @@ _COMMON = word_costs()
 
 
 def corpus_words(docs: DataFrame, top: int = 100_000, text_column: str = "text") -> list[str]:
-    """The ``top`` most frequent words of 3 to 20 letters that at least three documents hold, most frequent first."""
+    """Up to ``top`` words of 3 to 20 letters that at least three documents hold, most frequent first.
+
+    Words that are as frequent as each other are taken together or not at all, with counts above 1,024 rounded to ten
+    bits. Only this histogram and the chosen words reach the Spark driver.
+    """
     texts = docs.select(F.coalesce(F.col(text_column), F.lit("")).alias("text"), F.lit("").alias("lang"), F.lit("").alias("source"))
     counted = term_stripes(texts).select("term", F.col("stripe")[0]["n"].alias("n")).where(F.char_length("term").between(3, LONGEST))
-    return [r.term for r in counted.orderBy(F.desc("n"), "term").limit(top).collect()]
+    low_bits = F.greatest(F.lit(0), F.ceil(F.log2(F.col("n") + 1)) - 10).cast("int")
+    counted = durable(counted.withColumn("low", low_bits).selectExpr("term", "n", "(n div shiftleft(1L, low)) * shiftleft(1L, low) AS step"))
+    room, least = top, None
+    for step, words in sorted(counted.groupBy("step").count().collect(), reverse=True):
+        if words > room:
+            break
+        room, least = room - words, step
+    chosen = counted.where(F.col("step") >= least).collect() if least is not None else []
+    return [r.term for r in sorted(chosen, key=lambda r: (-r.n, r.term))]
 
 
 def guess_cost(value: str, costs: dict[str, float] = _COMMON) -> float:
