@@ -96,7 +96,7 @@ def refresh_deferred(deferred: DataFrame, snapshots: DataFrame,
     kw = F.lit(False)
     for w in keywords:
         kw = kw | F.coalesce(card.contains(w), F.lit(False))
-    pending = F.coalesce(ml_status == C.SHIP_TODAY, F.lit(False)) | kw
+    pending = F.coalesce(F.trim(ml_status) == C.SHIP_TODAY, F.lit(False)) | kw
     return m.select("id", ml_status.alias("ml_status"), card.alias("card_name"),
                     F.when(pending, C.PENDING).otherwise(C.NOT_FOR_TODAY).alias("status"))
 

@@ -18,7 +18,7 @@ WITH deferred AS (
     LEFT JOIN alllatest p ON p.txn = CASE WHEN trim(d.pack_id) IN ('', 'False', 'NULL', 'None') THEN NULL ELSE d.pack_id END
 ), upd AS (
     SELECT id, ml_status, card_name,
-           CASE WHEN ml_status = 'Envíos de hoy' OR coalesce(contains(card_name, 'Mañana'), false)
+           CASE WHEN trim(ml_status) = 'Envíos de hoy' OR coalesce(contains(card_name, 'Mañana'), false)
                 THEN 'pending' ELSE 'not_for_today' END AS status
     FROM refreshed
 )

@@ -99,6 +99,13 @@ INCOMING_NOTIFICATIONS = _schema(("notification_id", L), ("seller_id", S), ("ord
 
 MARKETPLACE_ANSWERS = _schema(("answer_id", L), ("kind", S), ("received_at", TS), ("http_status", I), ("body", S))
 
+ERP_RECORDS = _schema(("record_id", L), ("kind", S), ("body", S))
+
+PRINT_REQUESTS = _schema(
+    ("request_id", L), ("station", S), ("so_name", S), ("requested_at", TS), ("job_id", L), ("printer_id", L),
+    ("title", S), ("state", S), ("created_at", TS),
+)
+
 SCHEMAS: dict[str, T.StructType] = {
     "sales_orders": SALES_ORDERS,
     "status_snapshots": STATUS_SNAPSHOTS,
@@ -114,6 +121,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "label_rules": LABEL_RULES,
     "incoming_notifications": INCOMING_NOTIFICATIONS,
     "marketplace_answers": MARKETPLACE_ANSWERS,
+    "erp_records": ERP_RECORDS,
+    "print_requests": PRINT_REQUESTS,
 }
 
 

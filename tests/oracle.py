@@ -11,7 +11,7 @@ import duckdb
 
 TABLES = ["sales_orders", "status_snapshots", "ledger", "pickings", "attachments", "marketplace_orders",
           "shipments", "label_responses", "notifications", "run_logs", "products", "label_rules", "incoming_notifications",
-          "marketplace_answers"]
+          "marketplace_answers", "erp_records", "print_requests"]
 
 
 def duck(tables_dir: str) -> duckdb.DuckDBPyConnection:

@@ -17,6 +17,7 @@ from parcelwise.streaming import admit_once as AO
 from parcelwise.streaming import daily_latest as DL
 from parcelwise.streaming import lifecycle as LC
 from parcelwise.streaming import reconcile_stream as RS
+from parcelwise.streaming import stop_cancelled as SC
 from parcelwise.streaming.common import run_available
 
 from tests.test_cycle import AS_OF, MARK, SINCE
@@ -220,3 +221,31 @@ def test_import_takes_each_order_once_across_restarts(spark, scratch):
     assert arrive("1") == (cart | rest | {8: ("create", None, "8", None)}, 5)
     reserved = spark.read.parquet(f"{scratch}/state/reserved").groupBy("product_id").sum("quantity").collect()
     assert [tuple(r) for r in reserved] == [(1, 4)]
+
+
+def test_cancellations_stop_orders_until_a_later_fetch_lifts_them(spark, scratch):
+    def orders_of(rows):
+        return spark.createDataFrame([{"order_id": i, "so_name": f"SO{i}", "channel_ref": ref, "state": "sale",
+                                       "write_date": datetime(2024, 5, 1)} for i, ref in rows], SCHEMAS["sales_orders"])
+
+    def fetches(*rows):
+        return spark.createDataFrame([{"id": i, "status": s, "fetched_at": datetime(2024, 5, day)} for i, s, day in rows],
+                                     SCHEMAS["marketplace_orders"])
+
+    orders = orders_of([(1, "11"), (2, "pack:12,13"), (3, "14")])
+    pickings = spark.createDataFrame([{"picking_id": p, "origin": o, "name": "WH/OUT/1", "state": s} for p, o, s in [
+        (1, "SO1 ", "assigned"), (2, "SO1", "done"), (3, "SO2", "waiting")]], SCHEMAS["pickings"])
+    landing, state = os.path.join(scratch, "landing"), os.path.join(scratch, "state")
+    arrivals = [
+        (fetches((11, "cancelled", 5), (12, "cancelled", 5), (14, "paid", 6)), [(1, "stop", 1, 1, 1), (2, "reduce", 2, 1, 1)], [1]),
+        # an old cancellation of 14 arrives late and changes nothing, and 11 is open again
+        (fetches((14, "cancelled", 4), (11, "paid", 7), (13, "cancelled", 7)), [(2, "stop", 2, 2, 1)], [1, 3]),
+        (None, [(2, "stop", 2, 2, 1)], [1, 3]),
+    ]
+    for n, (rows_in, want, stopped) in enumerate(arrivals):
+        if rows_in is not None:
+            land(spark, rows_in, landing, n)
+        got = SC.run_stop_cancelled(spark, stream_of(spark, "marketplace_orders", landing), orders, pickings, state)
+        assert rows(got, ["order_id", "action", "members", "cancelled", "open_transfers"]) == want
+        written = spark.read.parquet(f"{state}/transfers_to_stop")
+        assert sorted(r.picking_id for r in written.collect()) == stopped
