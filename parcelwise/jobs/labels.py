@@ -125,6 +125,13 @@ def write_print_jobs(spark: SparkSession, tables_dir: str, out_dir: str, station
     build_print_jobs(spark, tables_dir, station).write.mode("overwrite").json(out_dir)
 
 
+def cancellable_print_jobs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Jobs of the print service that may still be cancelled."""
+    from parcelwise.plans.printing import cancellable_print_jobs as cancellable
+    jobs = Tables(spark, tables_dir).print_requests.where("job_id IS NOT NULL")
+    return cancellable(jobs.select("job_id", "printer_id", "title", "state", "created_at"))
+
+
 def format_label_date(spark: SparkSession, tables_dir: str) -> DataFrame:
     from parcelwise.functions.clock import label_date
     return _current(Tables(spark, tables_dir), "create_date").select("order_id", label_date("create_date").alias("label_date"))

@@ -79,6 +79,11 @@ def kit_ideas(spark: SparkSession, tables_dir: str, min_carts: int = 3) -> DataF
     return CAT.kit_ideas(t.marketplace_orders, t.products, min_carts)
 
 
+def scan_erp_records(spark: SparkSession, tables_dir: str, state: str = "done") -> DataFrame:
+    """Exported order versions in one state, with the team and warehouse they link to."""
+    return D.orders_in_state(Tables(spark, tables_dir).erp_records, state)
+
+
 def merge_erp_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Teams, users, warehouses and customers that the ERP holds more than once, each with the record to keep."""
     return D.merge_duplicates(Tables(spark, tables_dir).erp_records)

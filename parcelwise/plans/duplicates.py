@@ -34,6 +34,16 @@ def unreadable(records: DataFrame) -> DataFrame:
     return records.where(F.try_variant_get(F.try_parse_json("body"), "$.id", "long").isNull())
 
 
+def orders_in_state(records: DataFrame, state: str) -> DataFrame:
+    """Every exported order version in ``state``, with the id and name of the team and the warehouse it links to."""
+    orders = readable(records.where("kind = 'order'")).where(_text("json", "state") == state)
+    links = [c for kind in ("team", "warehouse") for c in (
+        F.try_variant_get("json", f"$.{LINKS[kind]}[0]", "long").alias(f"{kind}_id"),
+        F.try_variant_get("json", f"$.{LINKS[kind]}[1]", "string").alias(f"{kind}_name"))]
+    return orders.select("record_id", "id", _text("json", "name").alias("name"), _text("json", "carrier_tracking_ref").alias("tracking_ref"),
+                         _text("json", "write_date").try_cast("timestamp").alias("write_date"), *links)
+
+
 def linked_records(records: DataFrame) -> DataFrame:
     """(kind, id, name) of the newest record of each team, user, warehouse and customer."""
     linked = readable(records.where(F.col("kind").isin(*LINKS))).select("kind", "id", "record_id", _text("json", "name").alias("name"))
