@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import contextlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,8 @@ from pyspark.sql.types import StructType
 from parcelwise.session import file_system, path_exists, shared_dir
 from parcelwise.sources.tables import SCHEMAS, table_path
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def is_dir(spark: SparkSession, path: str) -> bool:
     fs, p = file_system(spark, path)
@@ -47,6 +50,17 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files: int
     return reader.parquet(path)
 
 
+@contextlib.contextmanager
+def rocksdb_state(spark: SparkSession):
+    """Queries started in the block keep their state in RocksDB, which state with timers needs."""
+    kept = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        yield
+    finally:
+        spark.conf.set(STATE_STORE, kept)
+
+
 def run_available(query_builder) -> None:
     """Start a query with the available-now trigger and wait for it to finish, re-raising its failure."""
     q = query_builder.trigger(availableNow=True).start()

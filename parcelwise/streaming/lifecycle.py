@@ -4,6 +4,8 @@ Panel snapshots and ledger entries arrive as streams and move an order's phase,
 changes need no arrival about the order: one whose card says that it ships tomorrow is released at the cut-off hour,
 and a deferral expires after a fixed time. Both are event-time timers, so they fire once the streams have passed their
 time. Every change of phase is written once, across restarts.
+
+Events may arrive in any order. One that is older than what its order has shown since is written with ``late`` set.
 """
 
 from __future__ import annotations
@@ -15,19 +17,19 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.stateful_processor import StatefulProcessor, StatefulProcessorHandle
 
 from parcelwise import config as C
 from parcelwise.functions.clock import DAY_US, HOUR_US
 from parcelwise.functions.common import contains_any, null_if_sentinel
 from parcelwise.sources.sales_orders import current_orders
-from parcelwise.streaming.common import read_state, run_available
+from parcelwise.streaming.common import read_state, rocksdb_state, run_available
 
 TERMINAL_STATUSES = ("En camino", "Finalizadas")
 LEDGER_PHASES = {C.NOT_FOR_TODAY: "deferred", C.PENDING: "pending", C.GUIDE_OBTAINED: "terminal", C.PICKED_UP: "terminal",
                  C.SHIPPED: "terminal", C.DELIVERED: "terminal", C.CANCELLED: "terminal"}
-CHANGES = "order_id long, phase string, at timestamp"
-NEVER = np.iinfo(np.int64).max
+CHANGES = "order_id long, phase string, at timestamp, late boolean"
+NEVER = int(np.iinfo(np.int64).max)
 
 
 def order_keys(sales_orders: DataFrame) -> DataFrame:
@@ -68,12 +70,12 @@ class Phase:
 
     def __init__(self, expiry_us: int, phase: str | None = None, since: int = 0, seen: int = -NEVER, release: int = NEVER):
         self.expiry_us, self.phase, self.since, self.seen, self.release = expiry_us, phase, since, seen, release
-        self.changes: list[tuple[str, int]] = []
+        self.changes: list[tuple[str, int, bool]] = []
 
     def enter(self, phase: str, at: int) -> None:
         if phase != self.phase:
             self.phase, self.since = phase, at
-            self.changes.append((phase, at))
+            self.changes.append((phase, at, False))
 
     def timer(self) -> int:
         return min(self.release, self.since + self.expiry_us) if self.phase == "deferred" else NEVER
@@ -85,7 +87,10 @@ class Phase:
             self.enter("pending" if at == self.release else "expired", at)
 
     def see(self, at: int, phase: str, release: int) -> None:
-        """Take an event; one older than the newest seen changes nothing, and a terminal phase is final."""
+        """Take an event. A terminal phase is final. An event older than the newest seen doesn't move the phase; it is
+        only noted as late."""
+        if at < self.seen:
+            self.changes.append((phase, at, True))
         if at < self.seen or self.phase == "terminal":
             return
         self.pass_time(at)
@@ -96,36 +101,57 @@ class Phase:
         self.release = release
 
 
-def _follow(expiry_us: int):
-    def follow(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        order = Phase(expiry_us, *(state.get if state.exists else ()))
-        if not state.hasTimedOut:
-            events = pd.concat([b[["at_us", "phase", "release"]] for b in batches]).sort_values(["at_us", "phase"])
-            for at, phase, release in zip(events.at_us, events.phase, events.release):
-                order.see(at, phase, release)
-        order.pass_time(state.getCurrentWatermarkMs() * 1000)
-        state.update((order.phase, int(order.since), int(order.seen), int(order.release)))
-        if order.timer() < NEVER:
-            state.setTimeoutTimestamp(int(order.timer() // 1000) + 1)
+STATE = "phase string, since long, seen long, release long"
+
+
+class Follow(StatefulProcessor):
+    """Keeps each order's phase as state, with a timer for every deadline."""
+
+    def __init__(self, expiry: timedelta):
+        self.expiry_us = int(expiry.total_seconds()) * 1_000_000
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.state = handle.getValueState("order", STATE)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        events = pd.concat([b[["at_us", "phase", "release"]] for b in rows]).sort_values(["at_us", "phase"])
+        return self._move(key, timerValues, zip(events.at_us, events.phase, events.release))
+
+    def handleExpiredTimer(self, key: tuple, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        return self._move(key, timerValues, ())
+
+    def _move(self, key: tuple, timer_values, events) -> Iterator[pd.DataFrame]:
+        order = Phase(self.expiry_us, *(self.state.get() if self.state.exists() else ()))
+        timer = order.timer()
+        for at, phase, release in events:
+            order.see(int(at), phase, int(release))
+        order.pass_time(timer_values.getCurrentWatermarkInMs() * 1000)
+        self.state.update((order.phase, order.since, order.seen, order.release))
+        if order.timer() not in (timer, NEVER):
+            # a timer that no longer applies finds nothing to do when it fires
+            self.handle.registerTimer(order.timer() // 1000 + 1)
         if order.changes:
-            yield pd.DataFrame([(key[0], phase, int(at)) for phase, at in order.changes], columns=["order_id", "phase", "at_us"])
+            yield pd.DataFrame([(key[0], *change) for change in order.changes], columns=["order_id", "phase", "at_us", "late"])
 
-    return follow
 
+def phase_changes(events: DataFrame, expiry: timedelta = timedelta(days=C.REFRESH_HORIZON_DAYS), delay: str = "2 days") -> DataFrame:
+    """Every change of an order's phase, from a stream of events in any order.
 
-def phase_changes(events: DataFrame, expiry: timedelta = timedelta(days=C.REFRESH_HORIZON_DAYS), late: str = "2 days") -> DataFrame:
-    """Every change of an order's phase, from a stream of events that arrive at most ``late`` behind the newest."""
-    timed = events.withWatermark("at", late).select(
-        "order_id", "at", F.unix_micros("at").alias("at_us"), "phase", F.coalesce("release", F.lit(int(NEVER))).alias("release"))
-    changes = timed.groupBy("order_id").applyInPandasWithState(
-        _follow(int(expiry.total_seconds()) * 1_000_000), "order_id long, phase string, at_us long",
-        "phase string, since long, seen long, release long", "append", GroupStateTimeout.EventTimeTimeout)
-    return changes.select("order_id", "phase", F.timestamp_micros("at_us").alias("at"))
+    Timers fire once events ``delay`` past their time have arrived. An event that comes later still counts: the time
+    column isn't handed on to the state, so Spark has nothing to drop it by.
+    """
+    timed = events.withWatermark("at", delay).select(
+        "order_id", F.unix_micros("at").alias("at_us"), "phase", F.coalesce("release", F.lit(NEVER)).alias("release"))
+    changes = timed.groupBy("order_id").transformWithStateInPandas(
+        Follow(expiry), "order_id long, phase string, at_us long, late boolean", "append", "eventTime")
+    return changes.select("order_id", "phase", F.timestamp_micros("at_us").alias("at"), "late")
 
 
 def run_lifecycle(spark: SparkSession, snapshots: DataFrame, ledger: DataFrame, keys: DataFrame, state_dir: str) -> DataFrame:
     """Follow both streams to the end of what has arrived; returns all changes of phase so far."""
     changes = phase_changes(panel_events(snapshots, keys).unionByName(ledger_events(ledger)))
     out = f"{state_dir}/phase_changes"
-    run_available(changes.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{state_dir}/checkpoint"))
+    with rocksdb_state(spark):
+        run_available(changes.writeStream.format("parquet").option("path", out).option("checkpointLocation", f"{state_dir}/checkpoint"))
     return read_state(spark, out, CHANGES)

@@ -72,7 +72,7 @@ def test_admitted_keys_survive_restart(spark, sf_dir, scratch):
 
 def test_lifecycle_follows_orders_across_restarts(spark, scratch):
     """Made-up snapshots: released at the cut-off without a new one, expired after 60 days, ended by the ledger."""
-    keys = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4)], "key string, order_id long")
+    keys = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("d", 4), ("e", 5)], "key string, order_id long")
 
     def arrive(snapshots, entries=()):
         for name, rows_ in (("status_snapshots", snapshots), ("ledger", entries)):
@@ -93,6 +93,11 @@ def test_lifecycle_follows_orders_across_restarts(spark, scratch):
     done = [{"order_id": 3, "updated_at": datetime(2024, 3, 2), "status": "guide_obtained"}]
     later = [(1, "pending", "03-01 20"), (2, "expired", "04-30 15"), (3, "terminal", "03-02 00"), (4, "pending", "05-20 15")]
     assert arrive([panel("d", datetime(2024, 5, 20, 15), today)], done) == sorted(began + later)
+    # months late: the only event of order 5 still counts, and that of order 4 is noted but doesn't move it
+    late = arrive([panel("e", datetime(2024, 3, 10, 15), soon), panel("d", datetime(2024, 4, 1, 15), soon)])
+    assert late == sorted(began + later + [(5, "deferred", "03-10 15"), (5, "expired", "05-09 15"), (4, "deferred", "04-01 15")])
+    noted = spark.read.parquet(f"{scratch}/state/phase_changes").where("late").collect()
+    assert [(r.order_id, r.phase) for r in noted] == [(4, "deferred")]
 
 
 def test_lifecycle_over_all_orders(spark, sf_dir):
