@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parcelwise.plans import routing as RT
 from parcelwise.plans import warehouse as WH
 from parcelwise.sources.archives import extract_label_archives as _extract
-from parcelwise.sources.archives import label_failure_messages
+from parcelwise.sources.archives import label_failure_messages, read_answer_files
 from parcelwise.sources.sales_orders import current_orders
 from parcelwise.sources.tables import Tables
 
@@ -105,6 +105,11 @@ def extract_label_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _extract(Tables(spark, tables_dir).label_responses)
 
 
+def write_labels_of_files(spark: SparkSession, answers_dir: str, out_dir: str) -> None:
+    """Write the label or the error of every answer that the label service left as a file in ``answers_dir``."""
+    _extract(read_answer_files(spark, answers_dir)).write.mode("overwrite").parquet(out_dir)
+
+
 def label_failure_message(spark: SparkSession, tables_dir: str) -> DataFrame:
     return label_failure_messages(Tables(spark, tables_dir).label_responses)
 

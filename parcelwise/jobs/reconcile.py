@@ -74,6 +74,13 @@ def run_summary(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF, s
     return D.run_summary(t.sales_orders, t.status_snapshots, t.ledger, as_of, since)
 
 
+def write_worklist(spark: SparkSession, tables_dir: str, out_dir: str, as_of: datetime = AS_OF, since: datetime = SINCE) -> None:
+    """Write today's worklist with the counts that summarise the run."""
+    t = Tables(spark, tables_dir)
+    with staged_run(spark):
+        D.write_worklist(t.sales_orders, t.status_snapshots, t.ledger, as_of, since, out_dir)
+
+
 def reject_worklist_orders(spark: SparkSession, tables_dir: str, as_of: datetime = AS_OF,
                            since: datetime = SINCE) -> DataFrame:
     """Worklist orders the run must skip, with the first failing reason."""

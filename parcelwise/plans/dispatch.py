@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from parcelwise import config as C
@@ -19,6 +19,7 @@ from parcelwise.functions.clock import python_local_bounds
 from parcelwise.functions.common import contains_any, first_contained, null_if_sentinel, ts_lit
 from parcelwise.operators.latest import latest_per_key
 from parcelwise.operators.matching import anti_join_any, fallback_match, semi_join_any
+from parcelwise.session import durable
 from parcelwise.sources.sales_orders import changed_since, current_orders
 
 
@@ -189,3 +190,22 @@ def run_summary(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame
         F.count_if(is_wl & (F.col("matched_by") == "pack")).alias("by_pack"),
         F.count_if(is_wl & F.coalesce(F.col("due"), F.lit(False))).alias("due"),
     )
+
+
+def write_worklist(sales_orders: DataFrame, snapshots: DataFrame, ledger: DataFrame, as_of: datetime, since: datetime,
+                   out_dir: str) -> None:
+    """Write the worklist and, beside it, the counts of ``run_summary``, taken while the stages are written.
+
+    Stages that several joins read are written once first, so each row is counted once and no table is read again.
+    """
+    count = F.count(F.lit(1))
+    seen = {name: Observation() for name in ("eligible", "latest", "matched", "worklist")}
+    eligible = durable(eligible_orders(sales_orders, since).observe(seen["eligible"], count.alias("eligible")))
+    latest = durable(latest_status_in_day(snapshots, as_of).observe(seen["latest"], count.alias("latest")))
+    matched = durable(match_by_order_or_pack(eligible, latest).observe(seen["matched"], count.alias("matched")))
+    worklist = flag_due(exclude_logged(matched, ledger), as_of).select(*WORKLIST_COLUMNS)
+    worklist.observe(seen["worklist"], count.alias("worklist"), F.count_if(F.col("matched_by") == "pack").alias("by_pack"),
+                     F.count_if("due").alias("due")).write.mode("overwrite").parquet(f"{out_dir}/worklist")
+    counts = {k: v for o in seen.values() for k, v in o.get.items()}
+    sales_orders.sparkSession.createDataFrame([tuple(counts.values())], ", ".join(f"{c} long" for c in counts)).write.mode(
+        "overwrite").parquet(f"{out_dir}/summary")

@@ -12,7 +12,7 @@ import zlib
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwise import config as C
@@ -22,6 +22,19 @@ ZIP_MAGIC = b"PK"
 OUT_SCHEMA = "response_id long, shipping_id long, label string, error string"
 
 
+def read_answer_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Answers landed as files named ``<response_id>-<shipping_id>.<ending>``, in the shape of the answer table.
+
+    Files with other names are left out. So are empty files, which Spark doesn't list: an answer without a body gives no row.
+    """
+    files = spark.read.format("binaryFile").load(folder)
+    name = F.regexp_extract("path", r"(\d+)-\d+\.\w+$", 1), F.regexp_extract("path", r"\d+-(\d+)\.\w+$", 1)
+    answers = files.select(name[0].try_cast("long").alias("response_id"), name[1].try_cast("long").alias("shipping_id"),
+                           F.col("modificationTime").alias("requested_at"), F.lit(None).cast("int").alias("http_status"),
+                           F.col("content").alias("body"))
+    return answers.where("response_id IS NOT NULL")
+
+
 def _open_label(body: bytes | None, member: str) -> tuple[str | None, str | None]:
     try:
         with zipfile.ZipFile(io.BytesIO(body)) as z:

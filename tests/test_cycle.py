@@ -135,3 +135,14 @@ def test_next_run_goes_on_from_the_last(spark, sf_dir, scratch):
     assert first.join(second, "id", "left_anti").isEmpty()
     since_first = second.join(first, "id", "left_anti").select("order_id")
     assert since_first.join(first, "order_id", "left_semi").where("order_id IS NOT NULL").isEmpty(), "no order is logged again"
+
+
+@pytest.mark.parametrize("folder", ["sf_dir", "odd_dir"])
+def test_written_worklist_counts_its_stages(spark, request, folder, scratch):
+    tables = request.getfixturevalue(folder)
+    reconcile.write_worklist(spark, tables, scratch)
+    summary = reconcile.run_summary(spark, tables)
+    assert spark.read.parquet(f"{scratch}/summary").select(*summary.columns).collect() == summary.collect()
+    want = reconcile.dispatch_worklist(spark, tables)
+    written = spark.read.parquet(f"{scratch}/worklist")
+    assert written.exceptAll(want).isEmpty() and written.count() == want.count()

@@ -107,3 +107,23 @@ def test_write_attachments_round_trip(spark, sf_dir, scratch):
     want = labels.build_attachments(spark, sf_dir)
     back = spark.read.parquet(out).select(*want.columns)
     assert sorted(map(tuple, back.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_archives_landed_as_files_give_the_rows_of_the_table(spark, sf_dir, scratch):
+    rows = table_rows(sf_dir, "label_responses", ["response_id", "shipping_id", "body"])[:60]
+    good = next(r["body"] for r in rows if open_label(r["body"])[0])
+    # a made-up encrypted archive: the flag for encryption is set in both headers of a good one
+    locked = bytearray(good)
+    locked[6] |= 1
+    locked[good.index(b"PK\x01\x02") + 8] |= 1
+    rows += [{"response_id": 10**9, "shipping_id": 1, "body": bytes(locked)}, {"response_id": 10**9 + 1, "shipping_id": 1, "body": good[:40]}]
+    os.makedirs(f"{scratch}/answers")
+    for r in rows:
+        with open(f"{scratch}/answers/{r['response_id']}-{r['shipping_id']}.zip", "wb") as f:
+            f.write(r["body"] or b"")
+    with open(f"{scratch}/answers/notes.txt", "w") as f:
+        f.write("not an answer")
+    labels.write_labels_of_files(spark, f"{scratch}/answers", f"{scratch}/labels")
+    got = {r.response_id: (r.shipping_id, r.label, r.error) for r in spark.read.parquet(f"{scratch}/labels").collect()}
+    assert got == {r["response_id"]: (r["shipping_id"], *open_label(r["body"])) for r in rows if r["body"]}
+    assert got[10**9][2] == got[10**9 + 1][2] == "bad_archive"
