@@ -109,15 +109,16 @@ def learn_lexicon(labelled: DataFrame, sample: int = 8000, terms: int = 500, evi
                   exceptions: tuple[str, ...] = EXCEPTIONS) -> Lexicon:
     """Fit a lexicon on (text, toxic) rows.
 
-    At most about ``sample`` rows are used, drawn by a hash of the text, whatever the size of ``labelled``. A term
-    needs ``least`` toxic texts and log odds of ``evidence``; the ``terms`` best are kept. Rows with a null label
-    are left out; a null text counts as empty. Without toxic or without clean rows the lexicon is empty and every
-    score is low.
+    At most ``sample`` rows are used, whatever the size of ``labelled``: those with the smallest hashes of the columns
+    besides text and label, such as an id, so copies of one text are drawn one by one. Without such columns the whole
+    row is hashed. A term needs ``least`` toxic texts and log odds of ``evidence``; the ``terms`` best are kept. Rows
+    with a null label are left out; a null text counts as empty. Without toxic or without clean rows the lexicon is
+    empty and every score is low.
     """
-    rows = labelled.where(F.col("toxic").isNotNull()).select("text", F.col("toxic").cast("int").alias("toxic"))
-    total = rows.count()
-    part = min(1.0, sample / max(total, 1))
-    drawn = rows.where(F.pmod(F.xxhash64(F.coalesce("text", F.lit(""))), F.lit(1_000_000)) < int(part * 1_000_000) + 1)
+    keys = [c for c in labelled.columns if c not in ("text", "toxic")] or labelled.columns
+    rows = labelled.where(F.col("toxic").isNotNull()).select(F.xxhash64(*keys).alias("_draw"), "text", "toxic")
+    last = rows.select("_draw").orderBy("_draw").limit(sample).agg(F.max("_draw")).first()[0]
+    drawn = rows.where(F.col("_draw") <= F.lit(last)).select("text", F.col("toxic").cast("int").alias("toxic"))
     drawn = drawn.persist()
     sizes = {r.toxic: r["count"] for r in drawn.groupBy("toxic").count().collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
@@ -167,9 +168,9 @@ def score_toxicity(docs: DataFrame, lexicon: Lexicon, text_column: str = "text",
 
 
 def training_rows(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """(text, toxic) of the labelled documents, without the fifth that is held out for tests (by crc32 of the id)."""
+    """(id, text, toxic) of the labelled documents, without the fifth that is held out for tests (by crc32 of the id)."""
     known = labels.where(~held_out("doc_id")).select(F.col("doc_id").alias("_id"), "toxic")
-    return docs.join(known, F.col("doc_id") == F.col("_id")).select("text", "toxic")
+    return docs.join(known, F.col("doc_id") == F.col("_id")).select("doc_id", "text", "toxic")
 
 
 def held_out(id_column: str):
