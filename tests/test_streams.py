@@ -18,7 +18,7 @@ from parcelwise.streaming import daily_latest as DL
 from parcelwise.streaming import lifecycle as LC
 from parcelwise.streaming import reconcile_stream as RS
 from parcelwise.streaming import stop_cancelled as SC
-from parcelwise.streaming.common import run_available
+from parcelwise.streaming.common import rocksdb_state, run_available
 
 from tests.test_cycle import AS_OF, MARK, SINCE
 
@@ -100,6 +100,24 @@ def test_lifecycle_follows_orders_across_restarts(spark, scratch):
     assert [(r.order_id, r.phase) for r in noted] == [(4, "deferred")]
 
 
+def test_lifecycle_keeps_state_by_block_of_orders(spark, scratch):
+    """A made-up cart of 3,000 orders, in two blocks: each block is one state, each order still changes on its own."""
+    ids = range(4096 * 5 - 1000, 4096 * 5 + 2000)
+    keys = spark.createDataFrame([("cart", i) for i in ids] + [("single", 7)], "key string, order_id long")
+    at = [datetime(2024, 3, 1, 15), datetime(2024, 3, 2, 15), datetime(2024, 3, 3, 15)]
+    snapshots = [(1, "cart", "Próximos días", None, None, at[0]), (2, "cart", "Envíos de hoy", None, None, at[1]), (3, "single", "Envíos de hoy", None, None, at[1])]
+    done = {"order_id": ids[0], "updated_at": at[2], "status": "guide_obtained"}
+    for name, rows_ in (("status_snapshots", snapshots), ("ledger", [tuple(done.get(n) for n in SCHEMAS["ledger"].names)])):
+        spark.createDataFrame(rows_, SCHEMAS[name]).write.parquet(f"{scratch}/{name}")
+    streams = [spark.readStream.schema(SCHEMAS[n]).parquet(f"{scratch}/{n}") for n in ("status_snapshots", "ledger")]
+    got = rows(LC.run_lifecycle(spark, *streams, keys, f"{scratch}/state"), ["order_id", "phase", "at"])
+    assert got == sorted([(i, p, t) for i in ids for p, t in (("deferred", at[0]), ("pending", at[1]))]
+                         + [(7, "pending", at[1]), (ids[0], "terminal", at[2])])
+    with rocksdb_state(spark):
+        states = spark.read.format("statestore").option("stateVarName", "block").load(f"{scratch}/state/checkpoint")
+        assert states.count() == 3
+
+
 def test_lifecycle_over_all_orders(spark, sf_dir):
     from parcelwise.jobs import streams
     got = streams.stream_label_lifecycle(spark, sf_dir)
