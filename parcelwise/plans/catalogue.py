@@ -11,6 +11,10 @@ from parcelwise.session import durable
 from parcelwise.sources.marketplace import flatten_order_lines, latest_fetch
 
 
+# Carts that one task searches for common sets; it holds them in memory as a tree.
+CARTS_PER_TASK = 5000
+
+
 def suggest_products(marketplace_orders: DataFrame, products: DataFrame) -> DataFrame:
     """Each listing and SKU that the catalogue lacks, with the product that the listing was sold as most often.
 
@@ -43,9 +47,14 @@ def carts(marketplace_orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def kit_ideas(marketplace_orders: DataFrame, products: DataFrame, min_carts: int = 3) -> DataFrame:
-    """Every set of two or more products that at least ``min_carts`` carts hold, and whether some kit has them all."""
+    """Every set of two or more products that at least ``min_carts`` carts hold, and whether some kit has them all.
+
+    More carts are searched by more tasks, each with a part of the carts and then of the products, so a task's memory
+    doesn't grow with the history.
+    """
     bought = durable(carts(marketplace_orders, products))
     n = bought.count()
+    bought = bought.repartition(n // CARTS_PER_TASK + 1)
     # the share lies half a cart below the wanted count, so that rounding can't move it
     model = FPGrowth(itemsCol="items", minSupport=min(1.0, (min_carts - 0.5) / max(n, 1))).fit(bought)
     sets = model.freqItemsets.where((F.size("items") > 1) & (F.col("freq") >= min_carts)).select(

@@ -5,6 +5,7 @@ from datetime import datetime
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from parcelwise.jobs import reports
 from parcelwise.plans import catalogue as CAT
@@ -52,6 +53,23 @@ def test_kit_ideas_of_few_made_up_carts(spark):
         assert CAT.kit_ideas(spark.createDataFrame(few, MARKETPLACE_ORDERS), products).count() == 0
 
 
+def test_more_carts_are_searched_by_more_tasks(spark, monkeypatch):
+    """12,000 made-up carts of two products."""
+    products = spark.createDataFrame([(i, s, s, None, 1.0, 1.0, 1, 0, 0, None) for i, s in enumerate("ABCD")], PRODUCTS)
+    orders = spark.createDataFrame([order(i, None, ("AB", "AC", "CD")[i % 3]) for i in range(12_000)], MARKETPLACE_ORDERS)
+    shares = []
+
+    class Search(CAT.FPGrowth):
+        def fit(self, carts):
+            shares.extend(r["count"] for r in carts.groupBy(F.spark_partition_id()).count().collect())
+            return super().fit(carts)
+
+    monkeypatch.setattr(CAT, "FPGrowth", Search)
+    ideas = sorted(tuple(r) for r in CAT.kit_ideas(orders, products).collect())
+    assert ideas == [("0,1", 2, 4000, False), ("0,2", 2, 4000, False), ("2,3", 2, 4000, False)]
+    assert sum(shares) == 12_000 and max(shares) <= 5000
+
+
 def test_duplicates_relink_orders_and_keep_unreadable_records(spark):
     # made-up ERP records, some cut off or without an id
     bodies = [("team", '{"id": 1, "name": "Norte"}'), ("team", '{"id": 2, "name": " norte "}'), ("team", '{"id": 3, "name": false}'),
