status_periods: find runs within a day after one shuffle of the snapshots

Symptom: status_periods shuffled the panel history many times over; its plan held 21 exchanges.
Evidence: Null-safe joins with the day totals were keyed differently from the windows, so every step moved and sorted all snapshots again: 530 MB written and 668 MB read for 2.6 million snapshots.
Fix: Snapshots are placed by transaction and day once, and runs are found there. Only one row per day crosses between days, and only runs, not snapshots, are gathered into periods.
Effect: at 1 GB of input CPU 1076 -> 671 s, shuffle 5.48 -> 2.04 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 537 -> 403 MB; at 6 GB of input CPU 4472 -> 3009 s, shuffle 33.54 -> 12.52 GB, spill 0.00 -> 0.00 GB, read 1.29 -> 1.29 GB, longest task 27 -> 24 s, peak JVM execution memory of a task 772 -> 436 MB; with hot keys, at 1 GB of input CPU 878 -> 665 s, shuffle 4.74 -> 1.81 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.21 GB, longest task 13 -> 15 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -21,15 +21,20 @@ from parcelwise.functions.common import col
 
 
 def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], value: str | Column,
-                block: Column, name: str, inclusive: bool = False, block_desc: bool = False) -> DataFrame:
+                block: Column | None, name: str, inclusive: bool = False, block_desc: bool = False) -> DataFrame:
     """Adds ``name``: the sum of ``value`` over the rows of the same key before this one in ``order``.
 
     With ``inclusive`` the row itself is counted too. ``block`` must be
     monotone along ``order`` within a key: never decreasing, or never
     increasing with ``block_desc``. ``order`` must be a total order within a
     key. NULL keys form their own group; with no keys the whole frame is one
-    group, and only the one-row-per-block totals share a task.
+    group, and only the one-row-per-block totals share a task. ``block`` may be None where a key has few rows,
+    such as one per day: they share a task then, which saves the joins with the totals.
     """
+    if block is None:
+        upto = Window.partitionBy(*keys).orderBy(*[col(o) for o in order]).rowsBetween(
+            Window.unboundedPreceding, 0 if inclusive else -1)
+        return df.withColumn(name, F.coalesce(F.sum(col(value)).over(upto), F.lit(0)))
     blk = df.withColumn("_blk", block).withColumn("_val", col(value))
     totals = blk.groupBy(*[F.col(k).alias(f"_t_{k}") for k in keys], F.col("_blk").alias("_t_blk")).agg(
         F.sum("_val").alias("_blk_total"))
@@ -45,21 +50,24 @@ def running_sum(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column
     return joined.withColumn(name, total).drop("_blk", "_val", "_before_blk")
 
 
-def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column,
+def row_number(df: DataFrame, keys: Sequence[str], order: Sequence[str | Column], block: Column | None,
                name: str, block_desc: bool = False) -> DataFrame:
     """Adds ``name``: 1, 2, ... along ``order`` within each key, computed block-wise as in ``running_sum``."""
     return running_sum(df, keys, order, F.lit(1).cast("long"), block, name, inclusive=True, block_desc=block_desc)
 
 
-def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column,
+def previous_row(df: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column | None,
                  columns: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Adds ``prefix + c`` for each of ``columns``: its value on the previous row of the same key along
     ``order``, and ``prefix + 'exists'`` telling whether there is such a row.
 
     Inside a block the previous row comes from a window; the first row of a
     block takes the last row of the nearest earlier block of its key, found
-    from one row per block.
+    from one row per block. ``block`` may be None where a key has few rows, as in ``running_sum``.
     """
+    if block is None:
+        rows = Window.partitionBy(*keys).orderBy(*order)
+        return df.withColumns({prefix + c: F.lag(c).over(rows) for c in columns} | {prefix + "exists": F.row_number().over(rows) > 1})
     t_keys = [f"_t_{k}" for k in keys]
     blk = df.withColumn("_blk", block)
     inside = Window.partitionBy(*keys, "_blk").orderBy(*order)

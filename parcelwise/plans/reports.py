@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from parcelwise import config as C
 from parcelwise.functions.clock import local_day_bounds
@@ -20,27 +21,45 @@ def status_periods(snapshots: DataFrame) -> DataFrame:
     """One row per unbroken run of snapshots in which a transaction shows the same status.
 
     Of several snapshots at one instant the greatest id counts. A period ends where the transaction's next one
-    starts. Rows are numbered day by day, so a transaction with a large share of all snapshots is not one task.
+    starts. Runs are found day by day, so a transaction with a large share of all snapshots is not one task; what one
+    day hands on to the next goes through one row per day.
     """
-    counted = (snapshots.select(trim_space("txn_id").alias("txn_id"), "inserted_at", "snapshot_id",
-                                trim_space("status_name").alias("status_name"))
-               .groupBy("txn_id", "inserted_at").agg(F.max_by("status_name", "snapshot_id").alias("status_name")))
-    day = F.to_date("inserted_at")
-    seen = prefix.previous_row(counted, ["txn_id"], ["inserted_at"], day, ["status_name"])
-    same = F.col("prev_exists") & F.col("prev_status_name").eqNullSafe(F.col("status_name"))
-    runs = prefix.running_sum(seen.withColumn("_start", (~same).cast("long")), ["txn_id"], ["inserted_at"], "_start",
-                              day, "period", inclusive=True)
-    periods = runs.groupBy("txn_id", "period").agg(F.min("status_name").alias("status_name"),
-                                                   F.min("inserted_at").alias("started_at"),
-                                                   F.count(F.lit(1)).alias("snapshots"))
-    # each start is also the end of the period before it, so both go to that period's group
-    bounds = periods.select("txn_id", F.explode(F.array(
-        F.struct("period", F.struct("status_name", "started_at", "snapshots").alias("own"), F.lit(None).cast("timestamp").alias("ended_at")),
-        F.struct((F.col("period") - 1).alias("period"), F.lit(None).cast(
-            "struct<status_name:string,started_at:timestamp,snapshots:bigint>").alias("own"), F.col("started_at").alias("ended_at"))
-    )).alias("b")).select("txn_id", "b.*").where(F.col("period") > 0)
-    whole = bounds.groupBy("txn_id", "period").agg(F.max("own").alias("own"), F.max("ended_at").alias("ended_at"))
-    return whole.select("txn_id", "period", "own.status_name", "own.started_at", "ended_at", "own.snapshots")
+    trimmed = snapshots.select(trim_space("txn_id").alias("txn_id"), "inserted_at", "snapshot_id",
+                               trim_space("status_name").alias("status_name"))
+    # keys without nulls, so that all steps within a day find the rows where the first shuffle puts them
+    keys = ["txn", "no_txn"]
+    by_day = trimmed.withColumns({
+        "txn": F.coalesce("txn_id", F.lit("")), "no_txn": F.isnull("txn_id"),
+        "day": F.coalesce(F.unix_date(F.to_date("inserted_at")), F.lit(-2**31))}).repartition(*keys, "day")
+    counted = by_day.groupBy(*keys, "day", "inserted_at").agg(F.max_by("status_name", "snapshot_id").alias("status_name"))
+    in_day = Window.partitionBy(*keys, "day").orderBy("inserted_at")
+    numbered = counted.withColumns({"n": F.row_number().over(in_day), "before": F.lag("status_name").over(in_day)})
+    changed = (F.col("n") > 1) & ~F.col("before").eqNullSafe(F.col("status_name"))
+
+    days = numbered.groupBy(*keys, "day").agg(
+        F.min_by("status_name", "n").alias("first_status"), F.max_by("status_name", "n").alias("last_status"),
+        F.count_if(changed).alias("changes"), F.count(F.lit(1)).alias("seen"))
+    days = prefix.previous_row(days, keys, ["day"], None, ["last_status"])
+    goes_on = F.col("prev_exists") & F.col("prev_last_status").eqNullSafe(F.col("first_status"))
+    days = days.withColumn("opens", (~goes_on).cast("long")).withColumn("starts", F.col("changes") + F.col("opens"))
+    days = prefix.running_sum(days, keys, ["day"], "starts", None, "earlier")
+
+    runs = numbered.where((F.col("n") == 1) | changed).withColumns({
+        "k": F.row_number().over(in_day), "next_at": F.lead("inserted_at").over(in_day), "next_n": F.lead("n").over(in_day)})
+    runs = runs.join(days.select(*keys, "day", "seen", "opens", "earlier"), [*keys, "day"]).select(
+        *keys, "status_name", "inserted_at", "next_at", (F.coalesce("next_n", F.col("seen") + 1) - F.col("n")).alias("snapshots"),
+        (F.col("earlier") + F.col("opens") + F.col("k") - 1).alias("run"), ((F.col("k") == 1) & (F.col("opens") == 1)).alias("closes"))
+    # the first start of a day also ends the last period of an earlier day, so it goes to both periods' groups
+    shown = runs.withColumn("period", F.explode(F.when(F.col("closes"), F.array(F.col("run") - 1, "run")).otherwise(F.array("run"))))
+    own = F.col("run") == F.col("period")
+    parts = shown.where(F.col("period") > 0).select(
+        *keys, "period", F.when(own, F.col("status_name")).alias("status_name"), F.when(own, F.col("inserted_at")).alias("started_at"),
+        F.when(own, F.col("next_at")).otherwise(F.col("inserted_at")).alias("ended_at"), F.when(own, F.col("snapshots")).alias("snapshots"))
+    periods = parts.repartition(*keys, "period").groupBy(*keys, "period").agg(
+        F.min("status_name").alias("status_name"), F.min("started_at").alias("started_at"), F.min("ended_at").alias("ended_at"),
+        F.sum("snapshots").alias("snapshots"))
+    return periods.select(F.when(~F.col("no_txn"), F.col("txn")).alias("txn_id"), "period", "status_name", "started_at",
+                          "ended_at", "snapshots")
 
 
 SETTLED_STATUSES = (C.GUIDE_OBTAINED, C.PICKED_UP, C.SHIPPED, C.DELIVERED, C.CANCELLED)

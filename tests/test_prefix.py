@@ -59,3 +59,13 @@ def test_global_descending_rank(spark):
     want = sorted(rows, key=lambda r: (r[4] or "", r[0]), reverse=True)
     got = {r.id: r.rank for r in ranked.collect()}
     assert got == {r[0]: i for i, r in enumerate(want, start=1)}
+
+
+def test_without_blocks(spark):
+    rows = made_up_rows(120, seed=5)
+    df = spark.createDataFrame(rows, SCHEMA).repartition(3)
+    before = prefix.running_sum(df, ["k"], ["t", "id"], "v", None, "before")
+    upto = prefix.running_sum(before, ["k"], ["t", "id"], "v", None, "upto", inclusive=True)
+    ranked = prefix.row_number(upto, ["k"], ["t", "id"], None, "rn")
+    prev = prefix.previous_row(ranked, ["k"], ["t", "id"], None, ["tag"])
+    assert {r.id: (r.before, r.upto, r.rn, r.prev_exists, r.prev_tag) for r in prev.collect()} == python_expected(rows)
