op7_contaminated: skip letters at once when trimming punctuation from words

Symptom: Searching documents for benchmark items took far more CPU than reading and hashing their words needs.
Evidence: Folding the text took 104 of 123 CPU seconds of cutting 168 million characters into shingles. The pattern for punctuation at word edges looked at the neighbours of every letter before it asked for a mark.
Fix: The pattern asks for a punctuation mark first. What it matches is the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 592 -> 254 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.81 GB, longest task 40 -> 14 s, peak JVM execution memory of a task 203 -> 203 MB; at 6 GB of input CPU 4285 -> 1558 s, shuffle 0.23 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 18.09 -> 18.09 GB, longest task 100 -> 31 s, peak JVM execution memory of a task 975 -> 975 MB; with hot keys, at 0.6 GB of input CPU 208 -> 140 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 253 -> 253 MB.

@@ -19,9 +19,10 @@ from parcelwise.session import durable
 
 BLANKS = " \t\n\x0b\f\r"
 WORD_BREAKS = "[ \\t-\\r]+"
-#: Punctuation before or after a word. Words of nothing but punctuation stay, so that formulas keep their signs.
-WORD_EDGES = (r"(?<![^ \t-\r])[\p{Punct}\p{P}]++(?=[^ \t-\r])|"
-              r"(?<=[^ \t-\r\p{Punct}\p{P}])[\p{Punct}\p{P}]++(?![^ \t-\r])")
+#: Punctuation before or after a word. Words of nothing but punctuation stay, so that formulas keep their signs. The
+#: pattern first asks for a mark, so that letters, most of any text, don't reach the slower looks at their neighbours.
+WORD_EDGES = (r"(?=[\p{Punct}\p{P}])(?:(?<![^ \t-\r])[\p{Punct}\p{P}]++(?=[^ \t-\r])|"
+              r"(?<=[^ \t-\r\p{Punct}\p{P}])[\p{Punct}\p{P}]++(?![^ \t-\r]))")
 #: Sketch rows (16 bytes each) that are sent to every executor; more are joined by a shuffle.
 BROADCAST_ROWS = 1_000_000
 
